@@ -16,16 +16,26 @@ def _seconds(ts) -> F.Column:
     return F.unix_micros(ts) / F.lit(1e6)
 
 
-def summarize(points: DataFrame) -> DataFrame:
+def summarize(points: DataFrame, elevation: bool = False) -> DataFrame:
     """Start, duration, distance, point count and heart-rate statistics per recording.
 
     ``points`` are valid points (``valid_points``). Start time and position
     come from the first point in file order; duration is the last time minus
     the first (0 for one point, negative when time runs backwards); distance
     is the sum of file-order steps. Heart-rate mean and maximum are per sample
-    over non-NULL values (zeros count), NULL when there is none.
+    over non-NULL values (zeros count), NULL when there is none. With
+    ``elevation`` it also returns ``gain_m`` and ``mean_elevation_m`` from the
+    same pass (as ``elevation_gain`` and ``mean_elevation``).
     """
     stepped = with_steps(points)
+    extra = []
+    if elevation:
+        stepped = stepped.withColumn("_rise", _rise())
+        extra = [
+            F.sum("_rise").alias("_gain"),
+            F.count("elevation").alias("_n_elev"),
+            F.avg("elevation").alias("mean_elevation_m"),
+        ]
     first = F.min_by(F.struct("recorded_at", "lat", "lon"), "point_seq")
     agg = stepped.groupBy(KEY).agg(
         F.min("athlete_id").alias("athlete_id"),
@@ -36,7 +46,10 @@ def summarize(points: DataFrame) -> DataFrame:
         F.avg("heart_rate").alias("avg_heart_rate"),
         F.max("heart_rate").cast("double").alias("max_heart_rate"),
         F.count("heart_rate").alias("hr_samples"),
+        *extra,
     )
+    if elevation:
+        agg = agg.withColumn("gain_m", _gain(F.col("_gain"), F.col("_n_elev"), MIN_GAIN_M))
     return agg.select(
         KEY,
         "athlete_id",
@@ -49,6 +62,7 @@ def summarize(points: DataFrame) -> DataFrame:
         "avg_heart_rate",
         "max_heart_rate",
         "hr_samples",
+        *(["gain_m", "mean_elevation_m"] if elevation else []),
     )
 
 
@@ -67,15 +81,22 @@ def elevation_gain(points: DataFrame, min_gain_m: float = MIN_GAIN_M) -> DataFra
     NULL when fewer than two points have an elevation or the sum is at most
     ``min_gain_m``. One row per recording.
     """
-    before = time_order().rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.last("elevation", ignorenulls=True).over(before)
-    rise = F.greatest(F.col("elevation") - prev, F.lit(0.0))
-    stepped = points.withColumn("_rise", rise)
+    stepped = points.withColumn("_rise", _rise())
     agg = stepped.groupBy(KEY).agg(
         F.sum("_rise").alias("_gain"), F.count("elevation").alias("_n")
     )
-    gain = F.when((F.col("_n") >= 2) & (F.col("_gain") > min_gain_m), F.col("_gain"))
-    return agg.select(KEY, gain.cast("double").alias("gain_m"))
+    return agg.select(KEY, _gain(F.col("_gain"), F.col("_n"), min_gain_m).alias("gain_m"))
+
+
+def _rise() -> F.Column:
+    """Rise from the previous non-NULL elevation in time order, never negative."""
+    before = time_order().rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.last("elevation", ignorenulls=True).over(before)
+    return F.greatest(F.col("elevation") - prev, F.lit(0.0))
+
+
+def _gain(total: F.Column, samples: F.Column, min_gain_m: float) -> F.Column:
+    return F.when((samples >= 2) & (total > min_gain_m), total).cast("double")
 
 
 def route_geometry(points: DataFrame) -> DataFrame:

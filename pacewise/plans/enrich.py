@@ -37,7 +37,7 @@ def file_stem(source_file: str | Column = "source_file") -> Column:
     """File name after the last '/' without its last extension (x.fit.gz -> x.fit)."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
     base = F.regexp_extract(c, r"([^/]*)$", 1)
-    return F.regexp_replace(base, r"(?<=.)\.[^.]*$", "")
+    return F.regexp_replace(base, r"^(.+)\.[^.]*$", "$1")
 
 
 def header_fields(headers: DataFrame) -> DataFrame:
@@ -47,14 +47,14 @@ def header_fields(headers: DataFrame) -> DataFrame:
     )
 
 
-def activity_rows(samples: DataFrame, headers: DataFrame) -> DataFrame:
+def activity_rows(samples: DataFrame, headers: DataFrame, elevation: bool = False) -> DataFrame:
     """Activity metrics and header fields per recording with a valid point.
 
     Name falls back to the file stem when missing or empty; a missing sport
     (or no header) becomes 'Unknown'. Pace, speed and zone are derived from
     the summary; weather is not attached.
     """
-    acts = summarize(valid_points(samples))
+    acts = summarize(valid_points(samples), elevation=elevation)
     joined = acts.join(header_fields(headers), "source_file", "left")
     return joined.withColumns(
         {

@@ -34,9 +34,9 @@ class Inputs:
     def weather(self) -> DataFrame:
         return hourly_weather(self.cache_rows())
 
-    def activities(self) -> DataFrame:
+    def activities(self, elevation: bool = False) -> DataFrame:
         """Activity rows with header fields, pace, speed and zone; no weather."""
-        return activity_rows(self.samples(), self.headers())
+        return activity_rows(self.samples(), self.headers(), elevation=elevation)
 
     def clean(self, weather: bool = True) -> DataFrame:
         """The clean activity table (start weather attached unless ``weather`` is False)."""
