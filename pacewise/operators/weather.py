@@ -54,9 +54,12 @@ def backfill_weather(clean: DataFrame, weather: DataFrame) -> DataFrame:
     fresh = weather.select(*CELL_HOUR, *[F.col(m).alias(f"_new_{m}") for m in WEATHER_MEASURES])
     keyed = with_weather_cell(clean)
     joined = keyed.join(fresh, CELL_HOUR, "left")
-    take = F.col("temperature_c").isNull() & F.col("_new_temperature_c").isNotNull()
+    flagged = joined.withColumn(
+        "updated", F.col("temperature_c").isNull() & F.col("_new_temperature_c").isNotNull()
+    )
+    take = F.col("updated")
     replaced = {m: F.when(take, F.col(f"_new_{m}")).otherwise(F.col(m)) for m in WEATHER_MEASURES}
-    out = joined.withColumns(replaced).withColumn("updated", take)
+    out = flagged.withColumns(replaced)
     return out.drop(*CELL_HOUR, *[f"_new_{m}" for m in WEATHER_MEASURES])
 
 
