@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacewise.functions.paths import file_stem
 from pacewise.functions.metrics import hr_zone, pace_min_per_km, speed_kmh
 from pacewise.functions.weather import WEATHER_MEASURES
 from pacewise.operators.activities import summarize
@@ -33,13 +34,6 @@ CLEAN_COLUMNS = (
 )
 
 
-def file_stem(source_file: str | Column = "source_file") -> Column:
-    """File name after the last '/' without its last extension (x.fit.gz -> x.fit)."""
-    c = F.col(source_file) if isinstance(source_file, str) else source_file
-    base = F.regexp_extract(c, r"([^/]*)$", 1)
-    return F.regexp_replace(base, r"^(.+)\.[^.]*$", "$1")
-
-
 def header_fields(headers: DataFrame) -> DataFrame:
     """One header per recording: repeated header rows are copies of each other."""
     return headers.dropDuplicates(["source_file"]).select(
