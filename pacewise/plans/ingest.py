@@ -66,7 +66,7 @@ def reject_reasons(listed: DataFrame, decoded: DataFrame, fit_decoded: DataFrame
     return unsupported.unionByName(no_decoder).unionByName(gpx)
 
 
-def _points_table(samples: DataFrame, fmt: str) -> DataFrame:
+def _points_table(samples: DataFrame) -> DataFrame:
     cum = with_cumulative_distance(valid_points(samples))
     return cum.withColumn("activity_id", activity_id()).select(*POINT_COLUMNS)
 
@@ -115,29 +115,28 @@ def ingest(
         decoded = store.stage("_decoded_gpx", decoded_gpx(listed))
         gpx_files = decoded.filter(F.col("reason").isNull()).select("source_file")
         rejects = reject_reasons(listed, decoded, fit_decoded=messages)
-        gpx_pts = store.stage("_gpx_points", _points_table(gpx_samples(decoded), "gpx"))
+        gpx_pts = store.stage("_gpx_points", _points_table(gpx_samples(decoded)))
         parts_points.append(gpx_pts)
         parts_acts.append(_activities_table(gpx_pts, decoded, "gpx"))
     if messages is not None:
         fit_msgs = messages
         if gpx_files is not None:
             fit_msgs = fit_msgs.join(gpx_files, "source_file", "left_anti")
-        fit_pts = store.stage("_fit_points", _points_table(fit_samples(fit_msgs), "fit"))
+        fit_pts = store.stage("_fit_points", _points_table(fit_samples(fit_msgs)))
         parts_points.append(fit_pts)
         parts_acts.append(_activities_table(fit_pts, fit_source.file_metadata(fit_msgs), "fit"))
     new_points = _union(spark, parts_points, TRACK_POINTS)
     new_acts = _union(spark, parts_acts, ACTIVITIES)
-    if not replace:
-        new_points = store.read("track_points", TRACK_POINTS).unionByName(new_points)
-        new_acts = store.read("activities", ACTIVITIES).unionByName(new_acts)
-        rejects = store.read("rejects", REJECTS).join(
-            rejects.select("source_file"), "source_file", "left_anti"
-        ).unionByName(rejects)
-    points = store.stage("track_points", new_points)
-    activities = store.stage("activities", new_acts, partition_by=["start_month"])
-    rejected = store.stage("rejects", rejects)
+    put = store.stage if replace else store.append
+    put("track_points", new_points)
+    put("activities", new_acts, partition_by=["start_month"])
+    put("rejects", rejects)
     store.commit()
-    return RawTables(activities=activities, points=points, rejects=rejected)
+    return RawTables(
+        activities=store.read("activities", ACTIVITIES),
+        points=store.read("track_points", TRACK_POINTS),
+        rejects=store.read("rejects", REJECTS),
+    )
 
 
 def _union(spark, frames: list[DataFrame], schema: str) -> DataFrame:

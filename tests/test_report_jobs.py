@@ -39,3 +39,15 @@ def test_report_job_matches_sql(spark, duck, name, key):
     job = getattr(reports, name)
     sql = getattr(reports, name.upper() + "_SQL")
     assert_same_rows(job(spark, data_dir()), duck.execute(sql).df(), key)
+
+
+@pytest.mark.parametrize(
+    "name,key",
+    [("incremental_enrich", ["source_file"]), ("refresh_kpi_tables", ["grain", "year", "period", "sport_type"])],
+)
+def test_pipeline_job_matches_sql(spark, duck, name, key):
+    from pacewise.plans import runs
+
+    job = getattr(runs, name)
+    sql = getattr(runs, name.upper() + "_SQL")
+    assert_same_rows(job(spark, data_dir()), duck.execute(sql).df(), key)
