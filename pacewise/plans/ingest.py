@@ -98,6 +98,7 @@ def ingest(
     listed: DataFrame | None,
     messages: DataFrame | None = None,
     replace: bool = True,
+    commit: bool = True,
 ) -> RawTables:
     """Ingest listed files and decoded FIT messages into ``store`` and commit.
 
@@ -106,6 +107,7 @@ def ingest(
     present on both sides is taken from its GPX file. With ``replace`` the
     raw tables are rebuilt from these inputs; otherwise the new recordings
     are appended to the stored ones (callers skip stored files beforehand).
+    Without ``commit`` the caller commits, together with its own writes.
     """
     spark = store.spark
     parts_points, parts_acts = [], []
@@ -131,7 +133,8 @@ def ingest(
     put("track_points", new_points)
     put("activities", new_acts, partition_by=["start_month"])
     put("rejects", rejects)
-    store.commit()
+    if commit:
+        store.commit()
     return RawTables(
         activities=store.read("activities", ACTIVITIES),
         points=store.read("track_points", TRACK_POINTS),
