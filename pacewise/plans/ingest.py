@@ -21,6 +21,7 @@ from pacewise.operators.points import valid_points, with_cumulative_distance
 from pacewise.plans.store import SnapshotStore
 from pacewise.schemas import ACTIVITIES, REJECTS, TRACK_POINTS
 from pacewise.sources import fit as fit_source
+from pacewise.sources import fit_files as fit_files_source
 from pacewise.sources import recordings as rec
 
 ACTIVITY_COLUMNS = [c.split(" ")[0] for c in ACTIVITIES.split(", ")]
@@ -43,27 +44,65 @@ class RawTables:
 
 def decoded_gpx(listed: DataFrame) -> DataFrame:
     """Per-file decode of the listed GPX files with reject status and metadata."""
-    decoded = rec.decode_gpx(listed.filter(rec.file_format() == "gpx"))
-    meta = rec.gpx_metadata(decoded)
-    return decoded.withColumn("reason", rec.gpx_status(decoded)).join(
-        meta.select("source_file", "name", "sport_type"), "source_file"
-    ).select("source_file", "reason", "name", "sport_type", "points")
+    decoded = rec.decode_gpx(rec.spread(listed.filter(rec.file_format() == "gpx")))
+    return decoded.select(
+        "source_file",
+        rec.gpx_status(decoded).alias("reason"),
+        rec.gpx_name().alias("name"),
+        rec.gpx_sport().alias("sport_type"),
+        "points",
+    )
+
+
+def fit_messages_of(listed: DataFrame, messages: DataFrame | None = None) -> DataFrame | None:
+    """Messages of the listed .fit and .fit.gz files, decoded on the executors.
+
+    ``messages`` are FIT messages decoded elsewhere; a file present there is
+    not decoded again. Returns ``messages`` unchanged when nothing is listed
+    in FIT format, so the common all-GPX upload starts no Python worker.
+    """
+    fit_files = listed.filter(rec.file_format() == "fit")
+    if messages is not None:
+        fit_files = fit_files.join(messages.select("source_file").distinct(), "source_file", "left_anti")
+    if fit_files.select("source_file").isEmpty():
+        return messages
+    decoded = fit_files_source.decode_fit_files(rec.spread(fit_files))
+    return decoded if messages is None else messages.unionByName(decoded)
+
+
+def fit_file_status(messages: DataFrame) -> DataFrame:
+    """Reject reason of each FIT file with messages: 'no_points' or 'no_valid_points', else NULL."""
+    record = F.col("msg_type") == "record"
+    valid = record & F.col("timestamp").isNotNull() & F.col("position_lat").isNotNull() & F.col("position_long").isNotNull()
+    flags = messages.groupBy("source_file").agg(
+        F.bool_or(record).alias("_any"), F.bool_or(valid).alias("_valid")
+    )
+    return flags.select(
+        "source_file",
+        F.when(~F.col("_any"), F.lit("no_points")).when(~F.col("_valid"), F.lit("no_valid_points")).alias("reason"),
+    )
 
 
 def reject_reasons(listed: DataFrame, decoded: DataFrame, fit_decoded: DataFrame | None = None) -> DataFrame:
     """One row per listed file that yields no activity, with its first failing reason.
 
-    ``fit_decoded`` lists the FIT files whose bytes were decoded (column
-    ``source_file``); other FIT files are rejected with 'no_decoder'.
+    ``fit_decoded`` holds the messages of the FIT files that were decoded;
+    listed FIT files without any are rejected with 'no_decoder', and decoded
+    ones without a usable record with 'no_points' or 'no_valid_points'.
     """
     fmt = rec.file_format()
     unsupported = listed.filter(fmt == "unsupported").select("source_file", F.lit("unsupported").alias("reason"))
     fit_files = listed.filter(fmt == "fit").select("source_file")
     if fit_decoded is not None:
-        fit_files = fit_files.join(fit_decoded.select("source_file").distinct(), "source_file", "left_anti")
-    no_decoder = fit_files.select("source_file", F.lit("no_decoder").alias("reason"))
+        status = fit_file_status(fit_decoded).withColumn("_decoded", F.lit(True))
+        fit = fit_files.join(status, "source_file", "left").select(
+            "source_file",
+            F.when(F.col("_decoded").isNull(), F.lit("no_decoder")).otherwise(F.col("reason")).alias("reason"),
+        ).filter(F.col("reason").isNotNull())
+    else:
+        fit = fit_files.select("source_file", F.lit("no_decoder").alias("reason"))
     gpx = decoded.filter(F.col("reason").isNotNull()).select("source_file", "reason")
-    return unsupported.unionByName(no_decoder).unionByName(gpx)
+    return unsupported.unionByName(fit).unionByName(gpx)
 
 
 def _points_table(samples: DataFrame) -> DataFrame:
@@ -114,6 +153,9 @@ def ingest(
     rejects = spark.createDataFrame([], REJECTS)
     gpx_files = None
     if listed is not None:
+        fit_decoded = fit_messages_of(listed, messages)
+        if fit_decoded is not None and fit_decoded is not messages:
+            messages = store.stage("_fit_messages", fit_decoded)
         decoded = store.stage("_decoded_gpx", decoded_gpx(listed))
         gpx_files = decoded.filter(F.col("reason").isNull()).select("source_file")
         rejects = reject_reasons(listed, decoded, fit_decoded=messages)

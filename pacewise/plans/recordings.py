@@ -18,6 +18,7 @@ from pacewise.plans.inputs import Inputs
 from pacewise.plans.store import SnapshotStore
 from pacewise.session import shared_dir
 from pacewise.sources import fit as fit_source
+from pacewise.sources import fit_files as fit_files_source
 from pacewise.sources import recordings as rec
 
 
@@ -60,6 +61,21 @@ def recording_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_reasons(listed, decoded_gpx(listed))
 
 
+def fit_file_messages(files: DataFrame) -> DataFrame:
+    """Messages of every listed .fit and .fit.gz file of an upload listing, one row per message.
+
+    The bytes are decoded on the executors, one file per call, after the
+    listing is spread over the cluster; undecodable files give no rows.
+    """
+    listed = rec.list_recordings(files, rec.infer_root(files.select("path")))
+    return fit_files_source.decode_fit_files(rec.spread(listed.filter(rec.file_format() == "fit")))
+
+
+def fit_file_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded messages of the FIT files in the upload listing of ``data_dir``."""
+    return fit_file_messages(Inputs(spark, data_dir).table("recording_files"))
+
+
 def fit_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """FIT record messages with time and position as track points in degrees."""
     return fit_source.record_points(Inputs(spark, data_dir).table("fit_messages"))

@@ -81,6 +81,20 @@ def list_recordings(files: DataFrame, root: str) -> DataFrame:
     return listed
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Files spread over at least as many partitions as the cluster runs tasks at once.
+
+    Decoding costs far more than moving the bytes, so a listing that arrives
+    in fewer partitions (a few large input splits) is hash-partitioned by
+    ``source_file``, which is unique per file. A listing that is already
+    split finer is left as it is, without a shuffle.
+    """
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= parallelism:
+        return files
+    return files.repartition(parallelism, "source_file")
+
+
 def file_format(source_file: str | Column = "source_file") -> Column:
     """'gpx', 'fit' or 'unsupported' (a .gz that is not .fit.gz) by suffix."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
@@ -186,11 +200,18 @@ def as_track_samples(points: DataFrame) -> DataFrame:
     )
 
 
+def gpx_name() -> Column:
+    """Document name, else the file stem."""
+    return F.coalesce(F.nullif(F.col("doc_name"), F.lit("")), file_stem())
+
+
+def gpx_sport() -> Column:
+    """Type of the first track, else 'Unknown'."""
+    return F.coalesce(F.nullif(F.col("first_type"), F.lit("")), F.lit("Unknown"))
+
+
 def gpx_metadata(decoded: DataFrame) -> DataFrame:
     """Name (document name, else file stem), sport (first track type, else 'Unknown'), track count."""
     return decoded.select(
-        "source_file",
-        F.coalesce(F.nullif(F.col("doc_name"), F.lit("")), file_stem()).alias("name"),
-        F.coalesce(F.nullif(F.col("first_type"), F.lit("")), F.lit("Unknown")).alias("sport_type"),
-        "track_count",
+        "source_file", gpx_name().alias("name"), gpx_sport().alias("sport_type"), "track_count"
     )
