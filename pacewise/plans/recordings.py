@@ -169,3 +169,97 @@ def prune_orphan_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the input tables). Tests compare the jobs above
+# with these plain statements. The upload root is the one the listing uses.
+
+UPLOAD_ROOT = "file:/data/recordings/"
+
+# Semicircles to degrees: x * 180 / 2^31.
+_DEGREES = "CAST({c} AS DOUBLE) * (CAST(180 AS DOUBLE) / CAST(2147483648 AS DOUBLE))"
+
+FIT_POSITIONS_DEGREES_SQL = f"""
+SELECT source_file, msg_seq, {_DEGREES.format(c="position_lat")} AS lat_deg,
+       {_DEGREES.format(c="position_long")} AS lon_deg
+FROM fit_messages WHERE msg_type = 'record'"""
+
+FIT_POINTS_SQL = f"""
+SELECT source_file,
+       CAST(row_number() OVER (PARTITION BY source_file ORDER BY msg_seq) - 1 AS INTEGER) AS point_seq,
+       msg_seq, {_DEGREES.format(c="position_lat")} AS lat, {_DEGREES.format(c="position_long")} AS lon,
+       altitude AS elevation, timezone('UTC', timestamp) AS time, heart_rate, cadence
+FROM fit_messages
+WHERE msg_type = 'record' AND timestamp IS NOT NULL AND position_lat IS NOT NULL AND position_long IS NOT NULL"""
+
+_FIT_FIRST = """SELECT source_file, arg_min({col}, msg_seq) AS v FROM fit_messages
+  WHERE msg_type = '{kind}' AND {col} IS NOT NULL {extra} GROUP BY source_file"""
+
+FIT_METADATA_CTE = f"""
+files AS (SELECT DISTINCT source_file FROM fit_messages),
+sp AS ({_FIT_FIRST.format(col="sport", kind="sport", extra="AND sport <> ''")}),
+ss AS ({_FIT_FIRST.format(col="sport", kind="session", extra="AND sport <> ''")}),
+fc AS ({_FIT_FIRST.format(col="time_created", kind="file_id", extra="")}),
+st AS ({_FIT_FIRST.format(col="start_time", kind="session", extra="")}),
+meta AS (
+  SELECT f.source_file, coalesce(sp.v, ss.v, 'Unknown') AS sport_type,
+         coalesce(strftime(timezone('UTC', fc.v), '%Y-%m-%d %H:%M:%S'),
+                  strftime(timezone('UTC', st.v), '%Y-%m-%d %H:%M:%S'),
+                  regexp_replace(regexp_extract(f.source_file, '([^/]*)$', 1), '^(.+)\\.[^.]*$', '\\1')) AS name
+  FROM files f LEFT JOIN sp USING (source_file) LEFT JOIN ss USING (source_file)
+       LEFT JOIN fc USING (source_file) LEFT JOIN st USING (source_file)
+)"""
+
+FIT_METADATA_SQL = f"""WITH {FIT_METADATA_CTE}
+SELECT source_file, sport_type, name FROM meta"""
+
+INGEST_FIT_FILES_SQL = f"""WITH {FIT_METADATA_CTE},
+p AS ({FIT_POINTS_SQL}),
+pl AS (
+  SELECT *, lag(lat) OVER (PARTITION BY source_file ORDER BY point_seq) AS plat,
+            lag(lon) OVER (PARTITION BY source_file ORDER BY point_seq) AS plon
+  FROM p
+),
+pa AS (
+  SELECT *, pow(sin(radians(lat - plat) / 2), 2)
+            + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2) AS a
+  FROM pl
+),
+steps AS (
+  SELECT *, CASE WHEN plat IS NULL THEN 0.0
+                 ELSE 2 * 6371000.0 * atan2(sqrt(least(a, 1.0)), sqrt(1 - least(a, 1.0))) END AS step_m
+  FROM pa
+)
+SELECT s.source_file, m.name, m.sport_type, arg_min(time, point_seq) AS start_time,
+       (epoch_us(arg_max(time, point_seq)) - epoch_us(arg_min(time, point_seq))) / 1e6 AS duration_s,
+       sum(step_m) AS total_distance_m, arg_min(lat, point_seq) AS start_lat, arg_min(lon, point_seq) AS start_lon,
+       CAST(count(*) AS BIGINT) AS point_count
+FROM steps s JOIN meta m USING (source_file)
+GROUP BY s.source_file, m.name, m.sport_type"""
+
+LISTED_FILES_CTE = f"""
+rel AS (SELECT path, substr(path, {len(UPLOAD_ROOT) + 1}) AS source_file FROM recording_files
+        WHERE starts_with(path, '{UPLOAD_ROOT}')),
+listed AS (
+  SELECT path, source_file FROM rel
+  WHERE regexp_matches(source_file, '^[^/]+/[^/]+$')
+    AND (ends_with(source_file, '.gpx') OR ends_with(source_file, '.fit') OR ends_with(source_file, '.gz'))
+)"""
+
+NEW_RECORDINGS_SQL = f"""WITH {LISTED_FILES_CTE}
+SELECT path, source_file FROM listed l
+WHERE NOT EXISTS (SELECT 1 FROM activity_headers h WHERE h.source_file = l.source_file)"""
+
+PRUNE_REMOVED_RECORDINGS_SQL = """
+WITH stored AS (SELECT source_file, CAST(count(*) AS BIGINT) AS removed_points FROM track_samples GROUP BY source_file),
+names AS (SELECT DISTINCT regexp_extract(source_file, '([^/]*)$', 1) AS base FROM activity_headers)
+SELECT source_file, removed_points FROM stored
+WHERE regexp_extract(source_file, '([^/]*)$', 1) NOT IN (SELECT base FROM names)"""
+
+PRUNE_ORPHAN_CLEAN_ROWS_SQL = """
+SELECT DISTINCT source_file FROM activity_headers h
+WHERE NOT EXISTS (
+  SELECT 1 FROM track_samples t
+  WHERE t.source_file = h.source_file AND t.lat IS NOT NULL AND t.lon IS NOT NULL AND t.recorded_at IS NOT NULL
+)"""

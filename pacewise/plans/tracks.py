@@ -411,3 +411,10 @@ DOWNSAMPLE_POINTS_SQL = f"""WITH {VALID_POINTS_CTE}
 SELECT source_file, point_seq, lat, lon FROM (
   SELECT *, row_number() OVER (ORDER BY source_file, point_seq) - 1 AS pos FROM v
 ) WHERE pos % 5 = 0"""
+
+ROUTE_GEOMETRY_SQL = f"""WITH {VALID_POINTS_CTE}
+SELECT source_file, avg(lat) AS center_lat, avg(lon) AS center_lon,
+       first(lat ORDER BY recorded_at, point_seq) AS start_lat, first(lon ORDER BY recorded_at, point_seq) AS start_lon,
+       last(lat ORDER BY recorded_at, point_seq) AS finish_lat, last(lon ORDER BY recorded_at, point_seq) AS finish_lon,
+       list({{'lat': lat, 'lon': lon}} ORDER BY recorded_at, point_seq) AS route
+FROM v GROUP BY source_file"""
