@@ -58,15 +58,19 @@ def fit_messages_of(listed: DataFrame, messages: DataFrame | None = None) -> Dat
     """Messages of the listed .fit and .fit.gz files, decoded on the executors.
 
     ``messages`` are FIT messages decoded elsewhere; a file present there is
-    not decoded again. Returns ``messages`` unchanged when nothing is listed
-    in FIT format, so the common all-GPX upload starts no Python worker.
+    not decoded again. Returns None when nothing is left to decode, so the
+    common all-GPX upload starts no Python worker.
     """
     fit_files = listed.filter(rec.file_format() == "fit")
     if messages is not None:
         fit_files = fit_files.join(messages.select("source_file").distinct(), "source_file", "left_anti")
     if fit_files.select("source_file").isEmpty():
-        return messages
-    decoded = fit_files_source.decode_fit_files(rec.spread(fit_files))
+        return None
+    return fit_files_source.decode_fit_files(rec.spread(fit_files))
+
+
+def with_decoded(messages: DataFrame | None, decoded: DataFrame) -> DataFrame:
+    """``messages`` plus newly decoded ones."""
     return decoded if messages is None else messages.unionByName(decoded)
 
 
@@ -154,8 +158,8 @@ def ingest(
     gpx_files = None
     if listed is not None:
         fit_decoded = fit_messages_of(listed, messages)
-        if fit_decoded is not None and fit_decoded is not messages:
-            messages = store.stage("_fit_messages", fit_decoded)
+        if fit_decoded is not None:
+            messages = with_decoded(messages, store.stage("_fit_messages", fit_decoded))
         decoded = store.stage("_decoded_gpx", decoded_gpx(listed))
         gpx_files = decoded.filter(F.col("reason").isNull()).select("source_file")
         rejects = reject_reasons(listed, decoded, fit_decoded=messages)

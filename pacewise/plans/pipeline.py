@@ -27,10 +27,19 @@ from pacewise.operators.kpis import period_kpis
 from pacewise.operators.points import is_valid_point
 from pacewise.operators.weather import CELL_HOUR, backfill_weather, hourly_weather, upsert_weather, with_weather_cell
 from pacewise.plans.enrich import clean_activities
-from pacewise.plans.ingest import decoded_gpx, fit_samples, gpx_samples, reject_reasons
+from pacewise.plans.ingest import (
+    decoded_gpx,
+    fit_file_status,
+    fit_messages_of,
+    fit_samples,
+    gpx_samples,
+    reject_reasons,
+    with_decoded,
+)
 from pacewise.plans.store import SnapshotStore
 from pacewise.schemas import ACTIVITIES_CLEAN, ACTIVITY_HEADERS, KPIS, REJECTS, TRACK_SAMPLES, WEATHER_HOURLY
 from pacewise.sources import fit as fit_source
+from pacewise.sources.recordings import file_format
 from pacewise.sources.weather import read_weather_cache, weather_hourly_rows
 
 FETCHES = "lat_e2 int, lon_e2 int, hour timestamp, requested_at timestamp"
@@ -109,14 +118,24 @@ def ingest_new(
     messages: DataFrame | None,
     report: RunReport,
 ) -> None:
-    """Decode only listed files (and FIT message files) whose path is not stored yet."""
-    stored = store.read("headers", ACTIVITY_HEADERS).select("source_file").distinct()
+    """Decode only listed files (and FIT message files) whose path is not stored yet.
+
+    A file rejected by an earlier run counts as seen, so a rerun neither
+    decodes it again nor appends its reject twice.
+    """
+    seen = store.read("headers", ACTIVITY_HEADERS).select("source_file").unionByName(
+        store.read("rejects", REJECTS).select("source_file")
+    )
+    stored = seen.distinct()
     if listed is not None:
         listed_keys = listed.select("path", "source_file", "modification_time")
         report.counts["files_listed"] = listed_keys.count()
         fresh = listed.join(stored, "source_file", "left_anti")
         report.counts["files_duplicate"] = report.counts["files_listed"] - fresh.count()
         if not _empty(fresh.select("source_file")):
+            fit_decoded = fit_messages_of(fresh, messages)
+            if fit_decoded is not None:
+                messages = with_decoded(messages, store.append("_fit_messages", fit_decoded))
             decoded = store.append("_decoded_gpx", decoded_gpx(fresh))
             rejects = reject_reasons(fresh, decoded, fit_decoded=messages)
             accepted = decoded.filter(F.col("reason").isNull())
@@ -129,11 +148,15 @@ def ingest_new(
     if messages is not None:
         fresh_msgs = messages.join(stored, "source_file", "left_anti")
         if listed is not None:
-            fresh_msgs = fresh_msgs.join(listed.select("source_file"), "source_file", "left_anti")
+            gpx_listed = listed.filter(file_format() == "gpx").select("source_file")
+            fresh_msgs = fresh_msgs.join(gpx_listed, "source_file", "left_anti")
         if not _empty(fresh_msgs.select("source_file")):
+            # Files without a usable record are kept as rejects, so they count as seen.
+            status = fit_file_status(fresh_msgs).filter(F.col("reason").isNotNull())
+            rejected = store.append("rejects", status.select(*_cols(REJECTS)))
+            report.counts["files_rejected"] += rejected.count()
+            points = store.append("samples", fit_samples(fresh_msgs).select(*_cols(TRACK_SAMPLES)))
             meta = fit_source.file_metadata(fresh_msgs)
-            points = fit_samples(fresh_msgs)
-            store.append("samples", points.select(*_cols(TRACK_SAMPLES)))
             with_points = meta.join(points.select("source_file").distinct(), "source_file", "left_semi")
             store.append("headers", _header_rows(with_points, None).select(*_cols(ACTIVITY_HEADERS)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -12,7 +13,8 @@ from pacewise.plans import pipeline
 from pacewise.plans.inputs import Inputs
 from pacewise.plans.reports import enrich_activities
 from pacewise.plans.store import SnapshotStore
-from pacewise.schemas import ACTIVITIES_CLEAN, KPIS
+from pacewise.schemas import ACTIVITIES_CLEAN, FIT_MESSAGES, KPIS
+from pacewise.sources.recordings import infer_root, list_recordings
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -76,6 +78,35 @@ def test_rerun_rewrites_nothing(spark):
     assert_same_rows(weekly, rebuilt.select(*weekly.columns).toPandas(), ["year", "period", "sport_type"])
 
 
+def test_rerun_with_rejected_files_rewrites_nothing(spark):
+    inputs = Inputs(spark, data_dir())
+    good = inputs.table("recording_files").orderBy("path").limit(3)
+    # Made-up broken uploads: a truncated copy of a real file and an unsupported archive.
+    broken = good.limit(1).select(
+        F.concat("path", F.lit("-cut.gpx")).alias("path"), "modification_time", F.lit(100).cast("long").alias("length"),
+        F.substring("content", 1, 100).alias("content"),
+    )
+    archive = good.limit(1).select(
+        F.concat("path", F.lit(".zip.gz")).alias("path"), "modification_time", "length", "content"
+    )
+    files = good.unionByName(broken).unionByName(archive)
+    listed = list_recordings(files, infer_root(files.select("path")))
+    # A made-up FIT file whose only record has no position.
+    indoor = spark.createDataFrame(
+        [("1/indoor.fit", 0, "record", dt.datetime(2024, 1, 1, 8), None, None, None, 120, None, None, None, None)],
+        FIT_MESSAGES,
+    )
+    kwargs = dict(listed=listed, messages=inputs.table("fit_messages").unionByName(indoor), cache=None, responses=None)
+    store = _store(spark, "rerun-rejects")
+    first = pipeline.daily_refresh(store, **kwargs)
+    assert first.counts["files_rejected"] == 3
+    version = store.version
+    again = SnapshotStore(spark, store.root)
+    report = pipeline.daily_refresh(again, **kwargs)
+    assert again.version == version
+    assert report.counts["files_rejected"] == 0 and report.counts["files_duplicate"] == 5
+
+
 def test_failed_run_keeps_previous_tables(spark):
     store = _store(spark, "atomic")
     store.stage("t", spark.range(3))
