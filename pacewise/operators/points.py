@@ -24,7 +24,6 @@ from pacewise.functions.geo import haversine_m
 KEY = "source_file"
 
 
-
 def file_order():
     """Points of one recording in file order."""
     return Window.partitionBy(KEY).orderBy("point_seq")
@@ -75,11 +74,17 @@ def valid_points(samples: DataFrame) -> DataFrame:
 
 
 def with_steps(points: DataFrame) -> DataFrame:
-    """Adds ``step_m``: great-circle distance from the previous valid point in file order."""
-    prev_lat = F.lag("lat").over(file_order())
-    prev_lon = F.lag("lon").over(file_order())
-    step = F.coalesce(haversine_m(prev_lat, prev_lon, F.col("lat"), F.col("lon")), F.lit(0.0))
-    return points.withColumn("step_m", step)
+    """Adds ``step_m``: great-circle distance from the previous valid point in file order.
+
+    The previous position is taken once per point as its own columns; the
+    formula refers to it several times and would otherwise repeat the window
+    lookup for each reference.
+    """
+    prev = points.withColumns(
+        {"_prev_lat": F.lag("lat").over(file_order()), "_prev_lon": F.lag("lon").over(file_order())}
+    )
+    step = F.coalesce(haversine_m("_prev_lat", "_prev_lon", F.col("lat"), F.col("lon")), F.lit(0.0))
+    return prev.withColumn("step_m", step).drop("_prev_lat", "_prev_lon")
 
 
 def with_cumulative_distance(points: DataFrame) -> DataFrame:
@@ -107,14 +112,19 @@ def with_instant_speed(points: DataFrame, max_kmh: float = MAX_SPEED_KMH) -> Dat
     t = seconds between them, at least 0.1; the first point uses d = 0, t = 1.
     The speed d / t * 3.6 is clamped to [0, max_kmh].
     """
-    prev_cum = F.lag("cumulative_distance_m").over(time_order())
-    prev_time = F.lag("recorded_at").over(time_order())
-    d = F.coalesce(F.col("cumulative_distance_m") - prev_cum, F.lit(0.0))
+    prev = points.withColumns(
+        {
+            "_prev_cum": F.lag("cumulative_distance_m").over(time_order()),
+            "_prev_time": F.lag("recorded_at").over(time_order()),
+        }
+    )
+    prev_time = F.col("_prev_time")
+    d = F.coalesce(F.col("cumulative_distance_m") - F.col("_prev_cum"), F.lit(0.0))
     t = F.when(prev_time.isNull(), F.lit(1.0)).otherwise(
         F.greatest(_seconds_between(F.col("recorded_at"), prev_time), F.lit(MIN_STEP_S))
     )
     speed = F.least(F.greatest(d / t * 3.6, F.lit(0.0)), F.lit(float(max_kmh)))
-    return points.withColumn("speed_kmh", speed)
+    return prev.withColumn("speed_kmh", speed).drop("_prev_cum", "_prev_time")
 
 
 def with_elapsed_minutes(points: DataFrame) -> DataFrame:
