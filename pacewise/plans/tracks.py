@@ -16,6 +16,7 @@ from pacewise.functions.metrics import bpm_band, hr_zone, pace_min_per_km, speed
 from pacewise.functions.weather import weather_key
 from pacewise.operators import activities as act
 from pacewise.operators import points as pts
+from pacewise.operators.duplicates import duplicate_recordings as duplicates_of
 from pacewise.operators.kpis import global_totals as totals_of
 from pacewise.operators.ordering import global_prefix_sum
 from pacewise.operators.training import hr_histogram as histogram_of
@@ -146,6 +147,13 @@ def route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.route_geometry(_valid(spark, data_dir))
 
 
+def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recordings uploaded again under another name with identical valid points, and their original."""
+    inputs = Inputs(spark, data_dir)
+    uploads = inputs.headers().select("source_file", "uploaded_at")
+    return duplicates_of(pts.distinct_valid_points(inputs.samples()), uploads)
+
+
 def channel_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recording has any elevation and any heart rate."""
     return act.channel_availability(_valid(spark, data_dir))
@@ -418,3 +426,22 @@ SELECT source_file, avg(lat) AS center_lat, avg(lon) AS center_lon,
        last(lat ORDER BY recorded_at, point_seq) AS finish_lat, last(lon ORDER BY recorded_at, point_seq) AS finish_lon,
        list({{'lat': lat, 'lon': lon}} ORDER BY recorded_at, point_seq) AS route
 FROM v GROUP BY source_file"""
+
+DUPLICATE_RECORDINGS_SQL = f"""WITH {VALID_POINTS_CTE},
+content AS (
+  SELECT source_file, min(athlete_id) AS athlete_id, CAST(count(*) AS BIGINT) AS point_count,
+         string_agg(concat_ws('|', point_seq, lat, lon, coalesce(CAST(elevation AS VARCHAR), 'none'),
+                              epoch_us(recorded_at), coalesce(CAST(heart_rate AS VARCHAR), 'none'),
+                              coalesce(CAST(cadence AS VARCHAR), 'none')), ';' ORDER BY point_seq) AS body
+  FROM v GROUP BY source_file
+),
+ups AS (SELECT source_file, min(timezone('UTC', uploaded_at)) AS uploaded_at FROM activity_headers GROUP BY source_file),
+cu AS (SELECT c.*, u.uploaded_at FROM content c LEFT JOIN ups u USING (source_file)),
+groups AS (
+  SELECT body, first(source_file ORDER BY uploaded_at NULLS LAST, source_file) AS canonical_file,
+         CAST(count(*) AS BIGINT) AS copies
+  FROM cu GROUP BY body HAVING count(*) > 1
+)
+SELECT c.source_file, c.athlete_id, c.point_count, c.uploaded_at, g.canonical_file, g.copies,
+       c.source_file <> g.canonical_file AS is_copy
+FROM cu c JOIN groups g USING (body)"""

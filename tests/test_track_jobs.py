@@ -31,6 +31,7 @@ CASES = [
     ("hr_histogram", ["bin_lo"]),
     ("athlete_hr_histogram", ["athlete_id", "bin_lo"]),
     ("downsample_points", ["source_file", "point_seq"]),
+    ("duplicate_recordings", ["source_file"]),
 ]
 
 
