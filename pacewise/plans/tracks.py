@@ -217,16 +217,24 @@ def athlete_hr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 DOWNSAMPLE_STEP = 5
 
 
-def downsample_points(spark: SparkSession, data_dir: str, step: int = DOWNSAMPLE_STEP) -> DataFrame:
+def downsample_points(
+    spark: SparkSession, data_dir: str, step: int = DOWNSAMPLE_STEP, within_recording: bool = False
+) -> DataFrame:
     """Every ``step``-th valid point of the whole table ordered by (source_file, point_seq).
 
     A point's global position is the number of valid points in recordings
     that sort before its own plus its ``valid_seq``. The per-recording counts
     get their running offsets from ``global_prefix_sum`` (no single-partition
     window), then join back to the points on ``source_file``.
+
+    With ``within_recording`` the stride restarts at the first point of each
+    recording instead, so every recording keeps its start; this needs no
+    global order at all and is the cheaper choice on very large tables.
     """
     samples = Inputs(spark, data_dir).samples()
     points = pts.valid_points(samples)
+    if within_recording:
+        return points.filter(F.col("valid_seq") % step == 0).select("source_file", "point_seq", "lat", "lon")
     counts = (
         pts.distinct_valid_points(samples.select("source_file", "point_seq", "lat", "lon", "recorded_at"))
         .groupBy("source_file")

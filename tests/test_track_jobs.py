@@ -40,3 +40,11 @@ def test_track_job_matches_sql(spark, duck, name, key):
     job = getattr(tracks, name)
     sql = getattr(tracks, name.upper() + "_SQL")
     assert_same_rows(job(spark, data_dir()), duck.execute(sql).df(), key)
+
+
+def test_downsample_within_recording_keeps_each_start(spark, duck):
+    got = tracks.downsample_points(spark, data_dir(), step=5, within_recording=True)
+    want = duck.execute(
+        f"WITH {tracks.VALID_POINTS_CTE} SELECT source_file, point_seq, lat, lon FROM v WHERE valid_seq % 5 = 0"
+    ).df()
+    assert_same_rows(got, want, ["source_file", "point_seq"])
