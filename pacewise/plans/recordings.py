@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pacewise.functions.paths import base_name
 from pacewise.operators.points import is_valid_point
-from pacewise.plans.ingest import decoded_gpx, ingest, reject_reasons
+from pacewise.plans.ingest import RawTables, decoded_gpx, ingest, reject_reasons
 from pacewise.plans.inputs import Inputs
 from pacewise.plans.store import SnapshotStore
 from pacewise.session import shared_dir
@@ -120,6 +120,19 @@ def ingest_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_upload_folder(
+    spark: SparkSession, upload_dir: str, store_root: str, messages: DataFrame | None = None
+) -> RawTables:
+    """Ingest the recordings below ``upload_dir`` (``ATHLETE/NAME`` files) into the store at ``store_root``.
+
+    The raw tables of the store are rebuilt from the folder (and from FIT
+    ``messages`` decoded elsewhere, if given) and switched in one commit.
+    """
+    files = rec.read_upload_folder(spark, upload_dir)
+    listed = rec.list_recordings(files, rec.folder_uri(upload_dir))
+    return ingest(SnapshotStore(spark, store_root), listed, messages)
+
+
 def stored_source_files(headers: DataFrame) -> DataFrame:
     """Distinct relative paths already stored."""
     return headers.select("source_file").distinct()

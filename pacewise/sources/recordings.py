@@ -9,7 +9,7 @@ decoding needs no shuffle. Only accepted points are exploded into rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewise.functions.paths import athlete_of, file_stem
@@ -51,6 +51,26 @@ GPX_OPTIONS = {
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
+def folder_uri(folder: str) -> str:
+    """The path prefix Spark's file sources report for files below ``folder``."""
+    folder = folder.rstrip("/")
+    if "://" in folder or folder.startswith("file:"):
+        return folder
+    return "file:" + folder
+
+
+def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below an upload folder as a listing (path, modification_time, length, content).
+
+    Spark's binary-file source lists the folder in parallel; the bytes are
+    read only when ``content`` is used, so listing-only steps (new-file
+    detection) never load them. Names starting with ``_`` or ``.`` are
+    skipped by the source.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.withColumnRenamed("modificationTime", "modification_time")
+
+
 def infer_root(files: DataFrame) -> str:
     """Upload root of a listing: two levels above its shallowest files (ROOT/ATHLETE/NAME)."""
     depth = F.size(F.split("path", "/"))

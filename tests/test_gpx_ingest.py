@@ -166,3 +166,21 @@ def test_minimal_document_metrics(spark):
     assert [p for p, _ in cum] == [0, 1, 2]
     assert math.isclose(cum[1][1], 73.510625, abs_tol=1e-5)
     assert raw.activities.select("activity_id").distinct().count() == 2
+
+
+def test_ingest_upload_folder(spark, tmp_path):
+    from pacewise.plans.recordings import ingest_upload_folder
+
+    contents = [c for p, c in sorted(_files(data_dir("sf0.01")))[:2]]
+    upload = tmp_path / "upload"
+    (upload / "7" / "archive").mkdir(parents=True)
+    (upload / "7" / "a.gpx").write_bytes(contents[0])
+    (upload / "7" / "b.gpx").write_bytes(contents[1])
+    (upload / "7" / "archive" / "c.gpx").write_bytes(contents[0])  # sub-folder: not listed
+    (upload / "7" / "notes.txt").write_bytes(b"not a recording")
+    (upload / "7" / "_partial.gpx").write_bytes(contents[0])  # hidden from Spark's file sources
+    (upload / "7" / "cut.gpx").write_bytes(contents[1][:300])  # made-up truncated upload
+    raw = ingest_upload_folder(spark, str(upload), str(tmp_path / "store"))
+    assert sorted(r["source_file"] for r in raw.activities.collect()) == ["7/a.gpx", "7/b.gpx"]
+    assert [tuple(r) for r in raw.rejects.collect()] == [("7/cut.gpx", "unparsable")]
+    assert raw.points.filter("source_file = '7/a.gpx'").count() > 0
