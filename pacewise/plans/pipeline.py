@@ -161,17 +161,30 @@ def ingest_new(
             store.append("headers", _header_rows(with_points, None).select(*_cols(ACTIVITY_HEADERS)))
 
 
-def prune_removed(store: SnapshotStore, report: RunReport) -> None:
-    """Drop stored recordings whose base name is no longer in the listing (the headers)."""
+REMOVED = "source_file string, removed_points long"
+
+
+def prune_removed(store: SnapshotStore, report: RunReport) -> DataFrame:
+    """Drop stored recordings whose base name is no longer in the listing (the headers).
+
+    Returns the removed recordings with the number of stored point rows each
+    had (staged as ``removed_recordings`` when there are any). Their clean
+    rows go at the next ``enrich_increment``, which drops orphans.
+    """
     samples = store.read("samples", TRACK_SAMPLES)
     headers = store.read("headers", ACTIVITY_HEADERS)
     names = headers.select(base_name().alias("_base")).distinct()
-    stored = samples.select("source_file").distinct()
-    removed = stored.withColumn("_base", base_name()).join(names, "_base", "left_anti").select("source_file")
+    counts = samples.groupBy("source_file").agg(F.count(F.lit(1)).alias("removed_points"))
+    removed = counts.withColumn("_base", base_name()).join(names, "_base", "left_anti").select(
+        "source_file", "removed_points"
+    )
     n = removed.count()
     report.counts["recordings_removed"] = n
-    if n:
-        store.stage("samples", samples.join(removed, "source_file", "left_anti"))
+    if not n:
+        return store.spark.createDataFrame([], REMOVED)
+    written = store.stage("removed_recordings", removed)
+    store.stage("samples", samples.join(written.select("source_file"), "source_file", "left_anti"))
+    return written
 
 
 # --- clean layer ---------------------------------------------------------------

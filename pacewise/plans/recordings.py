@@ -11,8 +11,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewise.functions.paths import base_name
-from pacewise.operators.points import is_valid_point
 from pacewise.plans.ingest import RawTables, decoded_gpx, ingest, reject_reasons
 from pacewise.plans.inputs import Inputs
 from pacewise.plans.store import SnapshotStore
@@ -150,40 +148,11 @@ def new_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return fresh.select("path", "source_file")
 
 
-def removed_recordings(stored_points: DataFrame, listing: DataFrame) -> DataFrame:
-    """Stored recordings whose base name is no longer listed, with their stored point rows.
-
-    ``stored_points`` has one row per stored point (``source_file``);
-    ``listing`` has the current ``source_file`` values. Counting is a
-    partial aggregate, and only one row per recording meets the listing.
-    """
-    counts = stored_points.groupBy("source_file").agg(F.count(F.lit(1)).alias("removed_points"))
-    names = listing.select(base_name().alias("_base")).distinct()
-    keyed = counts.withColumn("_base", base_name())
-    return keyed.join(names, "_base", "left_anti").select("source_file", "removed_points")
-
-
-def prune_removed_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored recordings whose file left the upload listing, with the points removed."""
-    inputs = Inputs(spark, data_dir)
-    return removed_recordings(inputs.samples().select("source_file"), inputs.headers().select("source_file"))
-
-
 def orphan_clean_rows(clean_keys: DataFrame, raw_keys: DataFrame) -> DataFrame:
     """Clean ``source_file`` values that have no raw activity."""
     return clean_keys.select("source_file").distinct().join(raw_keys, "source_file", "left_anti")
 
 
-def prune_orphan_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched rows (one per header) whose raw activity no longer exists."""
-    inputs = Inputs(spark, data_dir)
-    raw = inputs.samples().filter(is_valid_point()).select("source_file").distinct()
-    return orphan_clean_rows(inputs.headers(), raw)
-
-
-
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB over the input tables). Tests compare the jobs above
 # with these plain statements. The upload root is the one the listing uses.
@@ -264,15 +233,3 @@ NEW_RECORDINGS_SQL = f"""WITH {LISTED_FILES_CTE}
 SELECT path, source_file FROM listed l
 WHERE NOT EXISTS (SELECT 1 FROM activity_headers h WHERE h.source_file = l.source_file)"""
 
-PRUNE_REMOVED_RECORDINGS_SQL = """
-WITH stored AS (SELECT source_file, CAST(count(*) AS BIGINT) AS removed_points FROM track_samples GROUP BY source_file),
-names AS (SELECT DISTINCT regexp_extract(source_file, '([^/]*)$', 1) AS base FROM activity_headers)
-SELECT source_file, removed_points FROM stored
-WHERE regexp_extract(source_file, '([^/]*)$', 1) NOT IN (SELECT base FROM names)"""
-
-PRUNE_ORPHAN_CLEAN_ROWS_SQL = """
-SELECT DISTINCT source_file FROM activity_headers h
-WHERE NOT EXISTS (
-  SELECT 1 FROM track_samples t
-  WHERE t.source_file = h.source_file AND t.lat IS NOT NULL AND t.lon IS NOT NULL AND t.recorded_at IS NOT NULL
-)"""

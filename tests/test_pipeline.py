@@ -131,6 +131,28 @@ def test_prune_drops_recordings_missing_from_listing(spark):
     assert report.counts["recordings_removed"] >= 0
 
 
+def test_prune_removes_points_clean_rows_and_kpi_counts(spark):
+    inputs = Inputs(spark, data_dir())
+    store = _store(spark, "prune-all")
+    pipeline.bootstrap(store, f"{data_dir()}/track_samples.parquet", f"{data_dir()}/activity_headers.parquet")
+    weather = pipeline.merge_weather(store, inputs.table("weather_cache"), None)
+    report = pipeline.RunReport()
+    pipeline.enrich_increment(store, weather, report)
+    pipeline.refresh_kpis(store, report)
+    store.commit()
+    removed = {r["source_file"] for r in pipeline.prune_removed(store, report).collect()}
+    assert removed, "the tables hold recordings whose file left the listing"
+    pipeline.enrich_increment(store, weather, report)
+    pipeline.refresh_kpis(store, report)
+    store.commit()
+    clean = {r[0] for r in store.read("clean", ACTIVITIES_CLEAN).select("source_file").collect()}
+    points = {r[0] for r in store.read("samples", "source_file string").distinct().collect()}
+    assert not removed & clean and not removed & points
+    weekly = store.read("weekly_kpis", KPIS).agg(F.sum("activity_count")).first()[0]
+    dated = store.read("clean", ACTIVITIES_CLEAN).filter("start_time IS NOT NULL").count()
+    assert weekly == dated
+
+
 @pytest.mark.parametrize("grain", ["week", "month"])
 def test_kpi_rows_cover_every_clean_activity(spark, grain):
     clean = enrich_activities(spark, data_dir())
