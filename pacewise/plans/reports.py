@@ -18,6 +18,7 @@ from pacewise.operators.records import personal_records as records_of
 from pacewise.operators.weather import attach_weather as attach
 from pacewise.plans.enrich import activity_rows
 from pacewise.plans.inputs import Inputs
+from pacewise.plans.recordings import new_store
 from pacewise.plans.tracks import DEFAULT_PERIOD, VALID_POINTS_CTE, period_filter
 
 CLEAN_OUTPUT = (
@@ -28,8 +29,15 @@ CLEAN_OUTPUT = (
 
 
 def enrich_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean activity table: metrics, heart-rate statistics, zone and start weather."""
-    return Inputs(spark, data_dir).clean().select(*CLEAN_OUTPUT)
+    """Clean activity table: metrics, heart-rate statistics, zone and start weather.
+
+    The table is written as a new version of its own store and returned as
+    read back from it.
+    """
+    store = new_store(spark, "enrich")
+    clean = store.stage("clean", Inputs(spark, data_dir).clean())
+    store.commit()
+    return clean.select(*CLEAN_OUTPUT)
 
 
 def attach_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewise.functions.weather import WEATHER_MEASURES
+from pacewise.schemas import WEATHER_HOURLY
 from pacewise.operators import weather as ops
 from pacewise.operators.activities import summarize
 from pacewise.operators.points import valid_points
 from pacewise.plans.enrich import without_weather
+from pacewise.plans import pipeline
 from pacewise.plans.inputs import Inputs
+from pacewise.plans.recordings import new_store
 from pacewise.plans.reports import CLEAN_CTE, WEATHER_CACHE_CTE
 from pacewise.plans.tracks import VALID_POINTS_CTE
 from pacewise.sources.weather import weather_hourly_rows as flatten_responses
@@ -34,8 +37,17 @@ def merged_weather(inputs: Inputs) -> DataFrame:
 
 
 def weather_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cache after merging fetched responses into it (one row per cell and hour)."""
-    return merged_weather(Inputs(spark, data_dir))
+    """Merge fetched responses into the cache and commit it as a new table version.
+
+    The store starts from the keyed cache; the responses it has merged are
+    recorded with it, so merging the same responses again writes nothing.
+    Returns the merged cache, one row per cell and hour.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = new_store(spark, "weather-upsert")
+    pipeline.merge_weather(store, inputs.table("weather_cache"), inputs.table("weather_responses"))
+    store.commit()
+    return store.read("weather", WEATHER_HOURLY)
 
 
 def missing_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +58,24 @@ def missing_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill start weather into a clean table stored without it; ``updated`` marks changes."""
+    """Backfill start weather into a clean table stored without it; ``updated`` marks changes.
+
+    The clean table (every weather measure NULL) is stored first; the backfill
+    then rewrites it and records the number of updated rows in the run
+    report, both in one commit. The weather join runs once: its result is
+    written and the new clean table is a projection of that.
+    """
     inputs = Inputs(spark, data_dir)
-    stored = without_weather(inputs.activities())
-    filled = ops.backfill_weather(stored, inputs.weather())
-    return filled.select("source_file", *WEATHER_MEASURES, "updated")
+    store = new_store(spark, "backfill")
+    clean = store.stage("clean", without_weather(inputs.activities()))
+    store.commit()
+    backfilled = store.stage("_backfilled", ops.backfill_weather(clean, inputs.weather()))
+    store.stage("clean", backfilled.drop("updated"))
+    updated = backfilled.filter("updated").count()
+    store.stage("run_report", spark.createDataFrame([("activities_weather_updated", updated)], pipeline.RUN_REPORT))
+    store.commit()
+    return backfilled.select("source_file", *WEATHER_MEASURES, "updated")
+
 
 
 # ---------------------------------------------------------------------------

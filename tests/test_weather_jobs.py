@@ -22,3 +22,19 @@ def test_weather_job_matches_sql(spark, duck, name, key):
     job = getattr(weather, name)
     sql = getattr(weather, name.upper() + "_SQL")
     assert_same_rows(job(spark, data_dir()), duck.execute(sql).df(), key)
+
+
+def test_merging_the_same_responses_again_writes_nothing(spark, tmp_path):
+    from pacewise.plans import pipeline
+    from pacewise.plans.inputs import Inputs
+    from pacewise.plans.store import SnapshotStore
+
+    inputs = Inputs(spark, data_dir())
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    merged = pipeline.merge_weather(store, inputs.table("weather_cache"), inputs.table("weather_responses"))
+    store.commit()
+    rows = sorted(merged.collect())
+    again = SnapshotStore(spark, store.root)
+    assert sorted(pipeline.merge_weather(again, None, inputs.table("weather_responses")).collect()) == rows
+    assert not again.has_staged()
+    assert again.commit() == store.version
