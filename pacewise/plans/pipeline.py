@@ -158,7 +158,8 @@ def ingest_new(
             points = store.append("samples", fit_samples(fresh_msgs).select(*_cols(TRACK_SAMPLES)))
             meta = fit_source.file_metadata(fresh_msgs)
             with_points = meta.join(points.select("source_file").distinct(), "source_file", "left_semi")
-            store.append("headers", _header_rows(with_points, None).select(*_cols(ACTIVITY_HEADERS)))
+            added = store.append("headers", _header_rows(with_points, None).select(*_cols(ACTIVITY_HEADERS)))
+            report.counts["files_loaded"] += added.count()
 
 
 REMOVED = "source_file string, removed_points long"
@@ -193,8 +194,10 @@ def prune_removed(store: SnapshotStore, report: RunReport) -> DataFrame:
 def enrich_increment(store: SnapshotStore, weather: DataFrame, report: RunReport) -> bool:
     """Add clean rows for new recordings, drop orphans, backfill missing weather.
 
-    Existing clean rows are never recomputed. Returns whether the clean table
-    changed.
+    Existing clean rows are never recomputed. A run that only adds rows
+    appends them as a new folder of the table; the table is rewritten only
+    when rows must go (orphans) or change (backfill). Returns whether the
+    clean table changed.
     """
     samples = store.read("samples", TRACK_SAMPLES)
     headers = store.read("headers", ACTIVITY_HEADERS)
@@ -212,9 +215,14 @@ def enrich_increment(store: SnapshotStore, weather: DataFrame, report: RunReport
     if not (n_new or n_orphans or n_fill):
         report.counts["activities_unchanged"] = clean.count()
         return False
+    fresh = clean_activities(samples.join(new_keys, "source_file", "left_semi"), headers, weather)
+    if not (n_orphans or n_fill):
+        # Only additions: the new rows become one more folder of the table.
+        store.append("clean", fresh.select(*_cols(ACTIVITIES_CLEAN)))
+        report.counts["activities_unchanged"] = clean.count()
+        return True
     kept = clean.join(raw_keys, "source_file", "left_semi")
     filled = backfill_weather(kept, weather).drop("updated")
-    fresh = clean_activities(samples.join(new_keys, "source_file", "left_semi"), headers, weather)
     written = store.stage("clean", filled.unionByName(fresh.select(*filled.columns)))
     report.counts["activities_unchanged"] = written.count() - n_new - n_fill
     return True
