@@ -19,7 +19,7 @@ from pacewise.operators.weather import attach_weather as attach
 from pacewise.plans.enrich import activity_rows
 from pacewise.plans.inputs import Inputs
 from pacewise.plans.recordings import new_store
-from pacewise.plans.tracks import DEFAULT_PERIOD, VALID_POINTS_CTE, period_filter
+from pacewise.plans.tracks import DEFAULT_PERIOD, SPEED_CTE, VALID_POINTS_CTE, period_filter
 
 CLEAN_OUTPUT = (
     "source_file", "athlete_id", "name", "sport_type", "start_time", "duration_s",
@@ -204,14 +204,14 @@ def compare_activities(
 ) -> DataFrame:
     """Two recordings side by side: speed and heart rate against distance, labelled.
 
-    Without arguments the smallest and largest recording of the default
-    account are compared.
+    Without arguments the smallest and largest recording name of the default
+    account are compared. A name without a valid point adds no rows.
     """
     inputs = Inputs(spark, data_dir)
     samples = inputs.samples()
     if first is None and second is None:
         ends = (
-            pts.distinct_valid_points(samples.filter(F.col("athlete_id") == DEFAULT_COMPARE_ATHLETE))
+            samples.filter(F.col("athlete_id") == DEFAULT_COMPARE_ATHLETE)
             .agg(F.min("source_file"), F.max("source_file"))
             .first()
         )
@@ -442,3 +442,11 @@ WEATHER_EFFECT_ON_PACE_SQL = f"""WITH {CLEAN_CTE}
 SELECT sport_type, condition, CAST(count(*) AS BIGINT) AS activities, avg(pace_min_per_km) AS avg_pace_min_per_km,
        avg(temperature_c) AS avg_temperature_c
 FROM classed GROUP BY sport_type, condition"""
+
+COMPARE_ACTIVITIES_SQL = f"""WITH {CLEAN_CTE}, {SPEED_CTE},
+ends AS (SELECT min(source_file) AS first_file, max(source_file) AS second_file
+         FROM track_samples WHERE athlete_id = 1000),
+slots AS (SELECT 1 AS slot, first_file AS source_file FROM ends UNION ALL SELECT 2, second_file FROM ends)
+SELECT CAST(s.slot AS INTEGER) AS slot, p.source_file, p.point_seq, c.name AS label,
+       p.cumulative_distance_m / 1000 AS km, p.speed_kmh, p.heart_rate
+FROM sp2 p JOIN slots s USING (source_file) LEFT JOIN clean c USING (source_file)"""

@@ -159,3 +159,23 @@ def test_kpi_rows_cover_every_clean_activity(spark, grain):
     rows = period_kpis(clean, grain)
     total = rows.agg(F.sum("activity_count")).first()[0]
     assert total == clean.filter(F.col("start_time").isNotNull()).count()
+
+
+def test_run_report_counts_match_the_jobs(spark):
+    from pacewise.plans import recordings, runs
+
+    got = {r["counter"]: r["value"] for r in runs.run_report(spark, data_dir()).collect()}
+    inputs = Inputs(spark, data_dir())
+    kpis = runs.refresh_kpi_tables(spark, data_dir())
+    want = {
+        "files_listed": recordings.listed_files(inputs).count(),
+        "files_loaded": recordings.ingest_gpx_files(spark, data_dir()).count(),
+        "files_rejected": recordings.recording_rejects(spark, data_dir()).count(),
+        "files_duplicate": 0,
+        "activities_enriched": enrich_activities(spark, data_dir()).count(),
+        "activities_weather_updated": 0,
+        "activities_unchanged": 0,
+        "weekly_kpi_rows": kpis.filter("grain = 'week'").count(),
+        "monthly_kpi_rows": kpis.filter("grain = 'month'").count(),
+    }
+    assert got == want

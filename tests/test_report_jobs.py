@@ -31,6 +31,7 @@ CASES = [
     ("weather_conditions", ["source_file"]),
     ("weather_alerts", ["source_file"]),
     ("weather_effect_on_pace", ["sport_type", "condition"]),
+    ("compare_activities", ["slot", "point_seq"]),
 ]
 
 
