@@ -1,11 +1,12 @@
 """Positions in a global order without funnelling rows into one partition.
 
-A window with no PARTITION BY moves every row to a single task. Here the
-order is cut into buckets at key boundaries taken from a small sample
-(bounded by the bucket count), each bucket is numbered by a window
-partitioned by bucket, and a bucket's offset is the total weight of the
-buckets before it (one number per bucket). The boundaries are literal values,
-so re-running a stage after an executor loss yields the same buckets.
+A window with no PARTITION BY moves every row to a single task. Here the rows
+are range-partitioned on the order key (Spark samples the key to choose the
+bounds), each range is numbered by a window partitioned by range, and a
+range's offset is the total weight of the ranges before it: one number per
+range, so the offsets table is as small as the range count and is broadcast.
+The range-partitioned rows are checkpointed to the shared folder first, so
+sizes and numbering read the same ranges even if an executor is lost.
 """
 
 from __future__ import annotations
@@ -16,27 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket aimed for; a bucket is one window task.
-TARGET_BUCKET_ROWS = 2_000_000
-# Sampled keys per bucket boundary.
-SAMPLES_PER_BUCKET = 20
+from pacewise.session import shared_dir
 
-
-def _bucket_count(df: DataFrame, total: int) -> int:
-    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(max(parallelism, math.ceil(total / TARGET_BUCKET_ROWS)), max(total, 1)))
+# Rows per range aimed for; a range is one window task.
+TARGET_RANGE_ROWS = 2_000_000
 
 
-def _boundaries(df: DataFrame, key: Column, total: int, buckets: int) -> list:
-    if buckets <= 1:
-        return []
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total)
-    sample = [r[0] for r in df.select(key.alias("k")).sample(fraction, seed=7).orderBy("k").collect()]
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    picks = {min(len(sample) - 1, int(round(step * i))) for i in range(1, buckets)}
-    return [sample[i] for i in sorted(picks)]
+def _range_count(df: DataFrame, total: int) -> int:
+    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(max(parallelism, math.ceil(total / TARGET_RANGE_ROWS)), max(total, 1)))
 
 
 def global_prefix_sum(
@@ -51,36 +40,27 @@ def global_prefix_sum(
     position. ``order`` must be a total order of non-NULL ascending keys;
     express a descending key by negating it.
     """
+    spark = df.sparkSession
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(cols)])
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
-    keyed = df.withColumns({"_key": key, "_w": w.cast("long")})
+    keyed = df.withColumns({**{f"_k{i}": c for i, c in enumerate(cols)}, "_w": w.cast("long")})
+    keys = [f"_k{i}" for i in range(len(cols))]
     total = keyed.count()
     if total == 0:
         return df.withColumn(name, F.lit(None).cast("long"))
-    buckets = _bucket_count(df, total)
-    bounds = _boundaries(keyed, F.col("_key"), total, buckets)
-    if bounds:
-        fields = keyed.schema["_key"].dataType.fields
-        literal = F.array(
-            *[
-                F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(fields, b)])
-                for b in bounds
-            ]
-        )
-        keyed = keyed.withColumn("_bounds", literal).withColumn(
-            "_bucket", F.size(F.filter("_bounds", lambda b: b <= F.col("_key")))
-        ).drop("_bounds")
-    else:
-        keyed = keyed.withColumn("_bucket", F.lit(0))
-    sizes = keyed.groupBy("_bucket").agg(F.sum("_w").alias("_n")).collect()
-    offsets, running = {}, 0
-    for row in sorted(sizes, key=lambda r: r["_bucket"]):
-        offsets[row["_bucket"]] = running
-        running += row["_n"] or 0
-    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o).cast("long"))])
-    before = Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-    local = F.coalesce(F.sum("_w").over(before), F.lit(0).cast("long"))
-    return keyed.withColumn(name, F.element_at(offset_map, F.col("_bucket")) + local).drop(
-        "_key", "_w", "_bucket"
+    shared_dir(spark)  # makes sure the checkpoint folder is set
+    ranged = (
+        keyed.repartitionByRange(_range_count(df, total), *keys)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
     )
+    sizes = sorted(ranged.groupBy("_range").agg(F.sum("_w").alias("_n")).collect())
+    offsets, running = [], 0
+    for r, n in sizes:
+        offsets.append((r, running))
+        running += n or 0
+    table = spark.createDataFrame(offsets, "_range int, _offset long")
+    before = Window.partitionBy("_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum("_w").over(before), F.lit(0).cast("long"))
+    placed = ranged.join(F.broadcast(table), "_range").withColumn(name, F.col("_offset") + local)
+    return placed.drop(*keys, "_w", "_range", "_offset")
