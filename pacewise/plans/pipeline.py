@@ -45,6 +45,15 @@ from pacewise.sources.weather import read_weather_cache, weather_hourly_rows
 FETCHES = "lat_e2 int, lon_e2 int, hour timestamp, requested_at timestamp"
 RUN_REPORT = "counter string, value long"
 
+# Tables that grow by appended folders, compacted by the scheduled run when they hold too many.
+COMPACTED = {
+    "samples": TRACK_SAMPLES,
+    "headers": ACTIVITY_HEADERS,
+    "rejects": REJECTS,
+    "clean": ACTIVITIES_CLEAN,
+    "weather_fetches": FETCHES,
+}
+
 COUNTERS = (
     "files_listed",
     "files_loaded",
@@ -251,6 +260,8 @@ def daily_refresh(
 ) -> RunReport:
     """One scheduled run: weather, new files, prune, enrich and backfill, KPIs; one commit."""
     report = RunReport()
+    for name, schema in COMPACTED.items():
+        store.compact(name, schema)
     weather = merge_weather(store, cache, responses)
     ingest_new(store, listed, messages, report)
     prune_removed(store, report)

@@ -118,6 +118,19 @@ def test_failed_run_keeps_previous_tables(spark):
     assert SnapshotStore(spark, store.root).read("t", "id long").count() == 3
 
 
+def test_compaction_keeps_rows_in_one_folder(spark):
+    store = _store(spark, "compact")
+    for k in range(5):
+        store.append("t", spark.range(k * 10, k * 10 + 10))
+        store.commit()
+    assert len(store.tables()["t"]) == 5
+    assert not store.compact("t", "id long", max_folders=5)
+    assert store.compact("t", "id long", max_folders=3)
+    store.commit()
+    assert len(store.tables()["t"]) == 1
+    assert sorted(r[0] for r in store.read("t", "id long").collect()) == list(range(50))
+
+
 def test_prune_drops_recordings_missing_from_listing(spark):
     store = _store(spark, "prune")
     pipeline.bootstrap(store, f"{data_dir()}/track_samples.parquet", f"{data_dir()}/activity_headers.parquet")
