@@ -89,7 +89,9 @@ def merge_weather(store: SnapshotStore, cache: DataFrame | None, responses: Data
     """Merge responses not merged before into the stored hourly weather.
 
     On an empty store the weather starts from the keyed cache. Only fetches
-    absent from ``weather_fetches`` are merged, newest fetch winning per key.
+    absent from ``weather_fetches`` are merged, newest fetch winning per key;
+    a fetch older than one merged before for the same hour is skipped, so
+    merging responses in any order ends with the same table.
     """
     if not store.has("weather"):
         base = hourly_weather(read_weather_cache(cache)) if cache is not None else store.read("weather", WEATHER_HOURLY)
@@ -98,6 +100,11 @@ def merge_weather(store: SnapshotStore, cache: DataFrame | None, responses: Data
         fetched = weather_hourly_rows(responses)
         applied = store.read("weather_fetches", FETCHES)
         fresh = fetched.join(applied, [*CELL_HOUR, "requested_at"], "left_anti")
+        # A fetch older than one already merged for its hour arrived late: it must not win.
+        latest = applied.groupBy(*CELL_HOUR).agg(F.max("requested_at").alias("_merged_at"))
+        fresh = fresh.join(latest, CELL_HOUR, "left").filter(
+            F.col("_merged_at").isNull() | (F.col("requested_at") > F.col("_merged_at"))
+        ).drop("_merged_at")
         if not _empty(fresh.select(*CELL_HOUR)):
             merged = upsert_weather(store.read("weather", WEATHER_HOURLY), fresh)
             store.stage("weather", merged.select(*CELL_HOUR, *WEATHER_MEASURES))

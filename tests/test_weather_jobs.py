@@ -38,3 +38,28 @@ def test_merging_the_same_responses_again_writes_nothing(spark, tmp_path):
     assert sorted(pipeline.merge_weather(again, None, inputs.table("weather_responses")).collect()) == rows
     assert not again.has_staged()
     assert again.commit() == store.version
+
+
+def test_responses_merged_in_any_order_give_the_same_cache(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pacewise.plans import pipeline
+    from pacewise.plans.inputs import Inputs
+    from pacewise.plans.store import SnapshotStore
+
+    inputs = Inputs(spark, data_dir())
+    responses = inputs.table("weather_responses")
+    cache = inputs.table("weather_cache")
+    cut = responses.agg(F.percentile_approx(F.unix_micros("requested_at"), 0.5)).first()[0]
+    newer = responses.filter(F.unix_micros("requested_at") > cut)
+    older = responses.filter(F.unix_micros("requested_at") <= cut)
+
+    at_once = SnapshotStore(spark, str(tmp_path / "once"))
+    want = sorted(pipeline.merge_weather(at_once, cache, responses).collect())
+
+    late = SnapshotStore(spark, str(tmp_path / "late"))
+    pipeline.merge_weather(late, cache, newer)
+    late.commit()
+    late = SnapshotStore(spark, late.root)
+    got = sorted(pipeline.merge_weather(late, None, older).collect())
+    assert got == want
