@@ -65,13 +65,20 @@ def period_kpis(
     return keyed.groupBy(*by, "year", period_name, "sport_type").agg(*measures)
 
 
-def global_totals(activities: DataFrame) -> DataFrame:
-    """One row: total km, activity count, total duration; zeros on empty input."""
-    return activities.agg(
+def global_totals(activities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total km, activity count, total duration.
+
+    Without ``by`` one row, with zeros on empty input; with ``by`` (such as
+    ``athlete_id``) one row per group, a partial aggregate per task first.
+    """
+    measures = [
         F.coalesce(F.sum(F.col("total_distance_m") / 1000.0), F.lit(0.0)).alias("total_km"),
         F.count(F.lit(1)).alias("activity_count"),
         F.coalesce(F.sum("duration_s"), F.lit(0.0)).alias("total_duration_s"),
-    )
+    ]
+    if by:
+        return activities.groupBy(*by).agg(*measures)
+    return activities.agg(*measures)
 
 
 def sport_totals(activities: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -107,6 +107,11 @@ def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_of(_summary(spark, data_dir))
 
 
+def athlete_global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total km, activity count and total duration per athlete."""
+    return totals_of(_summary(spark, data_dir), by=["athlete_id"])
+
+
 DEFAULT_PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 
 
@@ -341,6 +346,11 @@ SELECT coalesce(sum(total_distance_m / 1000), 0.0) AS total_km, CAST(count(*) AS
        coalesce(sum(duration_s), 0.0) AS total_duration_s
 FROM summary"""
 
+ATHLETE_GLOBAL_TOTALS_SQL = f"""WITH {VALID_POINTS_CTE}
+SELECT athlete_id, coalesce(sum(total_distance_m / 1000), 0.0) AS total_km,
+       CAST(count(*) AS BIGINT) AS activity_count, coalesce(sum(duration_s), 0.0) AS total_duration_s
+FROM summary GROUP BY athlete_id"""
+
 FILTER_PERIOD_SQL = f"""WITH {VALID_POINTS_CTE}
 SELECT source_file, start_time FROM summary
 WHERE start_time >= TIMESTAMP '2024-01-01 00:00:00' AND start_time <= TIMESTAMP '2025-01-01 00:00:00'"""

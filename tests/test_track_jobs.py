@@ -19,6 +19,7 @@ CASES = [
     ("activity_iso_week", ["source_file"]),
     ("weather_keys", ["source_file"]),
     ("global_totals", None),
+    ("athlete_global_totals", ["athlete_id"]),
     ("filter_period", ["source_file"]),
     ("mean_elevation", ["source_file"]),
     ("elevation_gain", ["source_file"]),
