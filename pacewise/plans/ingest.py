@@ -2,8 +2,8 @@
 
 Flow for GPX files: list -> decode each file once (one task per file, native
 XML reader) -> stage the decoded per-file rows -> explode accepted points,
-keep valid ones, add file-order cumulative distance -> stage points ->
-summarise points per recording -> stage activities. FIT files arrive as
+keep valid ones, add file-order cumulative distance -> write the track points
+table -> summarise points per recording -> write activities. FIT files arrive as
 decoded messages and follow the same path from points on. Each stage reads
 the previous one back from storage, so no input is decoded twice and a lost
 executor only repeats the current stage.
@@ -153,9 +153,12 @@ def ingest(
     Without ``commit`` the caller commits, together with its own writes.
     """
     spark = store.spark
-    parts_points, parts_acts = [], []
+    parts_acts = []
     rejects = spark.createDataFrame([], REJECTS)
     gpx_files = None
+    # Points are written once, straight into the track_points table: the
+    # first part replaces it (or is appended), later parts add folders.
+    put_points = store.stage if replace else store.append
     if listed is not None:
         fit_decoded = fit_messages_of(listed, messages)
         if fit_decoded is not None:
@@ -163,20 +166,20 @@ def ingest(
         decoded = store.stage("_decoded_gpx", decoded_gpx(listed))
         gpx_files = decoded.filter(F.col("reason").isNull()).select("source_file")
         rejects = reject_reasons(listed, decoded, fit_decoded=messages)
-        gpx_pts = store.stage("_gpx_points", _points_table(gpx_samples(decoded)))
-        parts_points.append(gpx_pts)
+        gpx_pts = put_points("track_points", _points_table(gpx_samples(decoded)))
+        put_points = store.append
         parts_acts.append(_activities_table(gpx_pts, decoded, "gpx"))
     if messages is not None:
         fit_msgs = messages
         if gpx_files is not None:
             fit_msgs = fit_msgs.join(gpx_files, "source_file", "left_anti")
-        fit_pts = store.stage("_fit_points", _points_table(fit_samples(fit_msgs)))
-        parts_points.append(fit_pts)
+        fit_pts = put_points("track_points", _points_table(fit_samples(fit_msgs)))
+        put_points = store.append
         parts_acts.append(_activities_table(fit_pts, fit_source.file_metadata(fit_msgs), "fit"))
-    new_points = _union(spark, parts_points, TRACK_POINTS)
+    if listed is None and messages is None:
+        put_points("track_points", spark.createDataFrame([], TRACK_POINTS))
     new_acts = _union(spark, parts_acts, ACTIVITIES)
     put = store.stage if replace else store.append
-    put("track_points", new_points)
     put("activities", new_acts, partition_by=["start_month"])
     put("rejects", rejects)
     if commit:
