@@ -192,14 +192,18 @@ def prune_removed(store: SnapshotStore, report: RunReport) -> DataFrame:
     headers = store.read("headers", ACTIVITY_HEADERS)
     names = headers.select(base_name().alias("_base")).distinct()
     counts = samples.groupBy("source_file").agg(F.count(F.lit(1)).alias("removed_points"))
+    # One row per removed recording, kept for the count and the write: the scan runs once.
     removed = counts.withColumn("_base", base_name()).join(names, "_base", "left_anti").select(
         "source_file", "removed_points"
-    )
-    n = removed.count()
-    report.counts["recordings_removed"] = n
-    if not n:
-        return store.spark.createDataFrame([], REMOVED)
-    written = store.stage("removed_recordings", removed)
+    ).persist()
+    try:
+        n = removed.count()
+        report.counts["recordings_removed"] = n
+        if not n:
+            return store.spark.createDataFrame([], REMOVED)
+        written = store.stage("removed_recordings", removed)
+    finally:
+        removed.unpersist()
     store.stage("samples", samples.join(written.select("source_file"), "source_file", "left_anti"))
     return written
 
@@ -218,7 +222,16 @@ def enrich_increment(store: SnapshotStore, weather: DataFrame, report: RunReport
     samples = store.read("samples", TRACK_SAMPLES)
     headers = store.read("headers", ACTIVITY_HEADERS)
     clean = store.read("clean", ACTIVITIES_CLEAN)
-    raw_keys = samples.filter(is_valid_point()).select("source_file").distinct()
+    # One row per stored recording with a valid point, reused by every step below:
+    # the sample history is scanned for it once.
+    raw_keys = samples.filter(is_valid_point()).select("source_file").distinct().persist()
+    try:
+        return _enrich_with(store, weather, report, samples, headers, clean, raw_keys)
+    finally:
+        raw_keys.unpersist()
+
+
+def _enrich_with(store, weather, report, samples, headers, clean, raw_keys) -> bool:
     clean_keys = clean.select("source_file")
     new_keys = raw_keys.join(clean_keys, "source_file", "left_anti")
     orphans = clean_keys.join(raw_keys, "source_file", "left_anti")
