@@ -98,3 +98,33 @@ class Words:
         """The valid part of `sequences(n)` of each row."""
         for a, b in zip(self.edge.tolist(), self.edge[1:].tolist()):
             yield sequences[a : max(a, b - n + 1)]
+
+    def shingle_sets(self, n: int) -> Iterator[np.ndarray]:
+        """Sorted distinct n-word sequences of each row; a row of fewer words has its whole sequence, an empty one none."""
+        for (a, b), row in zip(zip(self.edge.tolist(), self.edge[1:].tolist()), self.row_sequences(n, self.sequences(n))):
+            if a < b < a + n:
+                row = mix(np.sum(self.hash[a:b] * _PLACE[: b - a], keepdims=True, dtype=np.uint64))
+            yield np.unique(row)
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Rows of equal `keys`, run by run, from batches in which such rows follow one another."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        change = np.zeros(batch.num_rows, bool)
+        for key in keys:
+            values = batch.column(key).to_numpy(zero_copy_only=False)
+            change[1:] |= values[1:] != values[:-1]
+            change[0] |= bool(held) and held[-1].column(key)[-1].as_py() != values[0]
+        edges = np.flatnonzero(change).tolist()
+        at = 0
+        for edge in edges:
+            if edge > at:
+                held.append(batch.slice(at, edge - at))
+            yield pa.Table.from_batches(held)
+            held, at = [], edge
+        held.append(batch.slice(at))
+    if held:
+        yield pa.Table.from_batches(held)
