@@ -26,7 +26,7 @@ from pacewise.llm.words import Words, mix, slices
 WINDOW = 20
 PREFIX = 8
 PATH_BYTES = 6
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 23
 LEAVES = "part long, doc_id long, start long, n long, paths binary"
 REPEATS = "doc_id long, start long, n long"
 
