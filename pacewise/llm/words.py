@@ -15,6 +15,11 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 22
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Parts words at all ASCII signs as well: everything below 128 but letters, or but letters and digits.
+NO_LETTER = np.arange(256) < 128
+NO_LETTER[[*range(65, 91), *range(97, 123)]] = False
+NO_LETTER_OR_DIGIT = NO_LETTER.copy()
+NO_LETTER_OR_DIGIT[48:58] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
@@ -54,12 +59,15 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
 
 
 class Words:
-    """All words of a column: `start` and `end` (byte positions), `hash`, and `edge` (first word of each row)."""
+    """All words of a column: `start` and `end` (byte positions), `hash`, and `edge` (first word of each row).
 
-    def __init__(self, column: pa.Array, lower: bool = False) -> None:
+    `apart` tells which bytes part words; `lower` reads A-Z as a-z.
+    """
+
+    def __init__(self, column: pa.Array, lower: bool = False, apart: np.ndarray = _SPACE) -> None:
         data, offsets = text_bytes(column)
-        self.data, self.offsets = data, offsets
-        solid = ~_SPACE[data]
+        self.data, self.apart = data, apart
+        solid = ~apart[data]
         first = solid.copy()
         first[1:] &= ~solid[:-1]
         last = solid.copy()
@@ -69,23 +77,33 @@ class Words:
         last[inner - 1] = solid[inner - 1]
         self.start, self.end = np.flatnonzero(first), np.flatnonzero(last) + 1
         self.edge = np.searchsorted(self.start, offsets)
-        self.hash = self._hashes(_BYTE[_LOWER] if lower else _BYTE)
+        self.table = _BYTE[_LOWER] if lower else _BYTE
+        self.hash = self._hashes()
 
-    def _hashes(self, table: np.ndarray) -> np.ndarray:
+    def _hashes(self) -> np.ndarray:
         out = np.empty(len(self.start), np.uint64)
         at = 0
         while at < len(out):
             stop = max(at + 1, int(np.searchsorted(self.end, self.start[at] + SLICE_BYTES)))
             start, low, high = self.start[at:stop], self.start[at], self.end[stop - 1]
             place = np.arange(low, high) - np.repeat(start, np.diff(np.append(start, high)))
-            value = table[self.data[low:high]] * _PLACE[place & 4095]
+            value = self.table[self.data[low:high]] * _PLACE[place & 4095]
             if high - low > 4096:  # letters 4,096 places apart in one word would otherwise commute
                 value *= (2 * (place >> 12) + 1).astype(np.uint64)
-            value[_SPACE[self.data[low:high]]] = 0
+            value[self.apart[self.data[low:high]]] = 0
             out[at:stop] = mix(np.add.reduceat(value, start - low) + (self.end[at:stop] - start).astype(np.uint64))
             at = stop
         return out
 
+    def heads(self, n: int) -> np.ndarray:
+        """Hash of the first n bytes of each word, never equal to the hash of a word."""
+        out, letter = np.zeros(len(self.start), np.uint64), self.table[self.data]
+        for k in range(n):
+            at = self.start + k
+            inside = at < self.end
+            out[inside] += letter[at[inside]] * _PLACE[k]
+        return mix(out + np.uint64(n) * _PLACE[n])
+
     def sequences(self, n: int) -> np.ndarray:
         """Hash of the n words from each word on; rows of fewer words and the last n - 1 words of a row are not valid."""
         size = max(0, len(self.hash) - n + 1)
