@@ -24,7 +24,7 @@ CATEGORIES = {
 }
 CHAIN = (*CATEGORIES, "toxic")
 #: Training reads at most so many labelled documents, and models see so many telling terms.
-SAMPLE_DOCS = 20_000
+SAMPLE_DOCS = 10_000
 VOCABULARY = 1024
 #: The first bytes of a word are a term of their own, which its inflected and compound forms share.
 HEAD = 6
