@@ -75,16 +75,11 @@ def with_decoded(messages: DataFrame | None, decoded: DataFrame) -> DataFrame:
 
 
 def fit_file_status(messages: DataFrame) -> DataFrame:
-    """Reject reason of each FIT file with messages: 'no_points' or 'no_valid_points', else NULL."""
+    """Reject reason of each FIT file with messages: 'no_valid_points' without a complete record, else NULL."""
     record = F.col("msg_type") == "record"
     valid = record & F.col("timestamp").isNotNull() & F.col("position_lat").isNotNull() & F.col("position_long").isNotNull()
-    flags = messages.groupBy("source_file").agg(
-        F.bool_or(record).alias("_any"), F.bool_or(valid).alias("_valid")
-    )
-    return flags.select(
-        "source_file",
-        F.when(~F.col("_any"), F.lit("no_points")).when(~F.col("_valid"), F.lit("no_valid_points")).alias("reason"),
-    )
+    flags = messages.groupBy("source_file").agg(F.bool_or(F.coalesce(valid, F.lit(False))).alias("_valid"))
+    return flags.select("source_file", F.when(~F.col("_valid"), F.lit("no_valid_points")).alias("reason"))
 
 
 def reject_reasons(listed: DataFrame, decoded: DataFrame, fit_decoded: DataFrame | None = None) -> DataFrame:
@@ -92,7 +87,7 @@ def reject_reasons(listed: DataFrame, decoded: DataFrame, fit_decoded: DataFrame
 
     ``fit_decoded`` holds the messages of the FIT files that were decoded;
     listed FIT files without any are rejected with 'no_decoder', and decoded
-    ones without a usable record with 'no_points' or 'no_valid_points'.
+    ones without a usable record with 'no_valid_points'.
     """
     fmt = rec.file_format()
     unsupported = listed.filter(fmt == "unsupported").select("source_file", F.lit("unsupported").alias("reason"))

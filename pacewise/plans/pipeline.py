@@ -17,6 +17,7 @@ rewrites nothing, and a run that fails part-way leaves the previous tables.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,16 @@ from pacewise.plans.ingest import (
     with_decoded,
 )
 from pacewise.plans.store import SnapshotStore
-from pacewise.schemas import ACTIVITIES_CLEAN, ACTIVITY_HEADERS, KPIS, REJECTS, TRACK_SAMPLES, WEATHER_HOURLY
+from pacewise.schemas import (
+    ACTIVITIES,
+    ACTIVITIES_CLEAN,
+    ACTIVITY_HEADERS,
+    KPIS,
+    REJECTS,
+    TRACK_POINTS,
+    TRACK_SAMPLES,
+    WEATHER_HOURLY,
+)
 from pacewise.sources import fit as fit_source
 from pacewise.sources.recordings import file_format
 from pacewise.sources.weather import read_weather_cache, weather_hourly_rows
@@ -45,13 +55,15 @@ from pacewise.sources.weather import read_weather_cache, weather_hourly_rows
 FETCHES = "lat_e2 int, lon_e2 int, hour timestamp, requested_at timestamp"
 RUN_REPORT = "counter string, value long"
 
-# Tables that grow by appended folders, compacted by the scheduled run when they hold too many.
-COMPACTED = {
-    "samples": TRACK_SAMPLES,
-    "headers": ACTIVITY_HEADERS,
-    "rejects": REJECTS,
-    "clean": ACTIVITIES_CLEAN,
-    "weather_fetches": FETCHES,
+# Tables that grow by an appended folder per run, with the columns they are partitioned by.
+GROWING = {
+    "samples": (TRACK_SAMPLES, None),
+    "headers": (ACTIVITY_HEADERS, None),
+    "rejects": (REJECTS, None),
+    "clean": (ACTIVITIES_CLEAN, None),
+    "weather_fetches": (FETCHES, None),
+    "activities": (ACTIVITIES, ["start_month"]),
+    "track_points": (TRACK_POINTS, None),
 }
 
 COUNTERS = (
@@ -181,16 +193,29 @@ def ingest_new(
 REMOVED = "source_file string, removed_points long"
 
 
-def prune_removed(store: SnapshotStore, report: RunReport) -> DataFrame:
-    """Drop stored recordings whose base name is no longer in the listing (the headers).
+def present_names(*listings: DataFrame | None) -> DataFrame | None:
+    """Distinct base names (``_base``) of the ``source_file`` values of current listings; None without any."""
+    names = [x.select(base_name().alias("_base")) for x in listings if x is not None]
+    return reduce(DataFrame.union, names).distinct() if names else None
+
+
+def prune_removed(store: SnapshotStore, report: RunReport, present: DataFrame | None = None) -> DataFrame:
+    """Drop stored recordings whose base name is no longer listed.
 
+    ``present`` has the names of the current listing (see ``present_names``); without it, the stored headers stand in
+    as the listing. Headers and rejects of unlisted files go too, so that a file uploaded again is loaded anew.
     Returns the removed recordings with the number of stored point rows each
     had (staged as ``removed_recordings`` when there are any). Their clean
     rows go at the next ``enrich_increment``, which drops orphans.
     """
     samples = store.read("samples", TRACK_SAMPLES)
     headers = store.read("headers", ACTIVITY_HEADERS)
-    names = headers.select(base_name().alias("_base")).distinct()
+    names = present_names(headers) if present is None else present
+    if present is not None:
+        for name, schema in (("headers", ACTIVITY_HEADERS), ("rejects", REJECTS)):
+            rows = store.read(name, schema).withColumn("_base", base_name())
+            if not _empty(rows.join(names, "_base", "left_anti")):
+                store.stage(name, rows.join(names, "_base", "left_semi").drop("_base"))
     counts = samples.groupBy("source_file").agg(F.count(F.lit(1)).alias("removed_points"))
     # One row per removed recording, kept for the count and the write: the scan runs once.
     removed = counts.withColumn("_base", base_name()).join(names, "_base", "left_anti").select(
@@ -277,14 +302,16 @@ def daily_refresh(
     messages: DataFrame | None = None,
     cache: DataFrame | None = None,
     responses: DataFrame | None = None,
+    headers: DataFrame | None = None,
 ) -> RunReport:
-    """One scheduled run: weather, new files, prune, enrich and backfill, KPIs; one commit."""
+    """One scheduled run: weather, new files, prune, enrich and backfill, KPIs; one commit.
+
+    ``listed``, ``messages`` and ``headers`` together are the recordings that exist now; others are removed.
+    """
     report = RunReport()
-    for name, schema in COMPACTED.items():
-        store.compact(name, schema)
     weather = merge_weather(store, cache, responses)
     ingest_new(store, listed, messages, report)
-    prune_removed(store, report)
+    prune_removed(store, report, present_names(listed, messages, headers))
     changed = enrich_increment(store, weather, report)
     if changed or not store.has("weekly_kpis"):
         refresh_kpis(store, report)
@@ -297,6 +324,16 @@ def daily_refresh(
     return report
 
 
+def compact_tables(store: SnapshotStore) -> int:
+    """Maintenance: rewrite each growing table held in several folders as one; returns the store's version.
+
+    Run it at times of low load. No other job rewrites a table for the number of its folders.
+    """
+    for name, (schema, partition_by) in GROWING.items():
+        store.compact(name, schema, 1, partition_by)
+    return store.commit()
+
+
 def bootstrap(store: SnapshotStore, samples_path: str, headers_path: str) -> None:
     """Adopt existing track-sample and header tables as the raw layer of an empty store."""
     if not store.has("samples"):

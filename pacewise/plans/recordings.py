@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewise.plans.ingest import RawTables, decoded_gpx, ingest, reject_reasons
+from pacewise.plans.ingest import RawTables, decoded_gpx, fit_messages_of, ingest, reject_reasons
 from pacewise.plans.inputs import Inputs
 from pacewise.plans.store import SnapshotStore
 from pacewise.session import shared_dir
@@ -25,20 +25,24 @@ def new_store(spark: SparkSession, purpose: str) -> SnapshotStore:
     return SnapshotStore(spark, f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def listed_files(inputs: Inputs) -> DataFrame:
-    """Listed recording files of the upload listing (root inferred from the listing)."""
-    files = inputs.table("recording_files")
-    return rec.list_recordings(files, rec.infer_root(files.select("path")))
+def listed_files(inputs: Inputs, root: str = rec.UPLOAD_ROOT) -> DataFrame:
+    """Listed recording files of the upload listing below ``root``."""
+    return rec.list_recordings(inputs.table("recording_files"), root)
 
 
 def _listed_gpx(inputs: Inputs) -> DataFrame:
     return listed_files(inputs).filter(rec.file_format() == "gpx")
 
 
+def _decoded_gpx(inputs: Inputs) -> DataFrame:
+    """Decoded GPX files, stored before anything filters them: a filter on the result would decode each file again."""
+    shared_dir(inputs.spark)
+    return rec.decode_gpx(rec.spread(_listed_gpx(inputs))).checkpoint()
+
+
 def gpx_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trkpt of the well-formed listed GPX files, in document order, with sensors."""
-    decoded = rec.decode_gpx(_listed_gpx(Inputs(spark, data_dir)))
-    return rec.gpx_point_rows(decoded.filter("well_formed"))
+    return rec.gpx_point_rows(_decoded_gpx(Inputs(spark, data_dir)).filter("well_formed"))
 
 
 def gpx_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,24 +52,24 @@ def gpx_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gpx_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity name, sport and track count of each well-formed listed GPX file."""
-    decoded = rec.decode_gpx(_listed_gpx(Inputs(spark, data_dir)))
-    return rec.gpx_metadata(decoded.filter("well_formed"))
+    return rec.gpx_metadata(_decoded_gpx(Inputs(spark, data_dir)).filter("well_formed"))
 
 
 def recording_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed files that yield no activity, with the first reason that applies."""
     inputs = Inputs(spark, data_dir)
+    shared_dir(spark)
     listed = listed_files(inputs)
-    return reject_reasons(listed, decoded_gpx(listed))
+    return reject_reasons(listed, decoded_gpx(listed).checkpoint(), fit_messages_of(listed))
 
 
-def fit_file_messages(files: DataFrame) -> DataFrame:
+def fit_file_messages(files: DataFrame, root: str = rec.UPLOAD_ROOT) -> DataFrame:
     """Messages of every listed .fit and .fit.gz file of an upload listing, one row per message.
 
     The bytes are decoded on the executors, one file per call, after the
     listing is spread over the cluster; undecodable files give no rows.
     """
-    listed = rec.list_recordings(files, rec.infer_root(files.select("path")))
+    listed = rec.list_recordings(files, root)
     return fit_files_source.decode_fit_files(rec.spread(listed.filter(rec.file_format() == "fit")))
 
 
@@ -98,7 +102,7 @@ SUMMARY_COLUMNS = [
 def ingest_gpx_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the listed GPX files; returns the stored activities table."""
     inputs = Inputs(spark, data_dir)
-    raw = ingest(new_store(spark, "ingest-gpx"), listed_files(inputs))
+    raw = ingest(new_store(spark, "ingest-gpx"), _listed_gpx(inputs))
     return raw.activities.select(*SUMMARY_COLUMNS)
 
 

@@ -119,9 +119,9 @@ def period_filter(start: dt.date | None, end: dt.date | None) -> F.Column:
     """start <= start_time <= end + 1 day (dates at 00:00 UTC); a missing bound does not filter."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("start_time") >= F.lit(dt.datetime.combine(start, dt.time())))
+        cond = cond & (F.col("start_time") >= F.lit(dt.datetime.combine(start, dt.time(), dt.UTC)))
     if end is not None:
-        upper = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
+        upper = dt.datetime.combine(end + dt.timedelta(days=1), dt.time(), dt.UTC)
         cond = cond & (F.col("start_time") <= F.lit(upper))
     return cond
 
@@ -161,7 +161,7 @@ def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recording has any elevation and any heart rate."""
-    return act.channel_availability(_valid(spark, data_dir))
+    return act.channel_availability(Inputs(spark, data_dir).samples().filter(pts.is_valid_point()))
 
 
 def _speeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,21 +30,15 @@ def weather_hourly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("lat_e2", "lon_e2", "hour", "requested_at", *WEATHER_MEASURES)
 
 
-def merged_weather(inputs: Inputs) -> DataFrame:
-    """Cache rows merged with fetched responses, the newest fetch winning per key."""
-    fetched = flatten_responses(inputs.table("weather_responses"))
-    return ops.upsert_weather(inputs.weather(), fetched)
-
-
-def weather_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_cache_upsert(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge fetched responses into the cache and commit it as a new table version.
 
     The store starts from the keyed cache; the responses it has merged are
     recorded with it, so merging the same responses again writes nothing.
-    Returns the merged cache, one row per cell and hour.
+    Scheduled runs pass the same ``store_root`` each time. Returns the merged cache, one row per cell and hour.
     """
     inputs = Inputs(spark, data_dir)
-    store = new_store(spark, "weather-upsert")
+    store = SnapshotStore(spark, store_root) if store_root else new_store(spark, "weather-upsert")
     pipeline.merge_weather(store, inputs.table("weather_cache"), inputs.table("weather_responses"))
     store.commit()
     return store.read("weather", WEATHER_HOURLY)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from pacewise.functions.paths import athlete_of, file_stem
 
+# Where uploads lie unless a caller names another root: ROOT/ATHLETE/NAME.
+UPLOAD_ROOT = "file:/data/recordings"
+
 # Suffixes (case-sensitive) of files the ingest looks at.
 GPX_SUFFIX = ".gpx"
 FIT_SUFFIXES = (".fit", ".fit.gz")
@@ -71,15 +74,6 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumnRenamed("modificationTime", "modification_time")
 
 
-def infer_root(files: DataFrame) -> str:
-    """Upload root of a listing: two levels above its shallowest files (ROOT/ATHLETE/NAME)."""
-    depth = F.size(F.split("path", "/"))
-    shallowest = files.select(depth.alias("d"), "path").orderBy("d", "path").first()
-    if shallowest is None:
-        return ""
-    return shallowest["path"].rsplit("/", 2)[0]
-
-
 def relative_path(root: str) -> Column:
     """``ATHLETE/NAME`` of a path under ``root``; NULL outside it."""
     prefix = root.rstrip("/") + "/"
@@ -87,7 +81,7 @@ def relative_path(root: str) -> Column:
     return F.when(p.startswith(prefix), F.substring(p, len(prefix) + 1, 1 << 30))
 
 
-def list_recordings(files: DataFrame, root: str) -> DataFrame:
+def list_recordings(files: DataFrame, root: str = UPLOAD_ROOT) -> DataFrame:
     """Files directly in an athlete folder whose name ends in .gpx, .fit or .gz.
 
     Adds ``source_file`` (``ATHLETE/NAME``). Sub-folders such as ``archive/``
@@ -135,6 +129,16 @@ def _sensor(ext: Column, *tags: str) -> Column:
     return F.coalesce(*inner, *direct)
 
 
+def _ends_with_root(text: Column) -> Column:
+    """Whether only white space, comments and instructions follow the root element.
+
+    The XML reader stops at the root's closing tag and would accept anything after it.
+    """
+    visible = F.regexp_replace(text, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>", "")
+    close = r"</(?:[\w.-]+:)?gpx\s*>"
+    return ~visible.rlike(close) | visible.rlike(rf"(?s)\A(?>.*?{close})(?:\s++|<\?.*?\?>)*+\z")
+
+
 def decode_gpx(files: DataFrame) -> DataFrame:
     """Decode listed GPX files into one row per file.
 
@@ -146,7 +150,8 @@ def decode_gpx(files: DataFrame) -> DataFrame:
     """
     text = F.try_validate_utf8(F.col("content").cast("string"))
     doc = F.from_xml(text, GPX_SCHEMA, GPX_OPTIONS)
-    parsed = files.select("source_file", text.isNotNull().alias("_utf8"), doc.alias("g"))
+    whole = F.coalesce(_ends_with_root(text), F.lit(False))
+    parsed = files.select("source_file", whole.alias("_whole"), doc.alias("g"))
     tracks = F.coalesce(F.col("g.trk"), F.array())
     raw_points = F.flatten(
         F.transform(
@@ -167,7 +172,7 @@ def decode_gpx(files: DataFrame) -> DataFrame:
             _sensor(p["extensions"], "cad", "cadence").alias("cadence"),
         ),
     )
-    well_formed = F.col("_utf8") & F.col("g").isNotNull() & F.col("g._corrupt_record").isNull()
+    well_formed = F.col("_whole") & F.col("g").isNotNull() & F.col("g._corrupt_record").isNull()
     return parsed.select(
         "source_file",
         well_formed.alias("well_formed"),

@@ -19,13 +19,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     schema = INPUT_TABLES[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stored table, or a typed empty DataFrame when it does not exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # the folder is missing
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise

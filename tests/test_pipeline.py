@@ -14,7 +14,7 @@ from pacewise.plans.inputs import Inputs
 from pacewise.plans.reports import enrich_activities
 from pacewise.plans.store import SnapshotStore
 from pacewise.schemas import ACTIVITIES_CLEAN, FIT_MESSAGES, KPIS
-from pacewise.sources.recordings import infer_root, list_recordings
+from pacewise.sources.recordings import list_recordings
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -90,7 +90,7 @@ def test_rerun_with_rejected_files_rewrites_nothing(spark):
         F.concat("path", F.lit(".zip.gz")).alias("path"), "modification_time", "length", "content"
     )
     files = good.unionByName(broken).unionByName(archive)
-    listed = list_recordings(files, infer_root(files.select("path")))
+    listed = list_recordings(files)
     # A made-up FIT file whose only record has no position.
     indoor = spark.createDataFrame(
         [("1/indoor.fit", 0, "record", dt.datetime(2024, 1, 1, 8), None, None, None, 120, None, None, None, None)],
