@@ -87,6 +87,25 @@ def with_steps(points: DataFrame) -> DataFrame:
     return prev.withColumn("step_m", step).drop("_prev_lat", "_prev_lon")
 
 
+def points_per_cell(points: DataFrame, per_degree: int = 1000) -> DataFrame:
+    """Points, recordings and athletes per map cell of ``1 / per_degree`` degrees; points off the map are left out.
+
+    A cell's recordings are counted after each recording was reduced to one row per cell.
+    """
+    on_map = [F.abs(c) < float("inf") for c in ("lat", "lon")]  # NaN is above infinity
+    cells = points.filter(on_map[0] & on_map[1]).groupBy(
+        F.floor(F.col("lat") * float(per_degree)).alias("lat_e3"),
+        F.floor(F.col("lon") * float(per_degree)).alias("lon_e3"),
+        "source_file",
+        "athlete_id",
+    )
+    return cells.agg(F.count(F.lit(1)).alias("n")).groupBy("lat_e3", "lon_e3").agg(
+        F.sum("n").alias("points"),
+        F.count_distinct("source_file").alias("activities"),
+        F.count_distinct("athlete_id").alias("athletes"),
+    )
+
+
 def with_cumulative_distance(points: DataFrame) -> DataFrame:
     """Adds ``step_m`` and ``cumulative_distance_m`` (0 at the first valid point)."""
     running = file_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewise.functions.calendar import iso_week, iso_year, week_label
+from pacewise.functions.labels import format_total_duration
 from pacewise.functions.metrics import bpm_band, hr_zone, pace_min_per_km, speed_kmh
 from pacewise.functions.weather import weather_key
 from pacewise.operators import activities as act
@@ -107,6 +108,21 @@ def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_of(_summary(spark, data_dir))
 
 
+def totals_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall totals as an overview prints them: '12,346 km', '815' and '100h00'."""
+    totals = global_totals(spark, data_dir)
+    return totals.select(
+        F.concat(F.format_number(F.bround("total_km"), 0), F.lit(" km")).alias("distance_label"),
+        F.col("activity_count").cast("string").alias("activities_label"),
+        format_total_duration("total_duration_s").alias("duration_label"),
+    )
+
+
+def route_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where people train: points, activities and athletes per map cell of a thousandth of a degree."""
+    return pts.points_per_cell(pts.distinct_valid_points(Inputs(spark, data_dir).samples()))
+
+
 def athlete_global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total km, activity count and total duration per athlete."""
     return totals_of(_summary(spark, data_dir), by=["athlete_id"])
@@ -351,6 +367,19 @@ SELECT athlete_id, coalesce(sum(total_distance_m / 1000), 0.0) AS total_km,
        CAST(count(*) AS BIGINT) AS activity_count, coalesce(sum(duration_s), 0.0) AS total_duration_s
 FROM summary GROUP BY athlete_id"""
 
+TOTALS_LABELS_SQL = f"""WITH t AS ({GLOBAL_TOTALS_SQL})
+SELECT format('{{:,}} km', CAST(round_even(total_km, 0) AS BIGINT)) AS distance_label,
+       CAST(activity_count AS VARCHAR) AS activities_label,
+       format('{{}}h{{:02d}}', CAST(floor(total_duration_s / 3600) AS BIGINT),
+              CAST(floor((total_duration_s % 3600) / 60) AS BIGINT)) AS duration_label
+FROM t"""
+
+ROUTE_HEATMAP_SQL = f"""WITH {VALID_POINTS_CTE}
+SELECT CAST(floor(lat * CAST(1000 AS DOUBLE)) AS BIGINT) AS lat_e3,
+       CAST(floor(lon * CAST(1000 AS DOUBLE)) AS BIGINT) AS lon_e3, count(*) AS points,
+       count(DISTINCT source_file) AS activities, count(DISTINCT athlete_id) AS athletes
+FROM v WHERE isfinite(lat) AND isfinite(lon) GROUP BY ALL"""
+
 FILTER_PERIOD_SQL = f"""WITH {VALID_POINTS_CTE}
 SELECT source_file, start_time FROM summary
 WHERE start_time >= TIMESTAMP '2024-01-01 00:00:00' AND start_time <= TIMESTAMP '2025-01-01 00:00:00'"""

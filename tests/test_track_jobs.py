@@ -19,6 +19,8 @@ CASES = [
     ("activity_iso_week", ["source_file"]),
     ("weather_keys", ["source_file"]),
     ("global_totals", None),
+    ("totals_labels", None),
+    ("route_heatmap", ["lat_e3", "lon_e3"]),
     ("athlete_global_totals", ["athlete_id"]),
     ("filter_period", ["source_file"]),
     ("mean_elevation", ["source_file"]),
