@@ -120,15 +120,17 @@ def common_subsequence(a: list[int], b: list[int]) -> set[int]:
     return out
 
 
+def _hashes(lines: list[tuple[str, str]]) -> list[int]:
+    """Hashes of the lines that a neighbour can decide: all outside a marked article."""
+    return [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line, place in lines if place != CONTENT]
+
+
 def main_text(lines: list[tuple[str, str]], neighbour: list[int] | None) -> str:
     """The lines that are left once shared ones and marked boilerplate are deleted; a marked article stands alone."""
+    outside = [line for line in lines if line[1] != CONTENT]
     shared = common_subsequence(_hashes(lines), neighbour or [])
-    wanted = CONTENT if any(place == CONTENT for _, place in lines) else UNMARKED
-    return "\n".join(t for k, (t, place) in enumerate(lines) if place == wanted and (place == CONTENT or k not in shared))
-
-
-def _hashes(lines: list[tuple[str, str]]) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line, _ in lines]
+    left = [text for k, (text, place) in enumerate(outside) if place == UNMARKED and k not in shared]
+    return "\n".join([text for text, place in lines if place == CONTENT] or left)
 
 
 def nearest_pages(pages: DataFrame) -> DataFrame:
