@@ -26,11 +26,14 @@ WEATHER_RESPONSES = (
     "relativehumidity_2m: array<double>>"
 )
 
+UPLOAD_SCANS = "path string, run_at timestamp, modification_time timestamp, length long, content binary"
+
 INPUT_TABLES = {
     "track_samples": TRACK_SAMPLES,
     "activity_headers": ACTIVITY_HEADERS,
     "fit_messages": FIT_MESSAGES,
     "recording_files": RECORDING_FILES,
+    "upload_scans": UPLOAD_SCANS,
     "weather_cache": WEATHER_CACHE,
     "weather_responses": WEATHER_RESPONSES,
 }
