@@ -16,7 +16,7 @@ def _seconds(ts) -> F.Column:
     return F.unix_micros(ts) / F.lit(1e6)
 
 
-def summarize(points: DataFrame, elevation: bool = False) -> DataFrame:
+def summarize(points: DataFrame, elevation: bool = False, measured: bool = False) -> DataFrame:
     """Start, duration, distance, point count and heart-rate statistics per recording.
 
     ``points`` are valid points (``valid_points``). Start time and position
@@ -25,9 +25,12 @@ def summarize(points: DataFrame, elevation: bool = False) -> DataFrame:
     is the sum of file-order steps. Heart-rate mean and maximum are per sample
     over non-NULL values (zeros count), NULL when there is none. With
     ``elevation`` it also returns ``gain_m`` and ``mean_elevation_m`` from the
-    same pass (as ``elevation_gain`` and ``mean_elevation``).
+    same pass (as ``elevation_gain`` and ``mean_elevation``). Points that are
+    ``measured`` already carry ``cumulative_distance_m``, so that no window
+    has to order them again.
     """
-    stepped = with_steps(points)
+    stepped = points if measured else with_steps(points)
+    distance = F.max_by("cumulative_distance_m", "point_seq") if measured else F.sum("step_m")
     extra = []
     if elevation:
         stepped = stepped.withColumn("_rise", _rise())
@@ -41,7 +44,7 @@ def summarize(points: DataFrame, elevation: bool = False) -> DataFrame:
         F.min("athlete_id").alias("athlete_id"),
         first.alias("_first"),
         F.max_by("recorded_at", "point_seq").alias("_last_time"),
-        F.sum("step_m").alias("total_distance_m"),
+        distance.alias("total_distance_m"),
         F.count(F.lit(1)).alias("point_count"),
         F.avg("heart_rate").alias("avg_heart_rate"),
         F.max("heart_rate").cast("double").alias("max_heart_rate"),

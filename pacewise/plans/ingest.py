@@ -110,7 +110,7 @@ def _points_table(samples: DataFrame) -> DataFrame:
 
 
 def _activities_table(points: DataFrame, meta: DataFrame, fmt: str) -> DataFrame:
-    acts = summarize(points).join(meta.select("source_file", "name", "sport_type"), "source_file")
+    acts = summarize(points, measured=True).join(meta.select("source_file", "name", "sport_type"), "source_file")
     return acts.withColumns(
         {
             "activity_id": activity_id(),

@@ -13,7 +13,7 @@ from pacewise.plans import pipeline
 from pacewise.plans.inputs import Inputs
 from pacewise.plans.reports import enrich_activities
 from pacewise.plans.store import SnapshotStore
-from pacewise.schemas import ACTIVITIES_CLEAN, FIT_MESSAGES, KPIS
+from pacewise.schemas import ACTIVITIES, ACTIVITIES_CLEAN, FIT_MESSAGES, KPIS
 from pacewise.sources.recordings import list_recordings
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -192,3 +192,20 @@ def test_run_report_counts_match_the_jobs(spark):
         "monthly_kpi_rows": kpis.filter("grain = 'month'").count(),
     }
     assert got == want
+
+
+def test_maintenance_keeps_rows_and_partitions(spark):
+    store = _store(spark, "maintenance")
+    for k in (1, 2):
+        row = spark.range(k, k + 1).select(F.col("id").alias("activity_id"), F.lit(f"2024-0{k}").alias("start_month"))
+        names = [c.split(" ") for c in ACTIVITIES.split(", ")]
+        missing = {n: F.lit(None).cast(t) for n, t in names if n not in row.columns}
+        store.append("activities", row.withColumns(missing).select(*[n for n, _ in names]), partition_by=["start_month"])
+        store.commit()
+    before = sorted(map(str, store.read("activities", ACTIVITIES).collect()))
+    version = pipeline.compact_tables(store)
+    again = SnapshotStore(spark, store.root)
+    assert len(again.tables()["activities"]) == 1
+    assert sorted(map(str, again.read("activities", ACTIVITIES).collect())) == before
+    assert all("/start_month=2024-0" in f for f in again.read("activities", ACTIVITIES).inputFiles())
+    assert pipeline.compact_tables(again) == version
