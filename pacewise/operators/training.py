@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,46 @@ def weekly_trimp(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+# Time constants of the running load averages, in days.
+FITNESS_DAYS = 42
+FATIGUE_DAYS = 7
+
+FORM = "athlete_id long, day_no int, load double, fitness double, fatigue double"
+
+
+def _decayed_loads(days: pd.DataFrame) -> pd.DataFrame:
+    """Running averages of one athlete's daily loads."""
+    days = days.sort_values("day_no")
+    gaps = days["day_no"].diff().fillna(0)
+    for name, span in (("fitness", FITNESS_DAYS), ("fatigue", FATIGUE_DAYS)):
+        level, levels = 0.0, []
+        for gap, load in zip(gaps, days["load"]):
+            level = level * (1 - 1 / span) ** gap + load / span
+            levels.append(level)
+        days[name] = levels
+    return days
+
+
+def athlete_form(clean: DataFrame) -> DataFrame:
+    """Fitness, fatigue and form (their difference) of each athlete on every day with an activity.
+
+    Both are averages of the daily training load that fade by 1/42 and 1/7 a day, days without training included. Each
+    value builds on the one before it, which no window function expresses without overflow over long histories, so an
+    athlete's days are run through in order. They are one row per calendar day, however many activities there are.
+    """
+    scored = trimp_scores(clean.filter(F.col("start_time").isNotNull() & F.col("duration_s").isNotNull()))
+    daily = scored.groupBy("athlete_id", F.unix_date(F.to_date("start_time")).alias("day_no")).agg(F.sum("score").alias("load"))
+    levels = daily.groupBy("athlete_id").applyInPandas(_decayed_loads, FORM)
+    return levels.select(
+        "athlete_id",
+        F.date_from_unix_date("day_no").alias("day"),
+        "load",
+        "fitness",
+        "fatigue",
+        (F.col("fitness") - F.col("fatigue")).alias("form"),
+    )
+
+
 def load_bands(weekly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Bands each week's load against the peak week (of each ``by`` group).
 
@@ -94,6 +135,7 @@ def hr_histogram(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 __all__ = [
     "BPM_BAND_LIMITS",
+    "athlete_form",
     "hr_histogram",
     "load_bands",
     "trimp_scores",

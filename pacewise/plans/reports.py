@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pacewise.functions.weather import WEATHER_MEASURES
 from pacewise.operators import kpis, reports, training
 from pacewise.operators import points as pts
+from pacewise.operators.records import RECORD_SPORTS, best_efforts
 from pacewise.operators.records import personal_records as records_of
 from pacewise.operators.weather import attach_weather as attach
-from pacewise.plans.enrich import activity_rows
+from pacewise.plans.enrich import activity_rows, header_fields
 from pacewise.plans.inputs import Inputs
 from pacewise.plans.recordings import new_store
 from pacewise.plans.tracks import DEFAULT_PERIOD, SPEED_CTE, VALID_POINTS_CTE, period_filter
@@ -152,6 +153,18 @@ def athlete_personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def athlete_best_efforts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's fastest 1 km, 5 km, 10 km, half marathon and marathon inside any running recording."""
+    inputs = Inputs(spark, data_dir)
+    runs = header_fields(inputs.headers()).filter(F.lower("_h_sport").isin(*RECORD_SPORTS))
+    return best_efforts(pts.valid_points(inputs.samples().join(runs, "source_file", "left_semi")))
+
+
+def athlete_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitness, fatigue and form of each athlete on every training day."""
+    return training.athlete_form(Inputs(spark, data_dir).activities())
+
+
 def activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All activities newest first with their headline numbers."""
     return reports.activity_feed(Inputs(spark, data_dir).activities())
@@ -170,6 +183,12 @@ def activity_detail(spark: SparkSession, data_dir: str, source_files=None) -> Da
     return reports.activity_detail(attach(acts, inputs.weather()))
 
 
+def activity_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heading, distance, climb, elevation and weather of each activity's detail page, as printed."""
+    inputs = Inputs(spark, data_dir)
+    return reports.activity_page_text(attach(inputs.activities(elevation=True), inputs.weather()))
+
+
 def metric_pairs(spark: SparkSession, data_dir: str, x: str = "temperature", y: str = "pace") -> DataFrame:
     """Two chosen activity metrics per activity for scatter analysis."""
     return reports.metric_pairs(Inputs(spark, data_dir).clean(), x, y)
@@ -395,6 +414,43 @@ SELECT a.athlete_id, b.record, c.source_file, c.pace_min_per_km, c.total_distanc
 FROM ath a CROSS JOIN bands b
 LEFT JOIN cand c ON c.athlete_id = a.athlete_id AND c.record = b.record AND c.rk = 1"""
 
+ATHLETE_BEST_EFFORTS_SQL = f"""WITH {CLEAN_CTE},
+moves AS (
+  SELECT s.source_file, s.athlete_id, s.point_seq, s.recorded_at, s.step_m,
+         greatest(coalesce(epoch_us(s.recorded_at) - lag(epoch_us(s.recorded_at))
+           OVER (PARTITION BY s.source_file ORDER BY s.point_seq), 0), 0) AS us
+  FROM steps s JOIN clean c USING (source_file) WHERE lower(c.sport_type) IN ('running', 'trail running')
+),
+along AS (
+  SELECT source_file, athlete_id, recorded_at,
+         sum(CASE WHEN step_m / 1000 > 80 * (us / 3.6e9) THEN 0 ELSE step_m END) OVER w AS m, sum(us) OVER w AS t
+  FROM moves WINDOW w AS (PARTITION BY source_file ORDER BY point_seq)
+),
+marks AS (SELECT source_file, m, min(t) AS t FROM along GROUP BY source_file, m),
+wanted AS (
+  SELECT a.*, CAST(d AS DOUBLE) AS distance_m, m + d AS goal
+  FROM along a, (VALUES (1000.0), (5000.0), (10000.0), (21097.5), (42195.0)) AS v(d)
+),
+stretches AS (
+  SELECT w.athlete_id, w.distance_m, CAST(k.t - w.t AS BIGINT) AS us, w.source_file, w.recorded_at
+  FROM wanted w ASOF JOIN marks k ON w.source_file = k.source_file AND w.goal <= k.m
+)
+SELECT DISTINCT ON (athlete_id, distance_m) athlete_id, distance_m, us / 1e6 AS seconds, source_file,
+       recorded_at AS started_at
+FROM stretches ORDER BY athlete_id, distance_m, us, source_file, recorded_at"""
+
+ATHLETE_FORM_SQL = f"""WITH {CLEAN_CTE},
+daily AS (
+  SELECT athlete_id, CAST(start_time AS DATE) AS day, sum(score) AS load
+  FROM classed WHERE start_time IS NOT NULL AND duration_s IS NOT NULL GROUP BY ALL
+),
+levels AS (
+  SELECT d.athlete_id, d.day, d.load, sum(e.load / 42 * pow(41 / 42, d.day - e.day)) AS fitness,
+         sum(e.load / 7 * pow(6 / 7, d.day - e.day)) AS fatigue
+  FROM daily d JOIN daily e ON d.athlete_id = e.athlete_id AND e.day <= d.day GROUP BY ALL
+)
+SELECT *, fitness - fatigue AS form FROM levels"""
+
 ACTIVITY_FEED_SQL = f"""WITH {CLEAN_CTE}
 SELECT CAST(row_number() OVER (ORDER BY start_time DESC, source_file) AS INTEGER) AS position, source_file, name,
        sport_type, start_time, total_distance_m / 1000 AS km, duration_s, pace_min_per_km,
@@ -415,13 +471,26 @@ SELECT source_file,
   strftime(start_time, '%d/%m/%Y') AS date_label
 FROM clean"""
 
-ACTIVITY_DETAIL_SQL = f"""WITH {CLEAN_CTE},
+CLIMB_CTE = """
 e AS (
   SELECT source_file, elevation - lag(elevation) OVER (PARTITION BY source_file ORDER BY recorded_at, point_seq) AS d
   FROM v WHERE elevation IS NOT NULL
 ),
 g AS (SELECT source_file, sum(greatest(coalesce(d, 0), 0)) AS gain, count(*) AS n FROM e GROUP BY source_file),
-me AS (SELECT source_file, avg(elevation) AS mean_elevation_m FROM v GROUP BY source_file)
+me AS (SELECT source_file, avg(elevation) AS mean_elevation_m FROM v GROUP BY source_file)"""
+
+ACTIVITY_PAGE_TEXT_SQL = f"""WITH {CLEAN_CTE}, {CLIMB_CTE}
+SELECT c.source_file, c.name AS title,
+  upper(substr(sport_type, 1, 1)) || lower(substr(sport_type, 2)) || ' · ' || strftime(start_time, '%d %B %Y') AS subtitle,
+  printf('%.1f km', total_distance_m / 1000) AS distance_label,
+  CASE WHEN g.n >= 2 AND g.gain > 1 THEN printf('+%.0f m', g.gain) ELSE '—' END AS gain_label,
+  coalesce(printf('%.0f m', mean_elevation_m), '—') AS elevation_label,
+  coalesce(printf('%.0f°C', temperature_c), '—') AS temperature_label,
+  coalesce(printf('%.0f km/h', wind_speed_kmh), '—') AS wind_label,
+  coalesce(printf('%.0f%%', humidity_pct), '—') AS humidity_label
+FROM clean c LEFT JOIN g USING (source_file) LEFT JOIN me USING (source_file)"""
+
+ACTIVITY_DETAIL_SQL = f"""WITH {CLEAN_CTE}, {CLIMB_CTE}
 SELECT c.source_file, c.name, c.total_distance_m / 1000 AS km, c.duration_s, c.pace_min_per_km,
   CASE WHEN g.n >= 2 AND g.gain > 1 THEN g.gain END AS gain_m, me.mean_elevation_m,
   c.temperature_c, c.wind_speed_kmh, c.precipitation_mm, c.humidity_pct, c.weather_code,

@@ -27,6 +27,9 @@ CASES = [
     ("activity_feed", ["source_file"]),
     ("activity_labels", ["source_file"]),
     ("activity_detail", ["source_file"]),
+    ("activity_page_text", ["source_file"]),
+    ("athlete_best_efforts", ["athlete_id", "distance_m"]),
+    ("athlete_form", ["athlete_id", "day"]),
     ("metric_pairs", ["source_file"]),
     ("weather_conditions", ["source_file"]),
     ("weather_alerts", ["source_file"]),

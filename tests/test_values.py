@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacewise.functions.calendar import iso_week, iso_year, week_label
-from pacewise.functions.labels import format_duration, format_pace, format_total_duration
+from pacewise.functions.labels import format_duration, format_pace, format_total_duration, format_whole
 from pacewise.functions.metrics import bpm_band, hr_zone, pace_min_per_km, speed_kmh
 from pacewise.functions.weather import cell_text, weather_condition
 from pacewise.plans.tracks import period_filter
@@ -30,6 +30,9 @@ CASES = {
     "totals print hours always": (
         lambda: [format_total_duration(F.lit(x)) for x in (0.0, 2700.0, 2759.9, 360000.0)], ["0h00", "0h45", "0h45", "100h00"]
     ),
+    "whole numbers round exact halves to even and keep their sign": (
+        lambda: [format_whole(F.lit(x), after="°C") for x in (20.5, 21.5, -0.4, None)], ["20°C", "22°C", "-0°C", "—"]
+    ),
     "cells round the binary value, exact halves to even": (
         lambda: [cell_text(F.lit(x)) for x in (2.675, 0.125, 48.9, -0.001)], ["2.67", "0.12", "48.9", "-0.0"]
     ),
