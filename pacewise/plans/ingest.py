@@ -157,8 +157,8 @@ def ingest(
     if listed is not None:
         fit_decoded = fit_messages_of(listed, messages)
         if fit_decoded is not None:
-            messages = with_decoded(messages, store.stage("_fit_messages", fit_decoded))
-        decoded = store.stage("_decoded_gpx", decoded_gpx(listed))
+            messages = with_decoded(messages, store.temporary("_fit_messages", fit_decoded))
+        decoded = store.temporary("_decoded_gpx", decoded_gpx(listed))
         gpx_files = decoded.filter(F.col("reason").isNull()).select("source_file")
         rejects = reject_reasons(listed, decoded, fit_decoded=messages)
         gpx_pts = put_points("track_points", _points_table(gpx_samples(decoded)))

@@ -163,8 +163,8 @@ def ingest_new(
         if not _empty(fresh.select("source_file")):
             fit_decoded = fit_messages_of(fresh, messages)
             if fit_decoded is not None:
-                messages = with_decoded(messages, store.append("_fit_messages", fit_decoded))
-            decoded = store.append("_decoded_gpx", decoded_gpx(fresh))
+                messages = with_decoded(messages, store.temporary("_fit_messages", fit_decoded))
+            decoded = store.temporary("_decoded_gpx", decoded_gpx(fresh))
             rejects = reject_reasons(fresh, decoded, fit_decoded=messages)
             accepted = decoded.filter(F.col("reason").isNull())
             store.append("samples", gpx_samples(accepted).select(*_cols(TRACK_SAMPLES)))
@@ -229,7 +229,7 @@ def prune_removed(store: SnapshotStore, report: RunReport, present: DataFrame |
         written = store.stage("removed_recordings", removed)
     finally:
         removed.unpersist()
-    store.stage("samples", samples.join(written.select("source_file"), "source_file", "left_anti"))
+    store.remove("samples", TRACK_SAMPLES, written.select("source_file"))
     return written
 
 
