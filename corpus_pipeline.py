@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewise.llm.contamination import find_leaks
-from pacewise.llm.language import UNKNOWN, detect, fit
+from pacewise.llm.language import detect, fit
 from pacewise.llm.near_duplicates import near_duplicates
 from pacewise.llm.packing import pack_documents
 from pacewise.llm.personal_data import fit as fit_personal_data
@@ -23,8 +23,11 @@ from pacewise.session import shared_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language at all: null texts and those without a letter go. A missing `lang` is filled in."""
-    found = detect(docs, fit(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Documents in a language at all: null texts and those without a letter go. A missing `lang` is filled in.
+
+    If no document has a `lang` to learn from, it is filled in as `und`.
+    """
+    found = detect(docs.where(F.col("text").rlike(r"\p{L}")), fit(docs))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

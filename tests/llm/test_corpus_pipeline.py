@@ -40,6 +40,12 @@ def test_each_stage_takes_effect(spark, folder):
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, folder).collect()) == [1, 6, 7]
 
 
+def test_documents_without_any_language_label_are_kept(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("doc_id", "text", "null :: string as lang", "source", "n_chars")
+    kept = corpus_pipeline.known_language(spark, docs, folder).collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(i, "und") for i in (1, 2, 5, 6, 7, 7, 8)]
+
+
 def test_given_documents_and_empty_table(spark, tmp_path):
     total = spark.read.parquet(f"{data_dir()}/documents.parquet").count()
     packed = corpus_pipeline.run(spark, data_dir())
