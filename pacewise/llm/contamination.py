@@ -2,7 +2,7 @@
 
 Greedy string tiling: words that a document and an item share in runs are marked as tiles, the longest run first, and
 no word is marked twice. Runs are found by the rolling hashes of their first `SEED` words, so only documents that share
-such a seed with an item are compared. The share of an item's words under tiles is its coverage; it does not depend on
+such a seed with an item are compared. An item of fewer words is looked up as a whole. The share of an item's words under tiles is its coverage; it does not depend on
 the order in which the document has the passages.
 """
 
@@ -13,6 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +26,16 @@ COVERAGE = 0.5
 PASS_BYTES = 16_000_000
 LEAKS = "array<struct<item_id: long, coverage: double>>"
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())]))
+#: Signs and spaces beyond ASCII, and the characters of scripts that put no spaces between words.
+_SIGN = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def _words(texts: pa.Array) -> Words:
+    """Words without case and punctuation; in scripts written without spaces every character is one."""
+    if not pc.all(pc.string_is_ascii(texts)).as_py():
+        texts = pc.replace_substring_regex(texts.cast(pa.large_string()), _SIGN, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
     return Words(texts, lower=True, apart=NO_LETTER_OR_DIGIT)
 
 
@@ -70,19 +78,31 @@ class Items:
         seeds = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.item, self.place = seeds[order], item[order], place[order]
+        self.short = []
+        for n in range(1, SEED):
+            of_size = np.flatnonzero(np.diff(words.edge) == n)
+            if len(of_size):
+                whole = words.sequences(n)[words.edge[of_size]]
+                order = np.argsort(whole, kind="stable")
+                self.short.append((n, whole[order], of_size[order]))
+
+    def _places(self, words: Words, n: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where `n` words equal some of the sorted `known`: word, row, and index in `known`, one entry per match."""
+        sequences = words.sequences(n)
+        low = np.searchsorted(known, sequences)
+        at = np.flatnonzero(known.take(low, mode="clip") == sequences) if len(known) else low[:0]
+        row = np.searchsorted(words.edge, at, "right") - 1
+        inside = at + n <= words.edge[row + 1]
+        at, row, low = at[inside], row[inside], low[at[inside]]
+        count = np.searchsorted(known, sequences[at], "right") - low
+        found = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.repeat(at, count), np.repeat(row, count), found
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """Items that each text covers to `COVERAGE` or more."""
         words = _words(texts)
-        sequences = words.sequences(SEED)
-        low = np.searchsorted(self.seeds, sequences)
-        at = np.flatnonzero(self.seeds.take(low, mode="clip") == sequences) if len(self.seeds) else low[:0]
-        row = np.searchsorted(words.edge, at, "right") - 1
-        inside = at + SEED <= words.edge[row + 1]
-        at, row, low = at[inside], row[inside], low[at[inside]]
-        n = np.searchsorted(self.seeds, sequences[at], "right") - low
-        seed = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-        at, row, item, place = np.repeat(at, n), np.repeat(row, n), self.item[seed], self.place[seed]
+        at, row, seed = self._places(words, SEED, self.seeds)
+        item, place = self.item[seed], self.place[seed]
         out = [[] for _ in range(len(texts))]
         order = np.lexsort((item, row))
         edges = np.flatnonzero(np.diff(row[order]) | np.diff(item[order])) + 1
@@ -91,14 +111,19 @@ class Items:
             coverage = tiled(at[pair], place[pair], self.sizes[k]) / self.sizes[k]
             if coverage >= COVERAGE:
                 out[r].append({"item_id": self.ids[k], "coverage": coverage})
+        for n, whole, of_size in self.short:
+            _, row, found = self._places(words, n, whole)
+            for r, k in np.unique(np.stack([row, of_size[found]], 1), axis=0).tolist():
+                out[r].append({"item_id": self.ids[k], "coverage": 1.0})
         return out
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`docs` with `leaks`: the items of `benchmark` (`item_id`, `text`) that its `text` covers to a half or more.
 
-    Words are compared without case and punctuation. Null and empty texts have no leaks; items of fewer than five
-    words have no seed and are not found.
+    Words are compared without case and punctuation; in scripts written without spaces, such as Chinese, Japanese and
+    Thai, every character is a word. Null and empty texts have no leaks. An item of fewer than five words is found where
+    all its words follow one another.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     items = items.distinct()

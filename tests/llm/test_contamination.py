@@ -61,6 +61,14 @@ def test_planted_and_odd_rows(spark, monkeypatch):
     assert module.find_leaks(docs.limit(0), items).collect() == []
 
 
+def test_short_items_and_scripts_without_spaces():
+    items = {1: "Who was Ada?", 2: "42", 3: "水の沸点は何度ですか", 4: "น้ำเดือดที่กี่องศา", 5: "?!", 6: "中国的首都是哪里？", 7: "who was ada"}
+    known = module.Items([*items], [*items.values()])
+    texts = ["so: who was “Ada”, who was Ada", "who was", "Ada", "it is 42.", "421", "問題：水の沸点は、何度ですか。答え", "ก่อนน้ำเดือดที่กี่องศาหลัง", "请问中国的首都是哪里", "", None]
+    found = [{(leak["item_id"], leak["coverage"]) for leak in leaks} for leaks in known.leaks(pa.array(texts))]
+    assert found == [{(1, 1), (7, 1)}, set(), set(), {(2, 1)}, set(), {(3, 1)}, {(4, 1)}, {(6, 1)}, set(), set()]
+
+
 def test_given_documents_with_whole_items_are_found(spark):
     plain = lambda t: " ".join(re.findall(r"[^\W_]+", (t or "").lower()))
     items = [plain(r.text) for r in spark.read.parquet(f"{data_dir()}/benchmark.parquet").collect()]
