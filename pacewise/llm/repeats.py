@@ -6,6 +6,8 @@ tree is built in parts that fit in memory:
 
 * A suffix belongs to the part named by the rarest-looking `PREFIX` words within its window: those with the smallest
   hash. Neighbouring suffixes mostly name the same words, so they travel as one row.
+* Leaves are counted first, and a part with too many is split by further bits of the path to the node at window depth.
+  Equal windows have equal paths and stay together.
 * The node at window depth is the hash of the path to it. Within a part, equal hashes are leaves below one node.
 * Leaves that meet an earlier leaf within one batch of texts are settled there. A passage that a third of all texts
   share thus reaches its part once per batch, not once per text.
@@ -14,6 +16,7 @@ tree is built in parts that fit in memory:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -27,6 +30,9 @@ WINDOW = 20
 PREFIX = 8
 PATH_BYTES = 6
 BATCH_BYTES = 1 << 23
+#: Leaves are counted in so many groups of parts; the parts of a group with more than `PART_LEAVES` are split.
+GROUP_BITS = 16
+PART_LEAVES = 1 << 19
 LEAVES = "part long, doc_id long, start long, n long, paths binary"
 REPEATS = "doc_id long, start long, n long"
 
@@ -67,8 +73,16 @@ def _paths(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     ).cast(pa.binary())
 
 
-def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes to compare beyond this batch, and repeats that the batch itself shows (`paths` null)."""
+def _groups(parts: np.ndarray) -> np.ndarray:
+    """The group that each part is counted in. Parts are smallest hashes, so their own high bits are uneven."""
+    return (mix(parts) >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
+
+
+def _leaves(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Suffixes to compare beyond this batch, and repeats that the batch itself shows (`paths` null).
+
+    `bits` tells for each group by how many bits of the path its parts are split.
+    """
     for batch in batches:
         for part in slices(batch.sort_by("doc_id"), size=BATCH_BYTES):
             words = Words(part.column("text"))
@@ -95,13 +109,35 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch([spread, doc_, start_, n, pa.nulls(len(n), pa.binary())], LEAVES)
 
             rest = ~later
-            first, n = _stretches(row[rest], at[rest], start[rest])
+            named, nodes = best[rest], nodes[rest]
+            split = bits[_groups(named)].astype(np.uint64)
+            deep = split > 0
+            named[deep] = mix(named[deep] + mix(nodes[deep] >> (np.uint64(64) - split[deep])))
+            first, n = _stretches(row[rest], at[rest], named, start[rest])
             yield _batch(
-                [best[rest][first].view(np.int64), doc[rest][first], start[rest][first], n, _paths(nodes[rest], n)],
-                LEAVES,
+                [named[first].view(np.int64), doc[rest][first], start[rest][first], n, _paths(nodes, n)], LEAVES
             )
 
 
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many leaves each group of parts gets from these texts."""
+    total = np.zeros(1 << GROUP_BITS, np.int64)
+    for batch in _leaves(batches, np.zeros(1 << GROUP_BITS, np.uint8)):
+        batch = batch.filter(batch.column("paths").is_valid())
+        np.add.at(total, _groups(batch.column("part").to_numpy().view(np.uint64)), batch.column("n").to_numpy())
+    group = np.flatnonzero(total)
+    yield _batch([group, total[group]], "group long, n long")
+
+
+def dealt_leaves(rows: DataFrame) -> DataFrame:
+    """The leaves of `rows` (`doc_id`, `text`), in parts of about `PART_LEAVES` at most."""
+    sizes = rows.mapInArrow(_sizes, "group long, n long").groupBy("group").agg(F.sum("n").alias("n"))
+    bits = np.zeros(1 << GROUP_BITS, np.uint8)
+    for group, n in sizes.where(F.col("n") > PART_LEAVES).collect():
+        bits[group] = (-(-n // PART_LEAVES) - 1).bit_length()
+    return rows.mapInArrow(partial(_leaves, bits=bits), LEAVES)
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats among leaves that come in the order of (`part`, `doc_id`, `start`)."""
     held = [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)]
@@ -138,8 +174,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Stretches of `n` windows from word `start` of `doc_id` on whose words also start earlier in the corpus."""
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    leaves = rows.mapInArrow(_leaves, LEAVES)
-    return leaves.repartition("part").sortWithinPartitions("part", "doc_id", "start").mapInArrow(_repeats, REPEATS)
+    leaves = dealt_leaves(rows).repartition("part").sortWithinPartitions("part", "doc_id", "start")
+    return leaves.mapInArrow(_repeats, REPEATS)
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,6 +50,20 @@ def test_equals_brute_force(spark, monkeypatch, batch):
     assert got == brute_force(rows)
 
 
+def test_a_phrase_in_differing_contexts_does_not_fill_one_part(spark, monkeypatch):
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    phrase = words(19)  # invented, as all words here
+    rows = [(i, f"{words(15)} {phrase} {words(15)}") for i in range(400)]
+    rows += [(1000 + i, text) for i, text in rows[:100]]
+    monkeypatch.setattr(module, "PART_LEAVES", 200)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    parts = module.dealt_leaves(docs).where("paths is not null").groupBy("part").agg({"n": "sum"}).collect()
+    assert max(r[1] for r in parts) < 400
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in module.remove_repeats(docs).collect()}
+    assert got == brute_force(rows)
+
+
 def test_given_documents(spark):
     docs = spark.read.parquet(f"{data_dir()}/documents.parquet")
     got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in module.remove_repeats(docs).collect()}
