@@ -9,6 +9,8 @@ like go even if no other page has them, and lines within its marked article stay
 from __future__ import annotations
 
 import re
+from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -29,21 +31,46 @@ _ASIDE_NAMES = set(
     "menu nav navbar navigation newsletter notice promo related share sidebar social sponsored subscribe".split()
 )
 _MAIN = {"article", "main"}
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that such words never mark.
+_NEVER_NAMED = {"html", "body"} | _HEADINGS
 _BLOCKS = set(
     "address article aside blockquote body caption dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
     "h6 header hr html li main nav ol p pre section table tbody td tfoot th thead tr ul".split()
 )
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
+#: Blocks that cannot stand in a paragraph: their start ends an open one.
+_ENDS_P = _BLOCKS - set("body caption dd dt figcaption html li tbody td tfoot th thead tr".split())
+#: Elements without an end tag end where the next of their kind starts, unless a list or table lies between.
+_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}} | {tag: {"p"} for tag in _ENDS_P}
+_ENDS_WITHIN = set("ul ol dl table td th caption".split())
 CONTENT, UNMARKED, BOILERPLATE = "content", "unmarked", "boilerplate"
 
 
+@dataclass
+class _Article:
+    """An article or main element. `named`: the elements around it, and itself, that only a name marks, as linked pairs."""
+
+    tag: str
+    named: tuple | None
+    heading: bool = False
+    size: int = 0
+
+
 class _Lines(HTMLParser):
-    """Collects the lines of a page, one per block, each with what its markup says about it."""
+    """Collects the lines of a page, one per block, each with what its markup says about it.
+
+    `unnamed` are the elements, by the number of their start tag, whose class, id and role do not count.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, unnamed: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, str]] = []
+        self.articles: list[_Article] = []
+        self._unnamed, self._number = unnamed, 0
         self._open: list[tuple[str, str | None]] = []
+        self._around: list[tuple[bool, tuple | None, _Article | None]] = [(False, None, None)]
+        self._n_open: Counter[str] = Counter()
         self._text: list[str] = []
 
     def _place(self) -> str | None:
@@ -54,23 +81,73 @@ class _Lines(HTMLParser):
             self.lines.append((line, self._place() or UNMARKED))
         self._text = []
 
+    def _close(self, at: int) -> None:
+        self._n_open.subtract(tag for tag, _ in self._open[at:])
+        del self._open[at:], self._around[at + 1 :]
+
+    def _end_open(self, tag: str) -> None:
+        """End what the start of `tag` ends."""
+        ends = _ENDS.get(tag, set()) | ({"p"} if tag in ("li", "dt", "dd") else set())
+        if not any(self._n_open[e] for e in ends):
+            return
+        found = None
+        for k in range(len(self._open) - 1, -1, -1):
+            if self._open[k][0] in ends:
+                found = k
+            if self._open[k][0] in _ENDS_WITHIN or found is not None and self._open[k][0] not in ("p", *ends):
+                break
+        if found is not None:
+            self._close(found)
+
+    def main_wrappers(self) -> frozenset[int]:
+        """Elements that a name marks though they are or hold the page's main article.
+
+        That is the main element, and the first article with a top heading, or the longest one if all are marked.
+        """
+        articles = [a for a in self.articles if a.tag == "article"]
+        chosen = [a for a in self.articles if a.tag == "main"][:1]
+        if headed := [a for a in articles if a.heading]:
+            chosen.append(headed[0])
+        elif articles and not any(a.size and a.named is None for a in articles):
+            chosen.append(max(articles, key=lambda a: a.size))
+        out = set()
+        for named in (a.named for a in chosen):
+            while named:
+                out.add(named[0])
+                named = named[1]
+        return frozenset(out)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.flush()
+        self._end_open(tag)
         if tag in _VOID:
             self._text.append(" " if tag == "br" else "")
             return
         place = self._place()
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[\s_-]+", v.lower())}
+        self._number += 1
+        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[\s_-]+", v.lower())}
+        by_name = bool(words & _ASIDE_NAMES - ({"header"} if place == CONTENT else set()))
+        by_name = by_name and tag not in _NEVER_NAMED and self._number not in self._unnamed
+        by_tag = tag in _HIDDEN or tag in _ASIDE and not (tag == "header" and place == CONTENT)
+        aside, named, article = self._around[-1]
+        aside, named = aside or by_tag, (self._number, named) if by_name else named
+        if tag in _MAIN and not aside:
+            article = _Article(tag, named)
+            self.articles.append(article)
+        elif tag == "h1" and article:
+            article.heading = True
         if place is None or tag in _HIDDEN:
             place = None
-        elif place == BOILERPLATE or names & _ASIDE_NAMES or tag in _ASIDE and not (tag == "header" and place == CONTENT):
+        elif place == BOILERPLATE or by_name or by_tag:
             place = BOILERPLATE
         elif tag in _MAIN:
             place = CONTENT
         if place != self._place():
             self.flush()
         self._open.append((tag, place))
+        self._around.append((aside, named, article))
+        self._n_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # outside SVG a closing slash has no meaning, but for the void elements
@@ -81,20 +158,28 @@ class _Lines(HTMLParser):
             return
         if tag in _BLOCKS or self._open[at][1] != (self._open[at - 1][1] if at else UNMARKED):
             self.flush()
-        del self._open[at:]
+        self._close(at)
 
     def handle_data(self, data: str) -> None:
         if self._place() is not None:
             self._text.append(data)
+            if article := self._around[-1][2]:
+                article.size += len(data)
 
 
 def page_lines(html: str | None) -> list[tuple[str, str]]:
     """(line, CONTENT | UNMARKED | BOILERPLATE) of each visible block, white space made single spaces."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
-    return parser.lines
+
+    def parsed(unnamed: frozenset[int]) -> _Lines:
+        parser = _Lines(unnamed)
+        parser.feed(html or "")
+        parser.close()
+        parser.flush()
+        return parser
+
+    page = parsed(frozenset())
+    wrappers = page.main_wrappers()
+    return parsed(wrappers).lines if wrappers else page.lines
 
 
 def common_subsequence(a: list[int], b: list[int]) -> set[int]:

@@ -49,6 +49,15 @@ def test_unmarked_pages_lose_the_lines_of_their_neighbour(spark):
     assert got[3] == "Our shop\nThird\nalone\nAll rights kept" and got[4].startswith("Our shop\nFourth")
 
 
+def test_names_do_not_mark_the_main_article_or_headings():
+    text = lambda html: module.main_text(module.page_lines(html), None)
+    assert text("<body class=has-sidebar><article><p>own</article>") == "own"
+    page = "<div class=content-sidebar-wrap><article><h1 class=article-header>T</h1>own</article></div>"
+    assert text(page + "<div class=comments><article>a long comment</article></div>") == "T\nown"
+    assert text("<article>own</article><div class=related><article>another one</article></div>") == "own"
+    assert text("<p class=promo>buy<p>one<ul><li class=ad>x<li>two<ul><li>three</ul></ul><p class=promo>buy<div>four</div>") == "one\ntwo\nthree\nfour"
+
+
 def test_odd_pages(spark):
     html = "<nav>menu</nav><article><header><h1>T</h1></header>a<br>b<script>x<p></script><div class='ad top'>buy</div><p>c<p>d</b></article><aside>e"
     rows = [(1, "u", None), (2, "u", ""), (3, "", "<p"), (4, "u", html), (4, "u", html), (None, None, "plain &lt; text"), (5, "u", "<ul>" * 3000 + "deep")]
