@@ -2,7 +2,7 @@
 
 Pages that a site makes from one template share the lines that are not content. So each page is paired with the page
 of its host whose URL path is nearest, the lines of both are aligned by their longest common subsequence, and shared
-lines are deleted. Two things the page itself says come first: lines that its markup names as menus, adverts and the
+lines are deleted. Copies of a page are no neighbours: they would leave nothing of it. Two things the page itself says come first: lines that its markup names as menus, adverts and the
 like go even if no other page has them, and lines within its marked article stay even if a copy of it is next door.
 """
 
@@ -15,7 +15,7 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewise.llm.columns import add_columns
@@ -206,20 +206,32 @@ def common_subsequence(a: list[int], b: list[int]) -> set[int]:
 
 
 def _hashes(lines: list[tuple[str, str]]) -> list[int]:
-    """Hashes of the lines that a neighbour can decide: all outside a marked article."""
-    return [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line, place in lines if place != CONTENT]
+    """Hashes of the lines that a neighbour can decide: those that no markup settles."""
+    return [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line, place in lines if place == UNMARKED]
 
 
 def main_text(lines: list[tuple[str, str]], neighbour: list[int] | None) -> str:
     """The lines that are left once shared ones and marked boilerplate are deleted; a marked article stands alone."""
-    outside = [line for line in lines if line[1] != CONTENT]
+    unmarked = [text for text, place in lines if place == UNMARKED]
     shared = common_subsequence(_hashes(lines), neighbour or [])
-    left = [text for k, (text, place) in enumerate(outside) if place == UNMARKED and k not in shared]
+    left = [text for k, text in enumerate(unmarked) if k not in shared]
     return "\n".join([text for text, place in lines if place == CONTENT] or left)
 
 
+def _common_path(a: str, b: str) -> Column:
+    """How many leading parts two URL paths share."""
+    same = F.zip_with(F.split(a, "/"), F.split(b, "/"), lambda x, y: x.eqNullSafe(y))
+    differs = F.array_position(same, F.lit(False))
+    return F.when(differs == 0, F.size(same)).otherwise(differs - 1)
+
+
 def nearest_pages(pages: DataFrame) -> DataFrame:
-    """`page_id` and the line hashes (`neighbour`) of the page next to it in the order of its host's URL paths."""
+    """`page_id` and the line hashes (`neighbour`) of the page nearest to it by URL path.
+
+    Of the pages before and after it in the order of its host's URL paths, that is the one with the longer common path,
+    unless it has all lines of the page. Pages of a host with the same lines take one place in that order and get the
+    same neighbour. Pages without a line to decide take no part.
+    """
 
     def hashed(part: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([_hashes(page_lines(h)) for h in part.column("html").to_pylist()], pa.list_(pa.int64()))]
@@ -228,17 +240,25 @@ def nearest_pages(pages: DataFrame) -> DataFrame:
     url = F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
     known = pages.where("page_id is not null and url is not null").select("page_id", url.alias("path"), "html")
     lines = add_columns(known, "lines array<bigint>", hashed, "html").drop("html").dropDuplicates(["page_id"])
-    lines = lines.select("page_id", F.substring_index("path", "/", 1).alias("host"), "path", "lines")
-    placed = global_prefix_sum(lines.checkpoint(), ["host", "path", "page_id"])
-    beside = [
-        placed.select((F.col("position") + k).alias("position"), F.col("host").alias(f"host_{n}"), F.col("lines").alias(n))
-        for k, n in ((1, "before"), (-1, "after"))
-    ]
-    both = placed.join(beside[0], "position", "left").join(beside[1], "position", "left")
-    choice = F.when(F.col("host") == F.col("host_before"), F.col("before")).when(
-        F.col("host") == F.col("host_after"), F.col("after")
-    )
-    return both.select("page_id", choice.alias("neighbour"))
+    lines = lines.where(F.size("lines") > 0).withColumn("copy", F.sha2(F.to_json("lines"), 256))
+    lines = lines.withColumn("host", F.substring_index("path", "/", 1)).checkpoint()
+    first = lines.groupBy("host", "copy").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
+    placed = global_prefix_sum(first, ["host", "path", "copy"])
+    both = placed
+    for k, side in ((1, "before"), (-1, "after")):
+        beside = placed.select(
+            (F.col("position") + k).alias("position"), F.col("host").alias(f"host_{side}"),
+            F.col("path").alias(f"path_{side}"), F.col("lines").alias(side),
+        )
+        both = both.join(beside, "position", "left")
+        usable = (F.col("host") == F.col(f"host_{side}")) & (F.size(F.array_except("lines", side)) > 0)
+        both = both.withColumn(f"near_{side}", F.when(usable, _common_path("path", f"path_{side}")).otherwise(-1))
+    choice = F.when(F.greatest("near_before", "near_after") < 0, None).when(
+        F.col("near_before") >= F.col("near_after"), F.col("before")
+    ).otherwise(F.col("after"))
+    return lines.select("page_id", "host", "copy").join(
+        both.select("host", "copy", choice.alias("neighbour")), ["host", "copy"]
+    ).select("page_id", "neighbour")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

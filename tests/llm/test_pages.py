@@ -49,6 +49,15 @@ def test_unmarked_pages_lose_the_lines_of_their_neighbour(spark):
     assert got[3] == "Our shop\nThird\nalone\nAll rights kept" and got[4].startswith("Our shop\nFourth")
 
 
+def test_neighbours_are_near_and_no_copies(spark):
+    page = "<div>{} menu</div><p>{}</p>"
+    rows = [(i, url, page.format("Shop", "one")) for i, url in enumerate(["http://a.example/shop/1", "https://a.example/shop/1", "http://a.example/shop/1?q=2", "http://a.example/shop/1/"])]
+    rows += [(10, "http://a.example/shop/2", page.format("Shop", "two")), (11, "http://a.example/blog/1", page.format("Blog", "three"))]
+    rows += [(12, "http://a.example/blog/2", page.format("Blog", "four")), (13, "http://b.example/1", "<p>alone"), (14, "http://b.example/2", "<p>alone")]
+    got = {r.page_id: r.text for r in module.extract_text(spark.createDataFrame(rows, KIND)).collect()}
+    assert got == {0: "one", 1: "one", 2: "one", 3: "one", 10: "two", 11: "three", 12: "four", 13: "alone", 14: "alone"}
+
+
 def test_names_do_not_mark_the_main_article_or_headings():
     text = lambda html: module.main_text(module.page_lines(html), None)
     assert text("<body class=has-sidebar><article><p>own</article>") == "own"
