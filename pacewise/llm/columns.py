@@ -28,6 +28,14 @@ def add_columns(
     return rest.mapInArrow(rows, StructType([*rest.schema.fields, *new.fields]))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, made longer until no column of `rows` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def sample(docs: DataFrame, n: int) -> DataFrame:
     """The rows of the `n` documents whose `doc_id` hashes lowest: an even sample that is the same in every run."""
     ids = docs.where("doc_id is not null").select("doc_id").distinct()

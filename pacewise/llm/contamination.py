@@ -2,8 +2,9 @@
 
 Greedy string tiling: words that a document and an item share in runs are marked as tiles, the longest run first, and
 no word is marked twice. Runs are found by the rolling hashes of their first `SEED` words, so only documents that share
-such a seed with an item are compared. An item of fewer words is looked up as a whole. The share of an item's words under tiles is its coverage; it does not depend on
-the order in which the document has the passages.
+such a seed with an item are compared. The share of an item's words under tiles is its coverage; it does not depend on
+the order in which the document has the passages. An item of fewer words, such as a name or a number, says little inside a
+sentence; it is only found where it fills a line.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewise.llm.columns import add_columns
+from pacewise.llm.columns import add_columns, unused_name
 from pacewise.llm.words import NO_LETTER_OR_DIGIT, Words
 
 SEED = 5
 COVERAGE = 0.5
 #: Tasks hold the items of one pass, about so many bytes of text; a larger benchmark takes more passes.
 PASS_BYTES = 16_000_000
-LEAKS = "array<struct<item_id: long, coverage: double>>"
-_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64())]))
+LEAKS = "array<struct<item_id: long, coverage: double, n_words: int>>"
+_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("n_words", pa.int32())]))
 #: Signs and spaces beyond ASCII, and the characters of scripts that put no spaces between words.
 _SIGN = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
@@ -110,34 +111,46 @@ class Items:
             r, k = int(row[pair[0]]), int(item[pair[0]])
             coverage = tiled(at[pair], place[pair], self.sizes[k]) / self.sizes[k]
             if coverage >= COVERAGE:
-                out[r].append({"item_id": self.ids[k], "coverage": coverage})
+                out[r].append({"item_id": self.ids[k], "coverage": coverage, "n_words": self.sizes[k]})
+        if self.short:
+            breaks = np.flatnonzero(words.data == ord("\n"))
+            line = np.searchsorted(breaks, words.start)
+            starts = np.append(True, line[1:] != line[:-1])
+            starts[words.edge[:-1][np.diff(words.edge) > 0]] = True
+            starts = np.append(starts, True)  # after the last word
         for n, whole, of_size in self.short:
-            _, row, found = self._places(words, n, whole)
-            for r, k in np.unique(np.stack([row, of_size[found]], 1), axis=0).tolist():
-                out[r].append({"item_id": self.ids[k], "coverage": 1.0})
+            at, row, found = self._places(words, n, whole)
+            fills = starts[at] & starts[at + n]
+            for k in range(1, n):
+                fills &= ~starts[at + k]
+            for r, k in np.unique(np.stack([row, of_size[found]], 1)[fills], axis=0).tolist():
+                out[r].append({"item_id": self.ids[k], "coverage": 1.0, "n_words": n})
         return out
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`docs` with `leaks`: the items of `benchmark` (`item_id`, `text`) that its `text` covers to a half or more.
 
+    Each leak has the item's `item_id`, `coverage` and number of words, `n_words`.
+
     Words are compared without case and punctuation; in scripts written without spaces, such as Chinese, Japanese and
-    Thai, every character is a word. Null and empty texts have no leaks. An item of fewer than five words is found where
-    all its words follow one another.
+    Thai, every character is a word. Null and empty texts have no leaks. An item of fewer than `SEED` words is found where
+    it fills a whole line or text.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     items = items.distinct()
     passes = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PASS_BYTES)
+    before = unused_name(docs, "earlier_leaks")
     docs = docs.withColumn("leaks", F.array().cast(LEAKS))
     for k in range(passes):
         rows = sorted(items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).collect())
         known = Items([r.item_id for r in rows], [r.text for r in rows])
 
         def more(part: pa.RecordBatch, known: Items = known) -> list[pa.Array]:
-            pairs = zip(part.column("_before").to_pylist(), known.leaks(part.column("text")))
+            pairs = zip(part.column(before).to_pylist(), known.leaks(part.column("text")))
             return [pa.array([a + b for a, b in pairs], _LEAKS)]
 
-        docs = add_columns(docs.withColumnRenamed("leaks", "_before"), f"leaks {LEAKS}", more).drop("_before")
+        docs = add_columns(docs.withColumnRenamed("leaks", before), f"leaks {LEAKS}", more).drop(before)
     return docs
 
 

@@ -2,17 +2,20 @@
 
 Pages that a site makes from one template share the lines that are not content. So each page is paired with the page
 of its host whose URL path is nearest, the lines of both are aligned by their longest common subsequence, and shared
-lines are deleted. Copies of a page are no neighbours: they would leave nothing of it. Two things the page itself says come first: lines that its markup names as menus, adverts and the
-like go even if no other page has them, and lines within its marked article stay even if a copy of it is next door.
+lines are deleted. Copies of a page are no neighbours: they would leave nothing of it. Two things the page itself says
+come first: lines that its markup names as menus, adverts and the like go even if no other page has them, and lines within
+its marked article stay even if a copy of it is next door.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +27,17 @@ from pacewise.session import shared_dir
 
 #: Elements whose text is not shown as text.
 _HIDDEN = set("head script style noscript template svg math iframe object select button textarea title".split())
-#: Elements, and words in class or id attributes, that mark what is not the page's main text.
+#: Elements, and whole class, id or role names, that mark what is not the page's main text.
 _ASIDE = set("nav header footer aside form dialog menu".split())
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header "
     "menu nav navbar navigation newsletter notice promo related share sidebar social sponsored subscribe".split()
 )
+#: Parts of a marked article may have any of these names as a subject. There, only the other names count.
+_SUBJECTS = set(
+    "banner footer header menu navigation notice promo related share sidebar social cookie cookies newsletter subscribe".split()
+)
+_TEXT_PARTS = {"section", "p"}
 _MAIN = {"article", "main"}
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that such words never mark.
@@ -45,6 +53,8 @@ _ENDS_P = _BLOCKS - set("body caption dd dt figcaption html li tbody td tfoot th
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}} | {tag: {"p"} for tag in _ENDS_P}
 _ENDS_WITHIN = set("ul ol dl table td th caption".split())
 CONTENT, UNMARKED, BOILERPLATE = "content", "unmarked", "boilerplate"
+#: Size of the largest table for aligning lines.
+TABLE_BITS = 1 << 27
 
 
 @dataclass
@@ -126,8 +136,10 @@ class _Lines(HTMLParser):
             return
         place = self._place()
         self._number += 1
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[\s_-]+", v.lower())}
-        by_name = bool(words & _ASIDE_NAMES - ({"header"} if place == CONTENT else set()))
+        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()}
+        if place == CONTENT:
+            words -= _SUBJECTS if tag in _TEXT_PARTS else {"header"}
+        by_name = bool(words & _ASIDE_NAMES)
         by_name = by_name and tag not in _NEVER_NAMED and self._number not in self._unnamed
         by_tag = tag in _HIDDEN or tag in _ASIDE and not (tag == "header" and place == CONTENT)
         aside, named, article = self._around[-1]
@@ -153,9 +165,9 @@ class _Lines(HTMLParser):
         self.handle_starttag(tag, attrs)  # outside SVG a closing slash has no meaning, but for the void elements
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((k for k in range(len(self._open) - 1, -1, -1) if self._open[k][0] == tag), None)
-        if at is None:
+        if not self._n_open[tag]:
             return
+        at = next(k for k in range(len(self._open) - 1, -1, -1) if self._open[k][0] == tag)
         if tag in _BLOCKS or self._open[at][1] != (self._open[at - 1][1] if at else UNMARKED):
             self.flush()
         self._close(at)
@@ -182,17 +194,37 @@ def page_lines(html: str | None) -> list[tuple[str, str]]:
     return parsed(wrappers).lines if wrappers else page.lines
 
 
-def common_subsequence(a: list[int], b: list[int]) -> set[int]:
-    """Places in `a` of a longest common subsequence with `b`, by bit-parallel dynamic programming."""
+def _rows(a: list[int], b: list[int]) -> Iterator[int]:
+    """For each start of `a`, a number whose bit j is 0 where its longest common subsequence with `b` grows at place j."""
     places: dict[int, int] = {}
     for j, line in enumerate(b):
         places[line] = places.get(line, 0) | 1 << j
-    full = (1 << len(b)) - 1
-    row, rows = full, []
+    row = full = (1 << len(b)) - 1
     for line in a:
         match = row & places.get(line, 0)
         row = (row + match | row - match) & full
-        rows.append(row)
+        yield row
+
+
+def _sizes(a: list[int], b: list[int]) -> np.ndarray:
+    """Length of the longest common subsequence of `a` and each start of `b`, the empty one included."""
+    last = 0
+    for last in _rows(a, b):
+        pass
+    bits = np.unpackbits(np.frombuffer(last.to_bytes(len(b) // 8 + 1, "little"), np.uint8), count=len(b), bitorder="little")
+    return np.append(0, np.cumsum(1 - bits.astype(np.int64)))
+
+
+def common_subsequence(a: list[int], b: list[int]) -> set[int]:
+    """Places in `a` of a longest common subsequence with `b`, by bit-parallel dynamic programming.
+
+    Long lists are first cut in two where the halves have most in common, so that memory stays below `TABLE_BITS`.
+    """
+    if len(a) > 1 and len(a) * len(b) > TABLE_BITS:
+        half = len(a) // 2
+        cut = int(np.argmax(_sizes(a[:half], b) + _sizes(a[:half - 1 : -1], b[::-1])[::-1]))
+        return common_subsequence(a[:half], b[:cut]) | {half + i for i in common_subsequence(a[half:], b[cut:])}
+    rows = list(_rows(a, b))
     out, i, j = set(), len(a) - 1, len(b) - 1
     while i >= 0 and j >= 0:
         if rows[i] >> j & 1:

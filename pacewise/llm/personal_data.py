@@ -10,6 +10,7 @@ on documents left out of training: the lowest one at which `PRECISION` of the pr
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right, insort
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewise.llm.boosting import Boosting
-from pacewise.llm.columns import add_columns, sample
+from pacewise.llm.columns import add_columns, sample, unused_name
 
 KINDS = ("email", "ip", "card", "phone")
 #: Training reads at most so many documents that hold a digit or an at sign.
@@ -63,7 +64,7 @@ def canonical(text: str) -> list[Span]:
             last = m.end() if local else m.start() + 1
     if _DIGITS.search(text):
         for m in _IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split("."))):
                 out.append(("ip", *m.span()))
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
@@ -114,13 +115,38 @@ def features(text: str, start: int, end: int) -> list[float]:
 Model = dict[str, tuple[Boosting, float]]
 
 
-def _answer(span: tuple[int, int], known: list[Span]) -> str | None:
-    """The kind of the canonical span that the proposal mostly covers and that covers most of it."""
-    for kind, a, b in known:
-        both = min(b, span[1]) - max(a, span[0])
-        if both >= 0.8 * max(b - a, span[1] - span[0]):
-            return kind
-    return None
+def _answers(spans: list[tuple[int, int]], known: list[Span]) -> list[str]:
+    """For each proposal, the kind of the canonical span that it mostly covers and that covers most of it, or ""."""
+    of_kind = {k: [s[1:] for s in known if s[0] == k] for k in KINDS}
+    out = []
+    for start, end in spans:
+        found = ""
+        for kind, own in of_kind.items():
+            at = bisect_right(own, ((start + end) / 2, len(own))) - 1  # only a span over the middle can cover most of it
+            if not found and at >= 0:
+                a, b = own[at]
+                found = kind if min(b, end) - max(a, start) >= 0.8 * max(b - a, end - start) else ""
+        out.append(found)
+    return out
+
+
+class _Taken:
+    """Places of a text that are spoken for, as sorted intervals that don't overlap."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.intervals: list[tuple[int, int]] = []
+        for start, end in sorted(s[1:] for s in spans):
+            if self.intervals and start < self.intervals[-1][1]:
+                start, last = self.intervals.pop()
+                end = max(end, last)
+            self.intervals.append((start, end))
+
+    def free(self, start: int, end: int) -> bool:
+        at = bisect_left(self.intervals, (end,))
+        return not at or self.intervals[at - 1][1] <= start
+
+    def add(self, start: int, end: int) -> None:
+        insort(self.intervals, (start, end))
 
 
 def fit(docs: DataFrame) -> Model:
@@ -131,7 +157,7 @@ def fit(docs: DataFrame) -> Model:
         for text in part.column("text").to_pylist():
             known, spans = canonical(text), proposals(text)
             xs.append([v for s in spans for v in features(text, *s)])
-            ys.append([_answer(s, known) or "" for s in spans])
+            ys.append(_answers(spans, known))
         return [pa.array(xs, pa.list_(pa.float64())), pa.array(ys, pa.list_(pa.string()))]
 
     found = docs.where("text rlike '[0-9@]'").select("doc_id", "text")
@@ -159,8 +185,8 @@ def fit(docs: DataFrame) -> Model:
 
 def further(text: str, known: list[Span], model: Model) -> list[Span]:
     """Spans beyond the canonical ones, best first where proposals overlap."""
-    taken = [(a, b) for _, a, b in known]
-    spans = [s for s in proposals(text) if not any(a < s[1] and s[0] < b for a, b in taken)]
+    taken = _Taken(known)
+    spans = [s for s in proposals(text) if taken.free(*s)]
     if not spans or not model:
         return []
     x = np.array([features(text, *s) for s in spans])
@@ -168,7 +194,8 @@ def further(text: str, known: list[Span], model: Model) -> list[Span]:
     ranked = sorted((-c[i], k, *s) for k, (c, least) in chances.items() for i, s in enumerate(spans) if c[i] >= least)
     out = []
     for _, kind, start, end in ranked:
-        if not any(a < end and start < b for _, a, b in out):
+        if taken.free(start, end):
+            taken.add(start, end)
             out.append((kind, start, end))
     return out
 
@@ -208,12 +235,13 @@ def redact(docs: DataFrame, model: Model) -> DataFrame:
 
     def redacted(part: pa.RecordBatch) -> list[pa.Array]:
         out = []
-        for text in part.column("_raw").to_pylist():
+        for text in part.column("text").to_pylist():
             known = canonical(text) if text else []
             out.append(text and _without(text, known + further(text, known, model)))
         return [pa.array(out, pa.string())]
 
-    return add_columns(docs.withColumnRenamed("text", "_raw"), "text string", redacted, "_raw").select(*docs.columns)
+    new = unused_name(docs, "redacted")
+    return add_columns(docs, f"{new} string", redacted).withColumn("text", F.col(new)).select(*docs.columns)
 
 
 def _joined(spans: str) -> Column:

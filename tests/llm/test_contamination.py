@@ -41,7 +41,7 @@ def test_coverage_equals_brute_force():
             doc += item[at : at + rng.randrange(14)] + rng.choices("abcdefgh", k=rng.randrange(4))
         found = module.Items([7], [" ".join(item)]).leaks(pa.array([" ".join(doc).upper(), None]))
         want = brute_force(doc, item)
-        assert found == [[{"item_id": 7, "coverage": want}] if want >= module.COVERAGE else [], []]
+        assert found == [[{"item_id": 7, "coverage": want, "n_words": len(item)}] if want >= module.COVERAGE else [], []]
 
 
 def test_planted_and_odd_rows(spark, monkeypatch):
@@ -64,9 +64,9 @@ def test_planted_and_odd_rows(spark, monkeypatch):
 def test_short_items_and_scripts_without_spaces():
     items = {1: "Who was Ada?", 2: "42", 3: "水の沸点は何度ですか", 4: "น้ำเดือดที่กี่องศา", 5: "?!", 6: "中国的首都是哪里？", 7: "who was ada"}
     known = module.Items([*items], [*items.values()])
-    texts = ["so: who was “Ada”, who was Ada", "who was", "Ada", "it is 42.", "421", "問題：水の沸点は、何度ですか。答え", "ก่อนน้ำเดือดที่กี่องศาหลัง", "请问中国的首都是哪里", "", None]
+    texts = ["so:\nwho was “Ada”,\nwho was Ada", "so who was Ada", "who was\nAda", "who was", "Ada", "it is 42.", "It is:\n- 42.", "42", "421", "問題：水の沸点は、何度ですか。答え", "ก่อนน้ำเดือดที่กี่องศาหลัง", "请问中国的首都是哪里", "", None]
     found = [{(leak["item_id"], leak["coverage"]) for leak in leaks} for leaks in known.leaks(pa.array(texts))]
-    assert found == [{(1, 1), (7, 1)}, set(), set(), {(2, 1)}, set(), {(3, 1)}, {(4, 1)}, {(6, 1)}, set(), set()]
+    assert found == [{(1, 1), (7, 1)}, *[set()] * 5, {(2, 1)}, {(2, 1)}, set(), {(3, 1)}, {(4, 1)}, {(6, 1)}, set(), set()]
 
 
 def test_given_documents_with_whole_items_are_found(spark):

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from html import unescape
 
+import pytest
+
 from pacewise.llm import pages as module
 from tests.conftest import data_dir
 
 KIND = "page_id long, url string, html string"
 
 
-def test_common_subsequence_is_longest():
+@pytest.mark.parametrize("table", [4, module.TABLE_BITS])
+def test_common_subsequence_is_longest(monkeypatch, table):
+    monkeypatch.setattr(module, "TABLE_BITS", table)
     rng = random.Random(1)
     for _ in range(500):
         a, b = ([rng.randrange(5) for _ in range(rng.randrange(12))] for _ in range(2))
@@ -67,6 +72,21 @@ def test_names_do_not_mark_the_main_article_or_headings():
     assert text("<p class=promo>buy<p>one<ul><li class=ad>x<li>two<ul><li>three</ul></ul><p class=promo>buy<div>four</div>") == "one\ntwo\nthree\nfour"
 
 
+def test_names_of_subjects_do_not_mark_parts_of_an_article():
+    text = lambda html: module.main_text(module.page_lines(html), None)
+    page = "<article><p class=share-price>up</p><section id=related-work>earlier</section><section id=menu>soup</section>{}</article>"
+    extra = "<section class=comments>me too</section><div class='ad top'>buy</div><p class=advert>buy</p><div class=share>post it</div>"
+    assert text(page.format(extra)) == "up\nearlier\nsoup"
+
+
+def test_broken_markup_and_many_lines_take_no_longer_than_their_length():
+    start = time.monotonic()
+    assert module.page_lines("<div><i>" * 20_000 + "x" + "</b></div>" * 20_000) == [("x", module.UNMARKED)]
+    lines = [*range(30_000)]
+    assert len(module.common_subsequence(lines, [-1, *lines[:9], *lines[10:]])) == 29_999
+    assert time.monotonic() - start < 60
+
+
 def test_odd_pages(spark):
     html = "<nav>menu</nav><article><header><h1>T</h1></header>a<br>b<script>x<p></script><div class='ad top'>buy</div><p>c<p>d</b></article><aside>e"
     rows = [(1, "u", None), (2, "u", ""), (3, "", "<p"), (4, "u", html), (4, "u", html), (None, None, "plain &lt; text"), (5, "u", "<ul>" * 3000 + "deep")]

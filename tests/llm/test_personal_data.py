@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 
@@ -44,6 +45,22 @@ def test_canonical_spans_equal_the_plain_patterns():
         assert module.canonical(text) == plain(text), text
 
 
+def test_long_runs_of_digits_and_many_numbers():
+    assert module.canonical("0" * 5000 + "1.2.3.4 " + "9" * 6000 + ".1.1.1") == [("ip", 0, 5007)]
+    text = " ; ".join(f"+1 555 {i:07}" for i in range(100_000))  # made-up phone numbers
+    start = time.monotonic()
+    known = module.canonical(text)
+    assert len(known) == 100_000 and set(module._answers(module.proposals(text), known)) >= {"phone"}
+
+    class Sure:
+        def probability(self, x):
+            return np.ones(len(x))
+
+    assert module.further(text, known, {"card": (Sure(), 0.5)}) == []
+    assert len(module.further(text.replace("+", ""), [], {"phone": (Sure(), 0.5)})) == 100_000
+    assert time.monotonic() - start < 60
+
+
 def test_given_documents(spark):
     got = {r.doc_id: r for r in module.document_personal_data(spark, data_dir()).collect()}
     docs = spark.read.parquet(f"{data_dir()}/documents.parquet").select("doc_id", "text").collect()
