@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewise.functions.calendar import iso_week, iso_year
@@ -29,6 +29,17 @@ def kpi_sport(sport) -> F.Column:
     return F.when(s.isNull() | (s == ""), F.lit("unknown")).otherwise(s)
 
 
+def _measures(with_temperature: bool) -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("activity_count"),
+        F.sum(F.coalesce("total_distance_m", F.lit(0.0))).alias("total_distance_m"),
+        F.sum(F.coalesce("duration_s", F.lit(0.0))).alias("total_duration_s"),
+        F.avg("pace_min_per_km").alias("avg_pace_min_per_km"),
+        F.avg("speed_kmh").alias("avg_speed_kmh"),
+        *([F.avg("temperature_c").alias("avg_temperature_c")] if with_temperature else []),
+    ]
+
+
 def period_kpis(
     clean: DataFrame,
     grain: str = "week",
@@ -53,16 +64,22 @@ def period_kpis(
         "speed_kmh",
         *(["temperature_c"] if with_temperature else []),
     )
-    measures = [
-        F.count(F.lit(1)).alias("activity_count"),
-        F.sum(F.coalesce("total_distance_m", F.lit(0.0))).alias("total_distance_m"),
-        F.sum(F.coalesce("duration_s", F.lit(0.0))).alias("total_duration_s"),
-        F.avg("pace_min_per_km").alias("avg_pace_min_per_km"),
-        F.avg("speed_kmh").alias("avg_speed_kmh"),
-    ]
-    if with_temperature:
-        measures.append(F.avg("temperature_c").alias("avg_temperature_c"))
-    return keyed.groupBy(*by, "year", period_name, "sport_type").agg(*measures)
+    return keyed.groupBy(*by, "year", period_name, "sport_type").agg(*_measures(with_temperature))
+
+
+def all_period_kpis(clean: DataFrame) -> DataFrame:
+    """Weekly and monthly KPIs from one pass over the clean activities: ``grain``, ``year``, ``period``, ``sport_type``, KPIs."""
+    ts = F.col("start_time")
+    keys = {f"_{grain}_{part}": of(ts) for grain, ofs in GRAINS.items() for part, of in zip(("year", "period"), ofs)}
+    keyed = clean.filter(ts.isNotNull()).withColumns({**keys, "sport_type": kpi_sport("sport_type")})
+    sets = [[f"_{grain}_year", f"_{grain}_period", "sport_type"] for grain in GRAINS]
+    totals = keyed.groupingSets([[F.col(c) for c in s] for s in sets], *keys, "sport_type").agg(*_measures(True))
+    return totals.select(
+        F.when(F.col("_week_year").isNotNull(), F.lit("week")).otherwise(F.lit("month")).alias("grain"),
+        F.coalesce(*[f"_{g}_year" for g in GRAINS]).alias("year"),
+        F.coalesce(*[f"_{g}_period" for g in GRAINS]).alias("period"),
+        *[c for c in totals.columns if c not in keys],
+    )
 
 
 def global_totals(activities: DataFrame, by: Sequence[str] = ()) -> DataFrame:

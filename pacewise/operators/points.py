@@ -61,15 +61,16 @@ def distinct_valid_points(samples: DataFrame) -> DataFrame:
     return samples.filter(is_valid_point()).dropDuplicates([KEY, "point_seq"])
 
 
-def valid_points(samples: DataFrame) -> DataFrame:
+def valid_points(samples: DataFrame, clustered: bool = False) -> DataFrame:
     """Valid points, repeated rows once, numbered ``valid_seq`` from 0 in file order.
 
     Rows are hash-partitioned by ``source_file`` before de-duplication so that
     de-duplication, every per-recording window and per-recording aggregate
-    downstream share this one exchange.
+    downstream share this one exchange. ``clustered`` samples come from a table
+    stored in buckets by ``source_file`` and need none.
     """
-    clustered = samples.filter(is_valid_point()).repartition(KEY)
-    unique = clustered.dropDuplicates([KEY, "point_seq"])
+    valid = samples.filter(is_valid_point())
+    unique = (valid if clustered else valid.repartition(KEY)).dropDuplicates([KEY, "point_seq"])
     return unique.withColumn("valid_seq", (F.row_number().over(file_order()) - 1).cast("int"))
 
 

@@ -41,14 +41,16 @@ def header_fields(headers: DataFrame) -> DataFrame:
     )
 
 
-def activity_rows(samples: DataFrame, headers: DataFrame, elevation: bool = False) -> DataFrame:
+def activity_rows(
+    samples: DataFrame, headers: DataFrame, elevation: bool = False, clustered: bool = False
+) -> DataFrame:
     """Activity metrics and header fields per recording with a valid point.
 
     Name falls back to the file stem when missing or empty; a missing sport
     (or no header) becomes 'Unknown'. Pace, speed and zone are derived from
     the summary; weather is not attached.
     """
-    acts = summarize(valid_points(samples), elevation=elevation)
+    acts = summarize(valid_points(samples, clustered), elevation=elevation)
     joined = acts.join(header_fields(headers), "source_file", "left")
     return joined.withColumns(
         {

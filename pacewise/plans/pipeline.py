@@ -1,327 +1,35 @@
-"""The scheduled refresh: merge weather, ingest new files, prune, enrich, roll up.
-
-State lives in a ``SnapshotStore``:
-
-- ``samples`` and ``headers``: the raw layer, shaped like the track-sample
-  and activity-header inputs (new files are appended as extra folders);
-- ``weather`` (one row per cell and hour) and ``weather_fetches`` (the
-  responses already merged);
-- ``clean``, ``weekly_kpis``, ``monthly_kpis``, ``rejects`` and ``run_report``.
-
-Every stage first checks, with a small key-only query, whether it has
-anything to do, and writes nothing otherwise; all writes of a run become
-visible together at the final commit. A rerun with no new input therefore
-rewrites nothing, and a run that fails part-way leaves the previous tables.
-"""
+"""KPI tables and upkeep of versioned stores."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pacewise.functions.paths import athlete_of, base_name
-from pacewise.functions.weather import WEATHER_MEASURES
-from pacewise.operators.kpis import period_kpis
-from pacewise.operators.points import is_valid_point
-from pacewise.operators.weather import CELL_HOUR, backfill_weather, hourly_weather, upsert_weather, with_weather_cell
-from pacewise.plans.enrich import clean_activities
-from pacewise.plans.ingest import (
-    decoded_gpx,
-    fit_file_status,
-    fit_messages_of,
-    fit_samples,
-    gpx_samples,
-    reject_reasons,
-    with_decoded,
-)
+from pacewise.operators.kpis import all_period_kpis
 from pacewise.plans.store import SnapshotStore
-from pacewise.schemas import (
-    ACTIVITIES,
-    ACTIVITIES_CLEAN,
-    ACTIVITY_HEADERS,
-    KPIS,
-    REJECTS,
-    TRACK_POINTS,
-    TRACK_SAMPLES,
-    WEATHER_HOURLY,
-)
-from pacewise.sources import fit as fit_source
-from pacewise.sources.recordings import file_format
-from pacewise.sources.weather import read_weather_cache, weather_hourly_rows
-
-FETCHES = "lat_e2 int, lon_e2 int, hour timestamp, requested_at timestamp"
-RUN_REPORT = "counter string, value long"
+from pacewise.schemas import ACTIVITIES, ACTIVITIES_CLEAN, KPIS, REJECTS, TRACK_POINTS
 
 # Tables that grow by an appended folder per run, with the columns they are partitioned by.
 GROWING = {
-    "samples": (TRACK_SAMPLES, None),
-    "headers": (ACTIVITY_HEADERS, None),
-    "rejects": (REJECTS, None),
-    "clean": (ACTIVITIES_CLEAN, None),
-    "weather_fetches": (FETCHES, None),
     "activities": (ACTIVITIES, ["start_month"]),
     "track_points": (TRACK_POINTS, None),
+    "clean": (ACTIVITIES_CLEAN, None),
+    "rejects": (REJECTS, None),
+    "loads": ("source_file string, loaded_at timestamp, digest string", None),
+    "handled_runs": ("run_at timestamp", None),
+    "run_rejects": ("run_at timestamp, source_file string, reason string", None),
+    "checked_runs": ("run_at timestamp", None),
 }
 
-COUNTERS = (
-    "files_listed",
-    "files_loaded",
-    "files_rejected",
-    "files_duplicate",
-    "recordings_removed",
-    "activities_enriched",
-    "activities_weather_updated",
-    "activities_unchanged",
-    "weekly_kpi_rows",
-    "monthly_kpi_rows",
-)
-
-
-@dataclass
-class RunReport:
-    """Counters of one run."""
-
-    counts: dict[str, int] = field(default_factory=lambda: {c: 0 for c in COUNTERS})
-
-    def rows(self) -> list[tuple[str, int]]:
-        return list(self.counts.items())
-
-
-def _empty(df: DataFrame) -> bool:
-    return df.isEmpty()
-
-
-# --- weather ---------------------------------------------------------------
-
-
-def merge_weather(store: SnapshotStore, cache: DataFrame | None, responses: DataFrame | None) -> DataFrame:
-    """Merge responses not merged before into the stored hourly weather.
-
-    On an empty store the weather starts from the keyed cache. Only fetches
-    absent from ``weather_fetches`` are merged, newest fetch winning per key;
-    a fetch older than one merged before for the same hour is skipped, so
-    merging responses in any order ends with the same table.
-    """
-    if not store.has("weather"):
-        base = hourly_weather(read_weather_cache(cache)) if cache is not None else store.read("weather", WEATHER_HOURLY)
-        store.stage("weather", base.select(*CELL_HOUR, *WEATHER_MEASURES))
-    if responses is not None:
-        fetched = weather_hourly_rows(responses)
-        applied = store.read("weather_fetches", FETCHES)
-        fresh = fetched.join(applied, [*CELL_HOUR, "requested_at"], "left_anti")
-        # A fetch older than one already merged for its hour arrived late: it must not win.
-        latest = applied.groupBy(*CELL_HOUR).agg(F.max("requested_at").alias("_merged_at"))
-        fresh = fresh.join(latest, CELL_HOUR, "left").filter(
-            F.col("_merged_at").isNull() | (F.col("requested_at") > F.col("_merged_at"))
-        ).drop("_merged_at")
-        if not _empty(fresh.select(*CELL_HOUR)):
-            merged = upsert_weather(store.read("weather", WEATHER_HOURLY), fresh)
-            store.stage("weather", merged.select(*CELL_HOUR, *WEATHER_MEASURES))
-            store.append("weather_fetches", fresh.select(*CELL_HOUR, "requested_at").distinct())
-    return store.read("weather", WEATHER_HOURLY)
-
-
-# --- raw layer ---------------------------------------------------------------
-
-
-def _header_rows(meta: DataFrame, uploaded: DataFrame | None) -> DataFrame:
-    rows = meta.select(
-        "source_file",
-        athlete_of().alias("athlete_id"),
-        "name",
-        "sport_type",
-        F.lit(None).cast("string").alias("device"),
-    )
-    if uploaded is None:
-        return rows.withColumn("uploaded_at", F.lit(None).cast("timestamp"))
-    return rows.join(uploaded, "source_file", "left")
-
-
-def ingest_new(
-    store: SnapshotStore,
-    listed: DataFrame | None,
-    messages: DataFrame | None,
-    report: RunReport,
-) -> None:
-    """Decode only listed files (and FIT message files) whose path is not stored yet.
 
-    A file rejected by an earlier run counts as seen, so a rerun neither
-    decodes it again nor appends its reject twice.
-    """
-    seen = store.read("headers", ACTIVITY_HEADERS).select("source_file").unionByName(
-        store.read("rejects", REJECTS).select("source_file")
-    )
-    stored = seen.distinct()
-    if listed is not None:
-        listed_keys = listed.select("path", "source_file", "modification_time")
-        report.counts["files_listed"] = listed_keys.count()
-        fresh = listed.join(stored, "source_file", "left_anti")
-        report.counts["files_duplicate"] = report.counts["files_listed"] - fresh.count()
-        if not _empty(fresh.select("source_file")):
-            fit_decoded = fit_messages_of(fresh, messages)
-            if fit_decoded is not None:
-                messages = with_decoded(messages, store.temporary("_fit_messages", fit_decoded))
-            decoded = store.temporary("_decoded_gpx", decoded_gpx(fresh))
-            rejects = reject_reasons(fresh, decoded, fit_decoded=messages)
-            accepted = decoded.filter(F.col("reason").isNull())
-            store.append("samples", gpx_samples(accepted).select(*_cols(TRACK_SAMPLES)))
-            uploaded = fresh.select("source_file", F.col("modification_time").alias("uploaded_at"))
-            store.append("headers", _header_rows(accepted, uploaded).select(*_cols(ACTIVITY_HEADERS)))
-            written = store.append("rejects", rejects.select(*_cols(REJECTS)))
-            report.counts["files_rejected"] = written.count()
-            report.counts["files_loaded"] = accepted.count()
-    if messages is not None:
-        fresh_msgs = messages.join(stored, "source_file", "left_anti")
-        if listed is not None:
-            gpx_listed = listed.filter(file_format() == "gpx").select("source_file")
-            fresh_msgs = fresh_msgs.join(gpx_listed, "source_file", "left_anti")
-        if not _empty(fresh_msgs.select("source_file")):
-            # Files without a usable record are kept as rejects, so they count as seen.
-            status = fit_file_status(fresh_msgs).filter(F.col("reason").isNotNull())
-            rejected = store.append("rejects", status.select(*_cols(REJECTS)))
-            report.counts["files_rejected"] += rejected.count()
-            points = store.append("samples", fit_samples(fresh_msgs).select(*_cols(TRACK_SAMPLES)))
-            meta = fit_source.file_metadata(fresh_msgs)
-            with_points = meta.join(points.select("source_file").distinct(), "source_file", "left_semi")
-            added = store.append("headers", _header_rows(with_points, None).select(*_cols(ACTIVITY_HEADERS)))
-            report.counts["files_loaded"] += added.count()
-
-
-REMOVED = "source_file string, removed_points long"
-
-
-def present_names(*listings: DataFrame | None) -> DataFrame | None:
-    """Distinct base names (``_base``) of the ``source_file`` values of current listings; None without any."""
-    names = [x.select(base_name().alias("_base")) for x in listings if x is not None]
-    return reduce(DataFrame.union, names).distinct() if names else None
-
-
-def prune_removed(store: SnapshotStore, report: RunReport, present: DataFrame | None = None) -> DataFrame:
-    """Drop stored recordings whose base name is no longer listed.
-
-    ``present`` has the names of the current listing (see ``present_names``); without it, the stored headers stand in
-    as the listing. Headers and rejects of unlisted files go too, so that a file uploaded again is loaded anew.
-    Returns the removed recordings with the number of stored point rows each
-    had (staged as ``removed_recordings`` when there are any). Their clean
-    rows go at the next ``enrich_increment``, which drops orphans.
-    """
-    samples = store.read("samples", TRACK_SAMPLES)
-    headers = store.read("headers", ACTIVITY_HEADERS)
-    names = present_names(headers) if present is None else present
-    if present is not None:
-        for name, schema in (("headers", ACTIVITY_HEADERS), ("rejects", REJECTS)):
-            rows = store.read(name, schema).withColumn("_base", base_name())
-            if not _empty(rows.join(names, "_base", "left_anti")):
-                store.stage(name, rows.join(names, "_base", "left_semi").drop("_base"))
-    counts = samples.groupBy("source_file").agg(F.count(F.lit(1)).alias("removed_points"))
-    # One row per removed recording, kept for the count and the write: the scan runs once.
-    removed = counts.withColumn("_base", base_name()).join(names, "_base", "left_anti").select(
-        "source_file", "removed_points"
-    ).persist()
-    try:
-        n = removed.count()
-        report.counts["recordings_removed"] = n
-        if not n:
-            return store.spark.createDataFrame([], REMOVED)
-        written = store.stage("removed_recordings", removed)
-    finally:
-        removed.unpersist()
-    store.remove("samples", TRACK_SAMPLES, written.select("source_file"))
-    return written
-
-
-# --- clean layer ---------------------------------------------------------------
-
-
-def enrich_increment(store: SnapshotStore, weather: DataFrame, report: RunReport) -> bool:
-    """Add clean rows for new recordings, drop orphans, backfill missing weather.
-
-    Existing clean rows are never recomputed. A run that only adds rows
-    appends them as a new folder of the table; the table is rewritten only
-    when rows must go (orphans) or change (backfill). Returns whether the
-    clean table changed.
-    """
-    samples = store.read("samples", TRACK_SAMPLES)
-    headers = store.read("headers", ACTIVITY_HEADERS)
-    clean = store.read("clean", ACTIVITIES_CLEAN)
-    # One row per stored recording with a valid point, reused by every step below:
-    # the sample history is scanned for it once.
-    raw_keys = samples.filter(is_valid_point()).select("source_file").distinct().persist()
-    try:
-        return _enrich_with(store, weather, report, samples, headers, clean, raw_keys)
-    finally:
-        raw_keys.unpersist()
-
-
-def _enrich_with(store, weather, report, samples, headers, clean, raw_keys) -> bool:
-    clean_keys = clean.select("source_file")
-    new_keys = raw_keys.join(clean_keys, "source_file", "left_anti")
-    orphans = clean_keys.join(raw_keys, "source_file", "left_anti")
-    n_new, n_orphans = new_keys.count(), orphans.count()
-    missing = with_weather_cell(clean.filter(F.col("temperature_c").isNull()).select("source_file", "start_lat", "start_lon", "start_time"))
-    fillable = missing.join(weather.filter(F.col("temperature_c").isNotNull()).select(*CELL_HOUR), CELL_HOUR, "left_semi")
-    n_fill = fillable.count()
-    report.counts["activities_enriched"] = n_new
-    report.counts["activities_weather_updated"] = n_fill
-    if not (n_new or n_orphans or n_fill):
-        report.counts["activities_unchanged"] = clean.count()
-        return False
-    fresh = clean_activities(samples.join(new_keys, "source_file", "left_semi"), headers, weather)
-    if not (n_orphans or n_fill):
-        # Only additions: the new rows become one more folder of the table.
-        store.append("clean", fresh.select(*_cols(ACTIVITIES_CLEAN)))
-        report.counts["activities_unchanged"] = clean.count()
-        return True
-    kept = clean.join(raw_keys, "source_file", "left_semi")
-    filled = backfill_weather(kept, weather).drop("updated")
-    written = store.stage("clean", filled.unionByName(fresh.select(*filled.columns)))
-    report.counts["activities_unchanged"] = written.count() - n_new - n_fill
-    return True
-
-
-def refresh_kpis(store: SnapshotStore, report: RunReport) -> None:
-    """Rebuild both KPI tables in full from the clean table."""
-    clean = store.read("clean", ACTIVITIES_CLEAN)
-    for grain, name in (("week", "weekly_kpis"), ("month", "monthly_kpis")):
-        rows = period_kpis(clean, grain).withColumnRenamed(grain, "period").withColumn("grain", F.lit(grain))
-        written = store.stage(name, rows.select(*_cols(KPIS)))
-        report.counts[f"{name[:-5]}_kpi_rows"] = written.count()
+def refresh_kpis(store: SnapshotStore) -> None:
+    """Rebuild the weekly and monthly KPI rows in full, in one pass over the clean table."""
+    rows = all_period_kpis(store.read("clean", ACTIVITIES_CLEAN))
+    store.stage("kpis", rows.select(*[c.split(" ")[0] for c in KPIS.split(", ")]))
 
 
 def kpi_rows(store: SnapshotStore) -> DataFrame:
     """Weekly and monthly KPI rows of the store, with their grain."""
-    return store.read("weekly_kpis", KPIS).unionByName(store.read("monthly_kpis", KPIS))
-
-
-def daily_refresh(
-    store: SnapshotStore,
-    listed: DataFrame | None = None,
-    messages: DataFrame | None = None,
-    cache: DataFrame | None = None,
-    responses: DataFrame | None = None,
-    headers: DataFrame | None = None,
-) -> RunReport:
-    """One scheduled run: weather, new files, prune, enrich and backfill, KPIs; one commit.
-
-    ``listed``, ``messages`` and ``headers`` together are the recordings that exist now; others are removed.
-    """
-    report = RunReport()
-    weather = merge_weather(store, cache, responses)
-    ingest_new(store, listed, messages, report)
-    prune_removed(store, report, present_names(listed, messages, headers))
-    changed = enrich_increment(store, weather, report)
-    if changed or not store.has("weekly_kpis"):
-        refresh_kpis(store, report)
-    else:
-        for name in ("weekly_kpis", "monthly_kpis"):
-            report.counts[f"{name[:-5]}_kpi_rows"] = store.read(name, KPIS).count()
-    if store.has_staged():
-        store.stage("run_report", store.spark.createDataFrame(report.rows(), RUN_REPORT))
-    store.commit()
-    return report
+    return store.read("kpis", KPIS)
 
 
 def compact_tables(store: SnapshotStore) -> int:
@@ -332,15 +40,3 @@ def compact_tables(store: SnapshotStore) -> int:
     for name, (schema, partition_by) in GROWING.items():
         store.compact(name, schema, 1, partition_by)
     return store.commit()
-
-
-def bootstrap(store: SnapshotStore, samples_path: str, headers_path: str) -> None:
-    """Adopt existing track-sample and header tables as the raw layer of an empty store."""
-    if not store.has("samples"):
-        store.adopt("samples", [samples_path])
-        store.adopt("headers", [headers_path])
-        store.commit()
-
-
-def _cols(ddl: str) -> list[str]:
-    return [c.strip().split(" ")[0] for c in ddl.split(", ")]

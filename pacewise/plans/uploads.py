@@ -64,7 +64,7 @@ def sync_run(store: SnapshotStore, files: DataFrame, run_at: Column, weather: Da
         for name, (schema, partition_by) in PER_RECORDING.items():
             store.remove(name, schema, gone, partition_by)
     if changed:
-        pipeline.refresh_kpis(store, pipeline.RunReport())
+        pipeline.refresh_kpis(store)
     store.append("handled_runs", store.spark.range(1).select(run_at.alias("run_at")))
     store.commit()
 

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacewise.functions.weather import WEATHER_MEASURES
-from pacewise.schemas import WEATHER_HOURLY
 from pacewise.operators import weather as ops
 from pacewise.operators.activities import summarize
 from pacewise.operators.points import valid_points
 from pacewise.plans.enrich import without_weather
-from pacewise.plans import pipeline
+from pacewise.plans import daily
 from pacewise.plans.inputs import Inputs
 from pacewise.plans.recordings import new_store
+from pacewise.plans.tables import RunTables
 from pacewise.plans.reports import CLEAN_CTE, WEATHER_CACHE_CTE
 from pacewise.plans.tracks import VALID_POINTS_CTE
+from pacewise.session import shared_dir
 from pacewise.sources.weather import weather_hourly_rows as flatten_responses
 
 
@@ -31,17 +34,17 @@ def weather_hourly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_cache_upsert(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Merge fetched responses into the cache and commit it as a new table version.
+    """Merge fetched responses into the stored hourly weather, which starts from the keyed cache.
 
-    The store starts from the keyed cache; the responses it has merged are
-    recorded with it, so merging the same responses again writes nothing.
+    Only hours that are new or were fetched again later are written, so merging the same responses again writes nothing.
     Scheduled runs pass the same ``store_root`` each time. Returns the merged cache, one row per cell and hour.
     """
     inputs = Inputs(spark, data_dir)
-    store = SnapshotStore(spark, store_root) if store_root else new_store(spark, "weather-upsert")
-    pipeline.merge_weather(store, inputs.table("weather_cache"), inputs.table("weather_responses"))
-    store.commit()
-    return store.read("weather", WEATHER_HOURLY)
+    root = store_root or f"{shared_dir(spark)}/weather-upsert-{uuid.uuid4().hex[:12]}"
+    tables = RunTables(spark, root, {"weather": daily.TABLES["weather"]})
+    if daily.add_weather(tables, daily.Arrivals(cache=inputs.table("weather_cache"), responses=inputs.table("weather_responses"))):
+        tables.finish()
+    return daily.hourly(tables.read("weather"))
 
 
 def missing_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +58,8 @@ def backfill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill start weather into a clean table stored without it; ``updated`` marks changes.
 
     The clean table (every weather measure NULL) is stored first; the backfill
-    then rewrites it and records the number of updated rows in the run
-    report, both in one commit. The weather join runs once: its result is
-    written and the new clean table is a projection of that.
+    then rewrites it. The weather join runs once: its result is written and
+    the new clean table is a projection of that.
     """
     inputs = Inputs(spark, data_dir)
     store = new_store(spark, "backfill")
@@ -65,8 +67,6 @@ def backfill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     store.commit()
     backfilled = store.stage("_backfilled", ops.backfill_weather(clean, inputs.weather()))
     store.stage("clean", backfilled.drop("updated"))
-    updated = backfilled.filter("updated").count()
-    store.stage("run_report", spark.createDataFrame([("activities_weather_updated", updated)], pipeline.RUN_REPORT))
     store.commit()
     return backfilled.select("source_file", *WEATHER_MEASURES, "updated")
 

@@ -1,8 +1,7 @@
-"""Incremental runs: growing input equals a rebuild, reruns change nothing, writes are atomic."""
+"""Versioned stores: atomic writes and upkeep; KPI rows cover every activity."""
 
 from __future__ import annotations
 
-import datetime as dt
 import tempfile
 
 import pytest
@@ -10,12 +9,9 @@ from pyspark.sql import functions as F
 
 from pacewise.operators.kpis import period_kpis
 from pacewise.plans import pipeline
-from pacewise.plans.inputs import Inputs
 from pacewise.plans.reports import enrich_activities
 from pacewise.plans.store import SnapshotStore
-from pacewise.schemas import ACTIVITIES, ACTIVITIES_CLEAN, FIT_MESSAGES, KPIS
-from pacewise.sources.recordings import list_recordings
-from tests.compare import assert_same_rows
+from pacewise.schemas import ACTIVITIES
 from tests.conftest import data_dir
 
 
@@ -23,90 +19,6 @@ def _store(spark, name="store"):
     return SnapshotStore(spark, tempfile.mkdtemp(prefix=f"pacewise-{name}-"))
 
 
-def _half(df):
-    return df.filter(F.xxhash64("source_file") % 2 == 0)
-
-
-def test_growing_input_equals_rebuild(spark):
-    inputs = Inputs(spark, data_dir())
-    folder = tempfile.mkdtemp(prefix="pacewise-grow-")
-    # First run sees half of the recordings, the second run all of them.
-    _half(inputs.samples()).write.parquet(f"{folder}/samples_half")
-    store = _store(spark, "grow")
-    store.adopt("samples", [f"{folder}/samples_half"])
-    store.adopt("headers", [f"{data_dir()}/activity_headers.parquet"])
-    store.commit()
-    weather = pipeline.merge_weather(store, inputs.table("weather_cache"), None)
-    pipeline.enrich_increment(store, weather, pipeline.RunReport())
-    store.commit()
-    first = {r["source_file"]: r for r in store.read("clean", ACTIVITIES_CLEAN).collect()}
-
-    store.adopt("samples", [f"{data_dir()}/track_samples.parquet"])
-    report = pipeline.RunReport()
-    assert pipeline.enrich_increment(store, weather, report)
-    store.commit()
-    clean = store.read("clean", ACTIVITIES_CLEAN)
-    for r in clean.collect():
-        if r["source_file"] in first:
-            assert r == first[r["source_file"]]
-    full = enrich_activities(spark, data_dir())
-    assert report.counts["activities_enriched"] == full.count() - len(first)
-    assert_same_rows(clean.select(*full.columns), full.toPandas(), ["source_file"])
-
-
-def test_rerun_rewrites_nothing(spark):
-    inputs = Inputs(spark, data_dir())
-    store = _store(spark, "rerun")
-    pipeline.bootstrap(store, f"{data_dir()}/track_samples.parquet", f"{data_dir()}/activity_headers.parquet")
-    kwargs = dict(
-        listed=None,
-        messages=inputs.table("fit_messages"),
-        cache=inputs.table("weather_cache"),
-        responses=inputs.table("weather_responses"),
-    )
-    pipeline.daily_refresh(store, **kwargs)
-    version = store.version
-    before = sorted(pipeline.kpi_rows(store).collect())
-    again = SnapshotStore(spark, store.root)
-    report = pipeline.daily_refresh(again, **kwargs)
-    assert again.version == version
-    assert report.counts["activities_enriched"] == 0
-    assert sorted(pipeline.kpi_rows(again).collect()) == before
-    clean = again.read("clean", ACTIVITIES_CLEAN)
-    rebuilt = period_kpis(clean, "week").withColumnRenamed("week", "period")
-    weekly = again.read("weekly_kpis", KPIS).drop("grain")
-    assert_same_rows(weekly, rebuilt.select(*weekly.columns).toPandas(), ["year", "period", "sport_type"])
-
-
-def test_rerun_with_rejected_files_rewrites_nothing(spark):
-    inputs = Inputs(spark, data_dir())
-    good = inputs.table("recording_files").orderBy("path").limit(3)
-    # Made-up broken uploads: a truncated copy of a real file and an unsupported archive.
-    broken = good.limit(1).select(
-        F.concat("path", F.lit("-cut.gpx")).alias("path"), "modification_time", F.lit(100).cast("long").alias("length"),
-        F.substring("content", 1, 100).alias("content"),
-    )
-    archive = good.limit(1).select(
-        F.concat("path", F.lit(".zip.gz")).alias("path"), "modification_time", "length", "content"
-    )
-    files = good.unionByName(broken).unionByName(archive)
-    listed = list_recordings(files)
-    # A made-up FIT file whose only record has no position.
-    indoor = spark.createDataFrame(
-        [("1/indoor.fit", 0, "record", dt.datetime(2024, 1, 1, 8), None, None, None, 120, None, None, None, None)],
-        FIT_MESSAGES,
-    )
-    kwargs = dict(listed=listed, messages=inputs.table("fit_messages").unionByName(indoor), cache=None, responses=None)
-    store = _store(spark, "rerun-rejects")
-    first = pipeline.daily_refresh(store, **kwargs)
-    assert first.counts["files_rejected"] == 3
-    version = store.version
-    again = SnapshotStore(spark, store.root)
-    report = pipeline.daily_refresh(again, **kwargs)
-    assert again.version == version
-    assert report.counts["files_rejected"] == 0 and report.counts["files_duplicate"] == 5
-
-
 def test_failed_run_keeps_previous_tables(spark):
     store = _store(spark, "atomic")
     store.stage("t", spark.range(3))
@@ -131,41 +43,6 @@ def test_compaction_keeps_rows_in_one_folder(spark):
     assert sorted(r[0] for r in store.read("t", "id long").collect()) == list(range(50))
 
 
-def test_prune_drops_recordings_missing_from_listing(spark):
-    store = _store(spark, "prune")
-    pipeline.bootstrap(store, f"{data_dir()}/track_samples.parquet", f"{data_dir()}/activity_headers.parquet")
-    report = pipeline.RunReport()
-    pipeline.prune_removed(store, report)
-    store.commit()
-    samples = store.read("samples", "source_file string")
-    listed = {r[0].rsplit("/", 1)[-1] for r in store.read("headers", "source_file string").collect()}
-    kept = {r[0] for r in samples.distinct().collect()}
-    assert all(k.rsplit("/", 1)[-1] in listed for k in kept)
-    assert report.counts["recordings_removed"] >= 0
-
-
-def test_prune_removes_points_clean_rows_and_kpi_counts(spark):
-    inputs = Inputs(spark, data_dir())
-    store = _store(spark, "prune-all")
-    pipeline.bootstrap(store, f"{data_dir()}/track_samples.parquet", f"{data_dir()}/activity_headers.parquet")
-    weather = pipeline.merge_weather(store, inputs.table("weather_cache"), None)
-    report = pipeline.RunReport()
-    pipeline.enrich_increment(store, weather, report)
-    pipeline.refresh_kpis(store, report)
-    store.commit()
-    removed = {r["source_file"] for r in pipeline.prune_removed(store, report).collect()}
-    assert removed, "the tables hold recordings whose file left the listing"
-    pipeline.enrich_increment(store, weather, report)
-    pipeline.refresh_kpis(store, report)
-    store.commit()
-    clean = {r[0] for r in store.read("clean", ACTIVITIES_CLEAN).select("source_file").collect()}
-    points = {r[0] for r in store.read("samples", "source_file string").distinct().collect()}
-    assert not removed & clean and not removed & points
-    weekly = store.read("weekly_kpis", KPIS).agg(F.sum("activity_count")).first()[0]
-    dated = store.read("clean", ACTIVITIES_CLEAN).filter("start_time IS NOT NULL").count()
-    assert weekly == dated
-
-
 @pytest.mark.parametrize("grain", ["week", "month"])
 def test_kpi_rows_cover_every_clean_activity(spark, grain):
     clean = enrich_activities(spark, data_dir())
@@ -174,26 +51,6 @@ def test_kpi_rows_cover_every_clean_activity(spark, grain):
     assert total == clean.filter(F.col("start_time").isNotNull()).count()
 
 
-def test_run_report_counts_match_the_jobs(spark):
-    from pacewise.plans import recordings, runs
-
-    got = {r["counter"]: r["value"] for r in runs.run_report(spark, data_dir()).collect()}
-    inputs = Inputs(spark, data_dir())
-    kpis = runs.refresh_kpi_tables(spark, data_dir())
-    want = {
-        "files_listed": recordings.listed_files(inputs).count(),
-        "files_loaded": recordings.ingest_gpx_files(spark, data_dir()).count(),
-        "files_rejected": recordings.recording_rejects(spark, data_dir()).count(),
-        "files_duplicate": 0,
-        "activities_enriched": enrich_activities(spark, data_dir()).count(),
-        "activities_weather_updated": 0,
-        "activities_unchanged": 0,
-        "weekly_kpi_rows": kpis.filter("grain = 'week'").count(),
-        "monthly_kpi_rows": kpis.filter("grain = 'month'").count(),
-    }
-    assert got == want
-
-
 def test_maintenance_keeps_rows_and_partitions(spark):
     store = _store(spark, "maintenance")
     for k in (1, 2):

@@ -58,7 +58,7 @@ def test_store_follows_the_upload_folder(spark, tmp_path):
         assert sorted(r[0] for r in store.read(name, schema).select("source_file").collect()) == sorted(want)
     points = store.read("track_points", TRACK_POINTS).select("source_file").distinct()
     assert sorted(r[0] for r in points.collect()) == sorted(want)
-    assert store.read("weekly_kpis", KPIS).agg({"activity_count": "sum"}).first()[0] == len(want)
+    assert store.read("kpis", KPIS).where("grain = 'week'").agg({"activity_count": "sum"}).first()[0] == len(want)
 
     last = list_recordings(scans.where(f"run_at = '{_night(3)}'"))
     changed = uploads.changed_since_load(store.read("loads", uploads.LOADS), last)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from pacewise.plans import weather
+from pacewise.plans import daily, weather
+from pacewise.plans.inputs import Inputs
+from pacewise.plans.tables import RunTables
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -24,42 +27,28 @@ def test_weather_job_matches_sql(spark, duck, name, key):
     assert_same_rows(job(spark, data_dir()), duck.execute(sql).df(), key)
 
 
-def test_merging_the_same_responses_again_writes_nothing(spark, tmp_path):
-    from pacewise.plans import pipeline
-    from pacewise.plans.inputs import Inputs
-    from pacewise.plans.store import SnapshotStore
+def merged(tables, cache, responses):
+    if daily.add_weather(tables, daily.Arrivals(cache=cache, responses=responses)):
+        tables.finish()
+    return sorted(daily.hourly(tables.read("weather")).collect())
+
 
+def test_merging_the_same_responses_again_writes_nothing(spark, tmp_path):
     inputs = Inputs(spark, data_dir())
-    store = SnapshotStore(spark, str(tmp_path / "store"))
-    merged = pipeline.merge_weather(store, inputs.table("weather_cache"), inputs.table("weather_responses"))
-    store.commit()
-    rows = sorted(merged.collect())
-    again = SnapshotStore(spark, store.root)
-    assert sorted(pipeline.merge_weather(again, None, inputs.table("weather_responses")).collect()) == rows
-    assert not again.has_staged()
-    assert again.commit() == store.version
+    cache, responses = inputs.table("weather_cache"), inputs.table("weather_responses")
+    tables = RunTables(spark, str(tmp_path), daily.TABLES)
+    rows = merged(tables, cache, responses)
+    again = RunTables(spark, str(tmp_path), daily.TABLES)
+    assert merged(again, cache, responses) == rows and len(again.finished) == 1
 
 
 def test_responses_merged_in_any_order_give_the_same_cache(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from pacewise.plans import pipeline
-    from pacewise.plans.inputs import Inputs
-    from pacewise.plans.store import SnapshotStore
-
     inputs = Inputs(spark, data_dir())
-    responses = inputs.table("weather_responses")
-    cache = inputs.table("weather_cache")
+    cache, responses = inputs.table("weather_cache"), inputs.table("weather_responses")
     cut = responses.agg(F.percentile_approx(F.unix_micros("requested_at"), 0.5)).first()[0]
     newer = responses.filter(F.unix_micros("requested_at") > cut)
     older = responses.filter(F.unix_micros("requested_at") <= cut)
-
-    at_once = SnapshotStore(spark, str(tmp_path / "once"))
-    want = sorted(pipeline.merge_weather(at_once, cache, responses).collect())
-
-    late = SnapshotStore(spark, str(tmp_path / "late"))
-    pipeline.merge_weather(late, cache, newer)
-    late.commit()
-    late = SnapshotStore(spark, late.root)
-    got = sorted(pipeline.merge_weather(late, None, older).collect())
-    assert got == want
+    want = merged(RunTables(spark, f"{tmp_path}/once", daily.TABLES), cache, responses)
+    late = RunTables(spark, f"{tmp_path}/late", daily.TABLES)
+    merged(late, cache, newer)
+    assert merged(late, None, older) == want
