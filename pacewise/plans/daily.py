@@ -76,7 +76,7 @@ def _month(ts: str | Column) -> Column:
     return F.date_format(ts, "yyyy-MM")
 
 
-def _months(rows: DataFrame, *columns: Column | str) -> list[str]:
+def months_of(rows: DataFrame, *columns: Column | str) -> list[str]:
     """Distinct months of some rows: at most twelve a year."""
     found = rows.select(F.explode(F.array(*columns)).alias("month")).distinct()
     return sorted(r.month for r in found.collect() if r.month is not None)
@@ -213,7 +213,7 @@ def refresh_kpis(tables: RunTables) -> dict[str, int]:
     """
     changed = tables.written("clean")
     monday = F.date_trunc("week", F.col("start_time"))
-    months = _months(changed, "start_month", _month(monday), _month(F.date_add(monday, 6)))
+    months = months_of(changed, "start_month", _month(monday), _month(F.date_add(monday, 6)))
     now = all_period_kpis(clean_activities(tables, months, written=True))
     rows = _kpi_keys(changed).join(now, KPI_KEY, "left")
     rows = rows.fillna(0, ["activity_count", "total_distance_m", "total_duration_s"])
@@ -240,7 +240,7 @@ def daily_run(
     if described is not None:
         points = tables.written("points")
         fresh = activity_rows(points, described, clustered=True).withColumn("start_month", _month("start_time")).checkpoint()
-        months = _months(fresh, "start_month")
+        months = months_of(fresh, "start_month")
         weather = tables.read("weather", months).unionByName(tables.written("weather").where(F.col("month").isin(months)))
         changes.append(attach_weather(fresh, hourly(weather)).withColumn("change", F.lit("new")))
         stored = points.groupBy("source_file").agg(F.count("*").alias("point_rows"))
@@ -253,11 +253,11 @@ def daily_run(
         gone = listed_in(known, names, exact, "left_anti").checkpoint()
         if not gone.isEmpty():
             rows.append(gone.withColumn("present", F.lit(False)))
-            old = clean_activities(tables, _months(gone, "start_month")).join(gone, "source_file", "left_semi")
+            old = clean_activities(tables, months_of(gone, "start_month")).join(gone, "source_file", "left_semi")
             changes.append(old.withColumn("change", F.lit("removed")))
     if n_weather and tables.finished:
         weather = tables.written("weather")
-        lacking = clean_activities(tables, _months(weather, "month")).where("temperature_c is null")
+        lacking = clean_activities(tables, months_of(weather, "month")).where("temperature_c is null")
         if gone is not None:
             lacking = lacking.join(gone, "source_file", "left_anti")
         filled = backfill_weather(lacking, hourly(weather)).where("updated")
