@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacewise.functions.geo import haversine_m
+from pacewise.session import shared_dir
 
 KEY = "source_file"
 
@@ -163,3 +164,37 @@ def only_recordings(points: DataFrame, source_files: Iterable[str] | None) -> Da
     if source_files is None:
         return points
     return points.filter(F.col(KEY).isin(list(source_files)))
+
+
+def cumulative_distance_in_ranges(samples: DataFrame) -> DataFrame:
+    """What ``with_cumulative_distance(valid_points(samples))`` returns, for recordings of any size.
+
+    Points are sorted into ranges over recording and file order, so a long recording takes part in several tasks. Each
+    range is summed on its own. What a range needs from those before it, the last point and the sums of a recording that
+    goes on, is one row at most, as only its first recording can have begun earlier.
+    """
+    shared_dir(samples.sparkSession)
+    unique = samples.filter(is_valid_point()).dropDuplicates([KEY, "point_seq"])
+    ranged = unique.repartitionByRange(KEY, "point_seq").withColumn("_range", F.spark_partition_id()).checkpoint()
+    following = Window.orderBy("_range")  # over one row per range
+    last = F.max_by(F.struct(KEY, "lat", "lon"), F.struct(KEY, "point_seq"))
+    ends = ranged.groupBy("_range").agg(last.alias("_end")).withColumn("_end", F.lag("_end").over(following))
+    here = Window.partitionBy("_range", KEY).orderBy("point_seq")
+    continued = F.when(F.col(f"_end.{KEY}") == F.col(KEY), F.col("_end"))
+    before = ranged.withColumn("_before", F.lag(F.struct("lat", "lon")).over(here)).join(F.broadcast(ends), "_range").withColumns(
+        {f"_prev_{c}": F.coalesce(F.col(f"_before.{c}"), continued[c]) for c in ("lat", "lon")}
+    )
+    step = F.coalesce(haversine_m("_prev_lat", "_prev_lon", F.col("lat"), F.col("lon")), F.lit(0.0))
+    stepped = before.withColumn("step_m", step)
+    earlier = Window.partitionBy(KEY).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = stepped.groupBy("_range", KEY).agg(F.sum("step_m").alias("_m"), F.count(F.lit(1)).alias("_n"))
+    carried = sums.select("_range", KEY, F.sum("_m").over(earlier).alias("_m"), F.sum("_n").over(earlier).alias("_n"))
+    carried = F.broadcast(carried.where("_n is not null"))
+    so_far = here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = stepped.withColumns({"_own_m": F.sum("step_m").over(so_far), "_own_n": F.row_number().over(here)})
+    return local.join(carried, ["_range", KEY], "left").select(
+        *samples.columns,
+        (F.col("_own_n") + F.coalesce("_n", F.lit(0)) - 1).cast("int").alias("valid_seq"),
+        "step_m",
+        (F.col("_own_m") + F.coalesce("_m", F.lit(0.0))).alias("cumulative_distance_m"),
+    )

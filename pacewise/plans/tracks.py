@@ -16,6 +16,7 @@ from pacewise.functions.labels import format_total_duration
 from pacewise.functions.metrics import bpm_band, hr_zone, pace_min_per_km, speed_kmh
 from pacewise.functions.weather import weather_key
 from pacewise.operators import activities as act
+from pacewise.operators import pacing
 from pacewise.operators import points as pts
 from pacewise.operators.duplicates import duplicate_recordings as duplicates_of
 from pacewise.operators.kpis import global_totals as totals_of
@@ -42,8 +43,8 @@ def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running great-circle distance along each recording in file order."""
-    return pts.with_cumulative_distance(_valid(spark, data_dir)).select(
+    """Running great-circle distance along each recording in file order, whatever a recording's size."""
+    return pts.cumulative_distance_in_ranges(Inputs(spark, data_dir).samples()).select(
         "source_file", "point_seq", "cumulative_distance_m"
     )
 
@@ -53,6 +54,17 @@ def point_step_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pts.with_steps(_valid(spark, data_dir)).select("source_file", "point_seq", "step_m")
 
 
+def kilometre_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time and mean heart rate of every kilometre of every recording."""
+    return pacing.kilometre_splits(pts.with_cumulative_distance(_valid(spark, data_dir)))
+
+
+def recording_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, clock faults and GPS jumps of every recording: which distances and KPIs can be trusted."""
+    inputs = Inputs(spark, data_dir)
+    return pacing.recording_quality(inputs.samples(), inputs.headers())
+
+
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start time and position, duration, distance and point count per recording."""
     return _summary(spark, data_dir).select(
@@ -320,6 +332,53 @@ SELECT source_file, valid_seq, point_seq, athlete_id, lat, lon, elevation, recor
 CUMULATIVE_DISTANCE_SQL = f"""WITH {VALID_POINTS_CTE}
 SELECT source_file, point_seq, cumulative_distance_m FROM cum"""
 
+KILOMETRE_SPLITS_SQL = f"""WITH {VALID_POINTS_CTE},
+p AS (
+  SELECT *, epoch_us(recorded_at) / 1e6 AS s, lag(cumulative_distance_m) OVER f AS d0, lag(epoch_us(recorded_at) / 1e6) OVER f AS s0
+  FROM cum WINDOW f AS (PARTITION BY source_file ORDER BY point_seq)
+),
+r AS (
+  SELECT source_file, max(cumulative_distance_m) AS total, arg_min(s, point_seq) AS first_s, arg_max(s, point_seq) AS last_s
+  FROM p GROUP BY source_file
+),
+k AS (SELECT source_file, total, first_s, last_s, unnest(range(1, CAST(ceil(total / 1000) AS BIGINT) + 1)) AS km FROM r),
+e AS (
+  SELECT k.source_file, k.km, least(1000.0, total - 1000 * (k.km - 1)) AS distance_m, first_s,
+         CASE WHEN total < 1000 * k.km THEN last_s
+              ELSE s0 + (1000 * k.km - d0) / (cumulative_distance_m - d0) * (s - s0) END AS end_s
+  FROM k LEFT JOIN p ON p.source_file = k.source_file AND p.d0 < 1000 * k.km AND p.cumulative_distance_m >= 1000 * k.km
+),
+h AS (
+  SELECT source_file, CAST(floor(cumulative_distance_m / 1000) AS BIGINT) + 1 AS km, avg(heart_rate) AS avg_heart_rate
+  FROM cum GROUP BY ALL
+)
+SELECT e.source_file, CAST(e.km AS INTEGER) AS km, distance_m,
+       end_s - coalesce(lag(end_s) OVER (PARTITION BY e.source_file ORDER BY e.km), first_s) AS seconds, avg_heart_rate
+FROM e LEFT JOIN h USING (source_file, km)"""
+
+RECORDING_QUALITY_SQL = f"""WITH {VALID_POINTS_CTE},
+n AS (
+  SELECT source_file, count(*) AS points, count(*) FILTER (lat IS NULL OR lon IS NULL) AS no_position,
+         count(*) FILTER (recorded_at IS NULL) AS no_time, count(*) FILTER (heart_rate IS NULL) AS no_heart_rate
+  FROM (SELECT DISTINCT * FROM track_samples) GROUP BY source_file
+),
+t AS (
+  SELECT source_file, step_m,
+         (epoch_us(recorded_at) - lag(epoch_us(recorded_at)) OVER (PARTITION BY source_file ORDER BY point_seq)) / 1e6 AS s
+  FROM steps
+),
+q AS (
+  SELECT source_file, count(*) FILTER (s < 0) AS clock_back, greatest(max(s), 0) AS longest_gap_s,
+         count(*) FILTER (s >= 0 AND step_m / greatest(s, 1) * 3.6 > 80) AS jumps,
+         sum(step_m) FILTER (s >= 0 AND step_m / greatest(s, 1) * 3.6 > 80) AS jump_m
+  FROM t GROUP BY source_file
+)
+SELECT n.source_file, points, (SELECT count(*) FROM track_samples s WHERE s.source_file = n.source_file) - points AS repeated_rows,
+       no_position, no_time, no_heart_rate, coalesce(clock_back, 0) AS clock_back, coalesce(longest_gap_s, 0.0) AS longest_gap_s,
+       coalesce(jumps, 0) AS jumps, coalesce(jump_m, 0.0) AS jump_m,
+       n.source_file IN (SELECT source_file FROM activity_headers) AS has_header
+FROM n LEFT JOIN q USING (source_file)"""
+
 POINT_STEP_DISTANCE_SQL = f"""WITH {VALID_POINTS_CTE}
 SELECT source_file, point_seq, step_m FROM steps"""
 

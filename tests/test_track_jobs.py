@@ -11,6 +11,8 @@ from tests.conftest import data_dir
 CASES = [
     ("valid_points", ["source_file", "valid_seq"]),
     ("cumulative_distance", ["source_file", "point_seq"]),
+    ("kilometre_splits", ["source_file", "km"]),
+    ("recording_quality", ["source_file"]),
     ("point_step_distance", ["source_file", "point_seq"]),
     ("activity_summary", ["source_file"]),
     ("heart_rate_stats", ["source_file"]),
