@@ -45,7 +45,11 @@ from pacewise.sources.weather import read_weather_cache, weather_hourly_rows
 DESCRIBED = "source_file string, name string, sport_type string, reason string"
 TABLES = {
     "points": Table(TRACK_SAMPLES, key="source_file", order=("point_seq",)),
-    "recordings": Table(f"{DESCRIBED}, point_rows long, start_month string, present boolean", key="source_file"),
+    "recordings": Table(
+        f"{DESCRIBED}, modified timestamp, digest string, loaded_at timestamp, point_rows long, start_month string, "
+        "present boolean",
+        key="source_file",
+    ),
     "weather": Table(f"{WEATHER_HOURLY}, requested_at timestamp, month string", partition="month"),
     # change: "new", "weather" (filled in later) or "removed"
     "clean": Table(f"{ACTIVITIES_CLEAN}, change string, start_month string", partition="start_month"),
@@ -86,29 +90,31 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def stored_points(tables: RunTables) -> DataFrame:
-    """Track samples of all recordings that are still there, bucketed by ``source_file``."""
+def stored_points(tables: RunTables, as_of: int | None = None) -> DataFrame:
+    """Track samples of all recordings that are there (after the run ``as_of``), bucketed by ``source_file``."""
     newest = F.max("run").over(Window.partitionBy("source_file"))
-    known = tables.read("recordings").withColumn("newest", newest)
+    known = tables.read("recordings", as_of=as_of).withColumn("newest", newest)
     replaced = known.where("run < newest or not present").select("source_file", "run")
-    return tables.read("points").join(replaced, ["source_file", "run"], "left_anti").drop("run")
+    return tables.read("points", as_of=as_of).join(replaced, ["source_file", "run"], "left_anti").drop("run")
 
 
-def recordings(tables: RunTables) -> DataFrame:
-    """One row per upload that is still there, rejected ones included."""
-    return latest(tables.read("recordings"), ["source_file"]).where("present")
+def recordings(tables: RunTables, as_of: int | None = None) -> DataFrame:
+    """One row per upload that is there (after the run ``as_of``), rejected ones included."""
+    return latest(tables.read("recordings", as_of=as_of), ["source_file"]).where("present")
 
 
-def clean_activities(tables: RunTables, months: list[str] | None = None, written: bool = False) -> DataFrame:
+def clean_activities(
+    tables: RunTables, months: list[str] | None = None, written: bool = False, as_of: int | None = None
+) -> DataFrame:
     """The clean activities, of all months or the given ones; ``written`` includes those of the unfinished run."""
-    rows = tables.read("clean", months)
+    rows = tables.read("clean", months, as_of)
     rows = rows.unionByName(tables.written("clean")) if written else rows
     return latest(rows, ["source_file"]).where("change != 'removed'")
 
 
-def kpis(tables: RunTables) -> DataFrame:
-    """Weekly and monthly KPI rows as they are now."""
-    return latest(tables.read("kpis"), KPI_KEY).where("activity_count > 0")
+def kpis(tables: RunTables, as_of: int | None = None) -> DataFrame:
+    """Weekly and monthly KPI rows as they are now, or were after the run ``as_of``."""
+    return latest(tables.read("kpis", as_of=as_of), KPI_KEY).where("activity_count > 0")
 
 
 def hourly(rows: DataFrame) -> DataFrame:
@@ -140,7 +146,7 @@ def add_recordings(
 ) -> tuple[DataFrame | None, dict[str, int]]:
     """Decode uploads that aren't ``known`` and store their points. Recordings parsed elsewhere must be ``listed``.
 
-    Returns one row for each of them (see ``DESCRIBED``), and the counts of listed files.
+    Returns one row for each of them (see ``DESCRIBED``) with the file's time and digest, and the counts of listed files.
     """
     points, described, counts = [], [], {"files_listed": 0, "files_duplicate": 0}
     if new.samples is not None:
@@ -150,6 +156,10 @@ def add_recordings(
             headers = header_fields(new.headers).toDF("source_file", "name", "sport_type").withColumn("reason", F.lit(None))
             points.append(listed(samples))
             described.append(headers.join(with_points, "source_file", "left_anti"))
+    if new.listed is not None:  # a rejected upload that was saved again gets another try
+        saved = new.listed.select("source_file", "modification_time")
+        again = known.where("reason is not null").join(saved, "source_file").where("modified < modification_time")
+        known = known.join(again, "source_file", "left_anti")
     known = known.select("source_file")
     messages = new.messages
     if new.listed is not None:
@@ -180,7 +190,13 @@ def add_recordings(
         return None, counts
     columns = TABLES["points"].names()
     tables.write("points", _union([p.select(*columns) for p in points]))
-    return _union(described).checkpoint(), counts
+    about = _union(described)
+    if new.listed is None:
+        return about.withColumns({"modified": F.lit(None), "digest": F.lit(None)}).checkpoint(), counts
+    files = new.listed.join(known, "source_file", "left_anti").select(
+        "source_file", F.col("modification_time").alias("modified"), F.sha2("content", 256).alias("digest")
+    )
+    return about.join(files, "source_file", "left").checkpoint(), counts
 
 
 def file_name(exact: bool) -> Column:
@@ -221,15 +237,23 @@ def refresh_kpis(tables: RunTables) -> dict[str, int]:
 
 
 def daily_run(
-    tables: RunTables, new: Arrivals, present: list[DataFrame] | None = None, exact: bool = False
+    tables: RunTables,
+    new: Arrivals,
+    present: list[DataFrame] | None = None,
+    exact: bool = False,
+    again: DataFrame | None = None,
+    at: Column | None = None,
 ) -> dict[str, int]:
     """Take in what is new, remove recordings that none of the listings ``present`` has (see ``file_name``), update all tables.
 
     Returns the run's counters. Without any change, no table is written. Activities that are stored stay as they are, but
-    for missing weather that has come in.
+    for missing weather that has come in, and those of the recordings ``again``: these are replaced by what is given.
+    A run that was due ``at`` a time is recorded even if it changes nothing.
     """
     shared_dir(tables.spark)
-    known = recordings(tables)
+    known = everything = recordings(tables)
+    if again is not None:
+        known = everything.join(again, "source_file", "left_anti")
     names = _union([p.select(file_name(exact)) for p in present]).distinct() if present else None
     n_weather = add_weather(tables, new)
     described, counts = add_recordings(
@@ -246,8 +270,12 @@ def daily_run(
         stored = points.groupBy("source_file").agg(F.count("*").alias("point_rows"))
         rows.append(
             stored.join(described, "source_file", "full").join(fresh.select("source_file", "start_month"), "source_file", "left")
-            .withColumn("present", F.lit(True)).fillna(0, ["point_rows"])
+            .withColumns({"present": F.lit(True), "loaded_at": F.lit(None) if at is None else at}).fillna(0, ["point_rows"])
         )
+    if again is not None:
+        replaced = everything.join(again, "source_file", "left_semi")
+        old = clean_activities(tables, months_of(replaced, "start_month")).join(again, "source_file", "left_semi")
+        changes.append(old.withColumn("change", F.lit("removed")))
     gone = None
     if names is not None and tables.finished:
         gone = listed_in(known, names, exact, "left_anti").checkpoint()
@@ -280,11 +308,11 @@ def daily_run(
         )
         if counts["rows"]:
             counts |= refresh_kpis(tables)
-    stored = known.where("start_month is not null").count() if tables.finished else 0
+    stored = everything.where("start_month is not null").count() if tables.finished else 0
     counts["activities_unchanged"] = stored - counts["activities_weather_updated"] - counts.pop("activities_removed", 0)
     del counts["rows"]
-    if n_weather or any(counts[c] for c in CHANGES):
+    if n_weather or at is not None or any(counts[c] for c in CHANGES):
         report = tables.spark.createDataFrame(list(counts.items()), TABLES["reports"].columns)
         tables.write("reports", report)
-        tables.finish()
+        tables.finish(at=at)
     return counts

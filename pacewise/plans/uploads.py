@@ -1,86 +1,51 @@
 """Stored activities kept in step with the upload folder, one scheduled run after another.
 
-The store of these jobs holds ``activities`` and ``track_points`` as the ingest writes them, ``loads`` (when each
-activity was loaded, and from which bytes), ``clean`` rows, both KPI tables, the ``rejects`` of the runs and the runs
-already handled. Each run commits all of its changes at once; a run handled before is skipped.
+Each run is a daily run (``plans.daily``) over the files that it found, recorded with the time it was due; a run handled
+before is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacewise.functions.paths import base_name
-from pacewise.plans import pipeline
-from pacewise.plans.enrich import clean_activities
-from pacewise.plans.ingest import decoded_gpx, fit_messages_of, ingest, reject_reasons
+from pacewise.plans import daily
+from pacewise.plans.ingest import decoded_gpx, fit_messages_of, reject_reasons
 from pacewise.plans.inputs import Inputs
-from pacewise.plans.recordings import new_store
-from pacewise.plans.store import SnapshotStore
-from pacewise.schemas import ACTIVITIES, ACTIVITIES_CLEAN, TRACK_POINTS
+from pacewise.plans.tables import RunTables
 from pacewise.session import shared_dir
 from pacewise.sources.recordings import UPLOAD_ROOT, list_recordings
 
-LOADS = "source_file string, loaded_at timestamp, digest string"
-HANDLED_RUNS = "run_at timestamp"
 
-# Tables with rows per recording, and the columns they are partitioned by.
-PER_RECORDING = {
-    "activities": (ACTIVITIES, ["start_month"]),
-    "track_points": (TRACK_POINTS, None),
-    "loads": (LOADS, None),
-    "clean": (ACTIVITIES_CLEAN, None),
-}
+def sync_runs(tables: RunTables, scans: DataFrame, root: str = UPLOAD_ROOT) -> None:
+    """Handle the runs of ``scans`` that the tables have not seen, oldest first; each sees only its own files.
 
+    A run loads new uploads and removes activities whose base name no listed file has, so moving a file to another folder
+    removes nothing. Activities that stay are left as loaded, whatever became of their file.
+    """
+    due = scans.select("run_at").distinct().join(tables.times().withColumnRenamed("at", "run_at"), "run_at", "left_anti")
+    for (micros,) in due.select(F.unix_micros("run_at").alias("us")).orderBy("us").collect():  # one row per run
+        at = F.timestamp_micros(F.lit(micros))
+        listed = list_recordings(scans.where(F.col("run_at") == at), root)
+        daily.daily_run(tables, daily.Arrivals(listed=listed), [listed], at=at)
 
-def _digest() -> Column:
-    return F.sha2("content", 256)
 
+def loads(tables: RunTables) -> DataFrame:
+    """``source_file``, ``loaded_at`` and ``digest`` of the bytes it was loaded from, for every stored activity."""
+    stored = daily.recordings(tables).where("start_month is not null")
+    return stored.select("source_file", "loaded_at", "digest")
 
-def sync_run(store: SnapshotStore, files: DataFrame, run_at: Column, weather: DataFrame | None = None, root: str = UPLOAD_ROOT) -> None:
-    """One scheduled run over the files it found: load new uploads, remove deleted ones, refresh clean rows and KPIs.
 
-    An activity goes when no listed file has its base name any more, so moving a file to another folder removes nothing.
-    Activities that stay are left as loaded, whatever became of their file. ``weather`` is hourly weather for the clean
-    rows; without it their measures are NULL.
-    """
-    listed = list_recordings(files, root)
-    stored = store.read("loads", LOADS).select("source_file")
-    fresh = listed.join(stored, "source_file", "left_anti")
-    names = listed.select(base_name().alias("_base")).distinct()
-    gone = stored.withColumn("_base", base_name()).join(names, "_base", "left_anti").select("source_file")
-    gone = store.temporary("_gone", gone)
-    changed = not gone.isEmpty()
-    if not fresh.select("source_file").isEmpty():
-        ingest(store, fresh, replace=False, commit=False)
-        loaded = store.added("activities", ACTIVITIES)
-        if not loaded.isEmpty():
-            changed = True
-            bytes_of = fresh.select("source_file", run_at.alias("loaded_at"), _digest().alias("digest"))
-            store.append("loads", bytes_of.join(loaded.select("source_file"), "source_file", "left_semi"))
-            clean = clean_activities(store.added("track_points", TRACK_POINTS), loaded, weather)
-            store.append("clean", clean)
-    if not gone.isEmpty():
-        for name, (schema, partition_by) in PER_RECORDING.items():
-            store.remove(name, schema, gone, partition_by)
-    if changed:
-        pipeline.refresh_kpis(store)
-    store.append("handled_runs", store.spark.range(1).select(run_at.alias("run_at")))
-    store.commit()
-
-
-def sync_runs(store: SnapshotStore, scans: DataFrame, root: str = UPLOAD_ROOT) -> None:
-    """Handle the runs of ``scans`` that the store has not seen, oldest first; each sees only its own files."""
-    due = scans.select("run_at").distinct().join(store.read("handled_runs", HANDLED_RUNS), "run_at", "left_anti")
-    for (micros,) in due.select(F.unix_micros("run_at").alias("us")).orderBy("us").collect():  # one row per run
-        run_at = F.timestamp_micros(F.lit(micros))
-        sync_run(store, scans.filter(F.col("run_at") == run_at), run_at, root=root)
+def _synced(spark: SparkSession, scans: DataFrame, store_root: str | None) -> RunTables:
+    tables = RunTables(spark, store_root or f"{shared_dir(spark)}/upload-sync-{uuid.uuid4().hex[:12]}", daily.TABLES)
+    sync_runs(tables, scans)
+    return tables
 
 
-def _synced_store(spark: SparkSession, scans: DataFrame, store_root: str | None) -> SnapshotStore:
-    store = SnapshotStore(spark, store_root) if store_root else new_store(spark, "upload-sync")
-    sync_runs(store, scans)
-    return store
+def _last_listing(scans: DataFrame) -> DataFrame:
+    return list_recordings(scans.join(scans.agg(F.max("run_at").alias("run_at")), "run_at", "left_semi"))
 
 
 def nightly_upload_sync(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -88,16 +53,24 @@ def nightly_upload_sync(spark: SparkSession, data_dir: str, store_root: str | No
 
     Scheduled runs pass the same ``store_root`` each time; only runs not handled before are then worked through.
     """
-    store = _synced_store(spark, Inputs(spark, data_dir).table("upload_scans"), store_root)
-    return store.read("activities", ACTIVITIES).join(store.read("loads", LOADS), "source_file").select(
+    tables = _synced(spark, Inputs(spark, data_dir).table("upload_scans"), store_root)
+    return daily.clean_activities(tables).join(loads(tables), "source_file").select(
         "source_file", "loaded_at", "start_time", "duration_s", "total_distance_m", "point_count"
     )
 
 
-def changed_since_load(loads: DataFrame, listed: DataFrame) -> DataFrame:
+def kpi_changes(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """The KPI rows that each scheduled run touched, with their values after it, so that reports refresh only those."""
+    tables = _synced(spark, Inputs(spark, data_dir).table("upload_scans"), store_root)
+    return tables.read("kpis").where("added + removed > 0").join(tables.times(), "run").select(
+        F.col("at").alias("run_at"), *daily.KPI_KEY, "added", "removed", "activity_count", "total_distance_m", "total_duration_s"
+    )
+
+
+def changed_since_load(stored: DataFrame, listed: DataFrame) -> DataFrame:
     """Stored activities whose listed file has other bytes now, with the reason if these would be rejected."""
     shared_dir(listed.sparkSession)
-    now = listed.join(loads, "source_file").filter(_digest() != F.col("digest"))
+    now = listed.join(stored, "source_file").where(F.sha2("content", 256) != F.col("digest"))
     changed = now.drop("loaded_at", "digest")
     reasons = reject_reasons(changed, decoded_gpx(changed).checkpoint(), fit_messages_of(changed))
     return now.join(reasons, "source_file", "left").select(
@@ -108,23 +81,72 @@ def changed_since_load(loads: DataFrame, listed: DataFrame) -> DataFrame:
 def changed_uploads(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Stored activities whose upload was edited or damaged after loading, as the last scheduled run found it."""
     scans = Inputs(spark, data_dir).table("upload_scans")
-    store = _synced_store(spark, scans, store_root)
-    last = scans.join(scans.agg(F.max("run_at").alias("run_at")), "run_at", "left_semi")
-    return changed_since_load(store.read("loads", LOADS), list_recordings(last))
+    return changed_since_load(loads(_synced(spark, scans, store_root)), _last_listing(scans))
+
+
+def reload_changed(tables: RunTables, listed: DataFrame, source_files: list[str] | None = None) -> DataFrame:
+    """Load edited uploads again, all or the chosen ones; damaged ones keep their stored activity.
+
+    Activity, points, and KPI rows change in one run. Returns the new activities with when and what was stored before.
+    """
+    changed = changed_since_load(loads(tables), listed).where("reason is null")
+    if source_files is not None:
+        changed = changed.where(F.col("source_file").isin(source_files))
+    before = daily.clean_activities(tables).join(changed, "source_file").select(
+        "source_file", F.col("loaded_at").alias("previous_loaded_at"),
+        F.col("total_distance_m").alias("previous_distance_m"), F.col("point_count").alias("previous_point_count"),
+    ).checkpoint()
+    if not before.isEmpty():
+        again = before.select("source_file")
+        edited = listed.join(again, "source_file", "left_semi")
+        daily.daily_run(tables, daily.Arrivals(listed=edited), again=again, at=F.current_timestamp())
+    return daily.clean_activities(tables).join(before, "source_file").select(
+        "source_file", "start_time", "duration_s", "total_distance_m", "point_count",
+        "previous_loaded_at", "previous_distance_m", "previous_point_count",
+    )
+
+
+def reload_changed_uploads(
+    spark: SparkSession, data_dir: str, store_root: str | None = None, source_files: list[str] | None = None
+) -> DataFrame:
+    """Make stored activities, points and KPIs follow the files as the last scheduled run found them."""
+    scans = Inputs(spark, data_dir).table("upload_scans")
+    return reload_changed(_synced(spark, scans, store_root), _last_listing(scans), source_files)
+
+
+def expire_versions(tables: RunTables, keep: int = 1) -> tuple[int, list[str]]:
+    """Keep the newest ``keep`` versions of the stored tables; returns how many are left, and folders still to delete.
+
+    Each run that changed the activities left a version. See ``RunTables.rebase`` for what is deleted.
+    """
+    if keep < 1:
+        raise ValueError("the newest version always stays")
+    runs = sorted(r.run for r in tables.read("clean").select("run").distinct().collect())  # one number per run
+    if len(runs) <= keep:
+        return len(runs), []
+    as_of = runs[-keep]
+    present = {
+        "points": daily.stored_points(tables, as_of),
+        "recordings": daily.recordings(tables, as_of),
+        "clean": daily.clean_activities(tables, as_of=as_of),
+        "kpis": daily.kpis(tables, as_of),
+        "weather": tables.read("weather", as_of=as_of),
+        "reports": tables.read("reports", as_of=as_of),
+    }
+    return keep, tables.rebase(as_of, present)
 
 
 def expire_table_versions(spark: SparkSession, data_dir: str, keep: int = 1, store_root: str | None = None) -> DataFrame:
     """Maintenance after the scheduled runs: keep the newest ``keep`` versions of each table, delete older ones.
 
-    Returns the versions left and the current rows of the two raw tables. See ``SnapshotStore.expire`` for what is deleted.
+    Returns the versions left and the current rows of activities and points.
     """
-    store = _synced_store(spark, Inputs(spark, data_dir).table("upload_scans"), store_root)
-    store.expire(keep)
-    versions = store.versions()
-    counts = [
-        store.read(name, PER_RECORDING[name][0]).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.lit(len(versions.get(name, {}))).alias("versions_left"), "row_count"
-        )
-        for name in ("activities", "track_points")
-    ]
-    return counts[0].unionByName(counts[1])
+    tables = _synced(spark, Inputs(spark, data_dir).table("upload_scans"), store_root)
+    left, _ = expire_versions(tables, keep)
+    activities = daily.clean_activities(tables)
+    return activities.agg(F.count("*").alias("a"), F.coalesce(F.sum("point_count"), F.lit(0)).alias("p")).select(
+        F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit(left).alias("versions_left"), F.col(c).alias("row_count"))
+            for name, c in (("activities", "a"), ("track_points", "p"))
+        ]))
+    )

@@ -9,11 +9,13 @@ from collections import defaultdict
 import duckdb
 import pytest
 
-from pacewise.plans import uploads
-from pacewise.plans.store import SnapshotStore
-from pacewise.schemas import ACTIVITIES, ACTIVITIES_CLEAN, KPIS, TRACK_POINTS, UPLOAD_SCANS
+from pacewise.operators.kpis import all_period_kpis
+from pacewise.plans import daily, uploads
+from pacewise.plans.tables import RunTables
+from pacewise.schemas import UPLOAD_SCANS
 from pacewise.sources.recordings import list_recordings
 from tests import gpx_reference
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tests.test_gpx_ingest import NO_TIME_FIRST, NORTHWARD, ROOT
 
@@ -30,8 +32,8 @@ def _scans(spark, nights):
     return spark.createDataFrame(rows, UPLOAD_SCANS)
 
 
-def _loads(store):
-    return {r.source_file: r.loaded_at for r in store.read("loads", uploads.LOADS).collect()}
+def _loads(tables):
+    return {r.source_file: r.loaded_at for r in uploads.loads(tables).collect()}
 
 
 def test_store_follows_the_upload_folder(spark, tmp_path):
@@ -48,20 +50,18 @@ def test_store_follows_the_upload_folder(spark, tmp_path):
     })
     root = f"{tmp_path}/store"
     for last in (0, 2, 3, 3):  # the fourth call finds no new run
-        store = SnapshotStore(spark, root)
-        uploads.sync_runs(store, scans.where(f"run_at <= '{_night(last)}'"))
-    assert store.version == 4
+        tables = RunTables(spark, root, daily.TABLES, buckets=4)
+        uploads.sync_runs(tables, scans.where(f"run_at <= '{_night(last)}'"))
+    assert len(tables.finished) == 4
     want = {f"7/{n}.gpx": _night(0) for n in ("kept", "edited", "restored", "broken", "moved")}
     want |= {"8/moved.gpx": _night(1), "7/again.gpx": _night(2), "7/mended.gpx": _night(2)}
-    assert _loads(store) == want
-    for name, schema in (("activities", ACTIVITIES), ("clean", ACTIVITIES_CLEAN)):
-        assert sorted(r[0] for r in store.read(name, schema).select("source_file").collect()) == sorted(want)
-    points = store.read("track_points", TRACK_POINTS).select("source_file").distinct()
-    assert sorted(r[0] for r in points.collect()) == sorted(want)
-    assert store.read("kpis", KPIS).where("grain = 'week'").agg({"activity_count": "sum"}).first()[0] == len(want)
+    assert _loads(tables) == want
+    for rows in (daily.clean_activities(tables), daily.stored_points(tables).select("source_file").distinct()):
+        assert sorted(r.source_file for r in rows.collect()) == sorted(want)
+    assert daily.kpis(tables).where("grain = 'week'").agg({"activity_count": "sum"}).first()[0] == len(want)
 
     last = list_recordings(scans.where(f"run_at = '{_night(3)}'"))
-    changed = uploads.changed_since_load(store.read("loads", uploads.LOADS), last)
+    changed = uploads.changed_since_load(uploads.loads(tables), last)
     saved = _night(3) - dt.timedelta(hours=1)
     assert sorted(tuple(r) for r in changed.collect()) == [
         ("7/broken.gpx", _night(0), saved, "first_point_without_time"), ("7/edited.gpx", _night(0), saved, None),
@@ -87,41 +87,62 @@ def test_given_scans_match_a_plain_replay(spark):
         assert (r.duration_s, r.total_distance_m) == pytest.approx((want["duration_s"], want["total_distance_m"]))
 
 
-def test_removal_rewrites_only_the_folders_that_hold_the_rows(spark, tmp_path):
-    store = SnapshotStore(spark, f"{tmp_path}/store")
-    for k in range(3):
-        store.append("t", spark.range(k * 10, k * 10 + 10))
-    store.commit()
-    before = store.tables()["t"]
-    assert not store.remove("t", "id long", spark.range(90, 99))
-    assert store.remove("t", "id long", spark.range(12, 14))
-    store.commit()
-    assert set(before) - set(store.tables()["t"]) == {before[1]}
-    assert sorted(r[0] for r in store.read("t", "id long").collect()) == [i for i in range(30) if i not in (12, 13)]
+def test_edited_uploads_are_loaded_again(spark, tmp_path):
+    longer = NORTHWARD.replace(b"</trkseg>", b"""<trkpt lat="45.9" lon="7.0"><time>2024-05-01T09:00:00Z</time></trkpt></trkseg>""", 1)
+    scans = _scans(spark, {
+        "7/kept.gpx": [NORTHWARD] * 2, "7/edited.gpx": [NORTHWARD, longer], "7/other.gpx": [NORTHWARD, longer],
+        "7/broken.gpx": [NORTHWARD, NO_TIME_FIRST],
+    })
+    tables = RunTables(spark, str(tmp_path), daily.TABLES, buckets=4)
+    uploads.sync_runs(tables, scans)
+    last = list_recordings(scans.where(f"run_at = '{_night(1)}'"))
+    before = {r.source_file: r for r in daily.clean_activities(tables).collect()}
+    for chosen, want in ((["7/edited.gpx", "7/unknown.gpx"], {"7/edited.gpx"}), (None, {"7/other.gpx"}), (None, set())):
+        rows = {r.source_file: r for r in uploads.reload_changed(tables, last, chosen).collect()}
+        assert set(rows) == want
+        for f, r in rows.items():
+            assert r.previous_loaded_at == _night(0) and r.previous_distance_m == before[f].total_distance_m
+            assert r.point_count == r.previous_point_count + 1 and r.total_distance_m > r.previous_distance_m
+    assert [r.source_file for r in uploads.changed_since_load(uploads.loads(tables), last).collect()] == ["7/broken.gpx"]
+    clean = daily.clean_activities(tables)
+    assert {r.source_file for r in clean.collect()} == set(before)
+    assert daily.stored_points(tables).count() == clean.agg({"point_count": "sum"}).first()[0]
+    want = all_period_kpis(clean)
+    assert_same_rows(daily.kpis(tables).select(*want.columns), want.toPandas(), daily.KPI_KEY)
+
+
+def test_kpi_changes_add_up(spark, tmp_path):
+    changes = uploads.kpi_changes(spark, data_dir(), str(tmp_path)).toPandas().sort_values("run_at")
+    tables = RunTables(spark, str(tmp_path), daily.TABLES)
+    assert not changes.duplicated(["run_at", *daily.KPI_KEY]).any() and (changes.removed > 0).any()
+    total = (changes.added - changes.removed).groupby([changes[c] for c in daily.KPI_KEY]).cumsum()
+    assert (total == changes.activity_count).all() and (changes.total_distance_m[total == 0] == 0).all()
+    newest = changes.drop_duplicates(daily.KPI_KEY, keep="last").query("activity_count > 0")
+    columns = [*daily.KPI_KEY, "activity_count", "total_distance_m", "total_duration_s"]
+    assert_same_rows(daily.kpis(tables).select(*columns), newest[columns], daily.KPI_KEY)
 
 
 def test_expired_versions_lose_only_their_own_data(spark, tmp_path):
-    root = f"{tmp_path}/store"
-    store = SnapshotStore(spark, root)
-    for k in range(4):
-        store.append("grown", spark.range(k, k + 1))
-        if k < 2:
-            store.stage("replaced", spark.range(k + 1))
-        store.commit()
-    reader = store.read("grown", "id long")
-    assert {n: len(v) for n, v in store.versions().items()} == {"grown": 4, "replaced": 2}
-    assert store.expire(2) == [] and {n: len(v) for n, v in store.versions().items()} == {"grown": 2, "replaced": 2}
-    assert store.expire(1) == [] and len(os.listdir(f"{root}/replaced")) == 1 and len(os.listdir(f"{root}/grown")) == 4
-    version = store.version
-    assert store.expire(1) == [] and store.version == version
-    assert reader.count() == 4 and store.read("replaced", "id long").count() == 2
-
-    store.stage("replaced", spark.range(5))
-    store.commit()
-    later = SnapshotStore(spark, root)  # another session: it deletes nothing that it did not write
-    left = later.expire(1)
-    assert len(left) == 1 and os.path.isdir(left[0])
-    assert {n: len(v) for n, v in later.versions().items()} == {"grown": 1, "replaced": 1}
+    scans = _scans(spark, {f"7/{k}.gpx": [NORTHWARD if k <= i < k + 2 else None for i in range(3)] for k in range(3)})
+    tables = RunTables(spark, str(tmp_path), daily.TABLES, buckets=2)
+    uploads.sync_runs(tables, scans)
+    runs = len(tables.finished)
+    before = [sorted(map(str, f(tables).drop("run").collect())) for f in (daily.clean_activities, daily.kpis, daily.stored_points)]
+
+    def same():
+        return before == [
+            sorted(map(str, f(tables).drop("run").collect())) for f in (daily.clean_activities, daily.kpis, daily.stored_points)
+        ]
+
+    assert runs == 3 and uploads.expire_versions(tables, 9) == (3, [])
+    assert uploads.expire_versions(tables, 2) == (2, []) and same()
+    assert sum(f.startswith("run=") for f in os.listdir(f"{tmp_path}/clean")) == 2
+    tables = RunTables(spark, str(tmp_path), daily.TABLES, buckets=2)  # another run: it deletes nothing that it did not write
+    left, folders = uploads.expire_versions(tables)
+    assert left == 1 and any(os.path.isdir(f) for f in folders) and same()
+    assert uploads.expire_versions(tables) == (1, []) and same()
+    uploads.sync_runs(tables, scans)
+    assert len(tables.finished) == 1
 
 
 def test_expiry_job_counts_rows_of_the_newest_version(spark, tmp_path):
