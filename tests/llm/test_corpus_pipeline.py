@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import data_dir
@@ -40,6 +41,19 @@ def test_each_stage_takes_effect(spark, folder):
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, folder).collect()) == [1, 6, 7]
 
 
+def test_other_columns_and_repeated_ids_come_through(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id in (1, 6)")
+    docs = docs.unionByName(docs.where("doc_id = 6").withColumn("text", F.lit(" ".join(WORDS[250:290]) + "\nParis")))
+    extra = ["score", "leaks", "_raw", "_row", "_text", "_before", "spans", "lang_pred"]
+    docs = docs.withColumns({c: F.concat(F.lit(f"{c} of "), "doc_id") for c in extra})
+    spark.createDataFrame([(1, "Paris")], "item_id long, text string").write.mode("overwrite").parquet(f"{folder}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+    rows = docs.collect()
+    assert sorted(r.doc_id for r in rows) == [1, 6, 6] and {r.text[:7] for r in rows if r.doc_id == 6} == {WORDS[60] + " " + WORDS[61][:3], WORDS[250] + " " + WORDS[251][:3]}
+    assert all(r[c] == f"{c} of {r.doc_id}" for r in rows for c in extra)
+
+
 def test_documents_without_any_language_label_are_kept(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("doc_id", "text", "null :: string as lang", "source", "n_chars")
     kept = corpus_pipeline.known_language(spark, docs, folder).collect()
