@@ -14,8 +14,6 @@ GROWING = {
     "track_points": (TRACK_POINTS, None),
     "clean": (ACTIVITIES_CLEAN, None),
     "rejects": (REJECTS, None),
-    "loads": ("source_file string, loaded_at timestamp, digest string", None),
-    "handled_runs": ("run_at timestamp", None),
     "run_rejects": ("run_at timestamp, source_file string, reason string", None),
     "checked_runs": ("run_at timestamp", None),
 }
