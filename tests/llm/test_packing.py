@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -41,6 +42,11 @@ def test_plan_places_each_item_once(seed):
     assert {n: sorted(r) for n, r in ranks.items()} == {n: [*range(c)] for n, c in counts.items()}
     used, least = check_layout(rows, capacity), -(-sum(n * c for n, c in counts.items()) // capacity)
     assert used <= least * 11 / 9 + 1
+    rooms = []  # plain best fit, one item at a time: always into the fullest sequence that has room
+    for length in sorted(counts.elements(), reverse=True):
+        at = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(at) if at < len(rooms) else capacity) - length)
+    assert used == len(rooms)
 
 
 def test_documents_keep_all_their_tokens(spark):
