@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pacewise.session import shared_dir
 
+SPREAD = 8
+
 
 def _lower(edges: DataFrame) -> DataFrame:
     """Each edge once, from its larger to its smaller end."""
@@ -15,10 +17,14 @@ def _lower(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Every node ties its larger neighbours to the smallest node it knows."""
-    both = edges.union(edges.select("v", "u"))
-    least = both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m"))
-    return _lower(both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+    """Every node ties its larger neighbours to the smallest node it knows.
+
+    The edges of a node are spread over `SPREAD` join keys, so the centre of a large star is no task of its own.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    least = edges.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("m")).withColumn("part", parts)
+    spread = edges.withColumn("part", F.pmod(F.hash("u"), F.lit(SPREAD)))
+    return _lower(spread.join(least, ["v", "part"], "left").select("u", F.coalesce("m", "v").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

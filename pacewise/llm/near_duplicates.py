@@ -3,9 +3,10 @@
 1. Documents with equal shingle sets count as one from the start.
 2. MinHash bands give buckets, and buckets that share a document join into a cluster. Documents of different clusters
    share no band; at the threshold that befalls one pair in 400,000.
-3. Within a cluster, pairs are compared hash by hash in batches. A pair is dropped as soon as the posterior probability
-   that it reaches the threshold falls below `MISS`; survivors are verified on their full sets. Documents that a
-   verified chain of links already joins need no further comparison.
+3. Within a cluster, pairs are compared in batches of 64 hashes, of which two bits each are read. A pair is dropped as
+   soon as the posterior probability that it reaches the threshold falls below `MISS`; survivors are compared by their
+   whole hashes, then verified on their full sets. Documents that a verified chain of links already joins need no
+   further comparison.
 4. The verified links' connected components are the groups.
 """
 
@@ -51,15 +52,27 @@ def _bands(sign: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def least_matches(n: int, miss: float = MISS) -> int:
+def least_matches(n: int, chance: float = 0, miss: float = MISS) -> int:
     """Equal hashes among n that keep a pair: with fewer, it reaches the threshold with probability below `miss`.
 
-    From a uniform prior, m equal hashes of n leave the similarity a Beta(m + 1, n - m + 1) distribution, whose upper
-    tail is a binomial sum.
+    Hashes of different shingles are equal by `chance`, so a pair of similarity s has equal ones at a rate of
+    s + (1 - s) * chance. From a uniform prior over these rates, m equal hashes of n leave a Beta(m + 1, n - m + 1)
+    distribution above `chance`, whose upper tails are binomial sums.
     """
-    p = THRESHOLD[0] / THRESHOLD[1]
-    tail = accumulate(comb(n + 1, i) * p**i * (1 - p) ** (n + 1 - i) for i in range(n + 2))
-    return next(m for m, below in enumerate(tail) if below >= miss)
+
+    def tails(p: float) -> Iterator[float]:
+        return accumulate(comb(n + 1, i) * p**i * (1 - p) ** (n + 1 - i) for i in range(n + 2))
+
+    least = THRESHOLD[0] / THRESHOLD[1]
+    above = zip(tails(least + (1 - least) * chance), tails(chance))
+    return next(m for m, (near, every) in enumerate(above) if near >= miss * every)
+
+
+def sketch(signs: np.ndarray) -> np.ndarray:
+    """Two bits of each hash, for quick comparison: (batch of 64 hashes, bit, set) words."""
+    bits = (signs * np.uint32(0x9E3779B1)) >> np.uint32(30)
+    bits = np.pad(np.stack([bits & 1, bits >> 1]).astype(np.uint8), ((0, 0), (0, 0), (0, -signs.shape[1] % 64)))
+    return np.ascontiguousarray(np.packbits(bits, axis=2).view(np.uint64).transpose(2, 0, 1))
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -68,25 +81,34 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return both * THRESHOLD[1] >= (len(a) + len(b) - both) * THRESHOLD[0]
 
 
-_STEPS = [(a, b, least_matches(b)) for a, b in ((0, 16), (16, 32), (32, 64), (64, 128), (128, BANDS * ROWS))]
+_HASHES = BANDS * ROWS
+#: Equal hashes that keep a pair after each batch of the sketch, and by all whole hashes.
+_SKETCH_LEAST = [least_matches(min(n, _HASHES), 1 / 4) for n in range(64, _HASHES + 64, 64)]
+_LEAST = least_matches(_HASHES)
 
 
 def linked(sets: list[np.ndarray], side: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
     """Verified links that join all sets which links join; with `side`, links between its two values only."""
-    signs, sizes = np.array([signature(s) for s in sets]), np.array([len(s) for s in sets])
-    group = np.arange(len(sets))
-    for i in range(len(sets) - 1):
-        small, large = np.minimum(sizes[i + 1 :], sizes[i]), np.maximum(sizes[i + 1 :], sizes[i])
-        open_ = (group[i + 1 :] != group[i]) & (small * THRESHOLD[1] >= large * THRESHOLD[0])
-        if side is not None:
-            open_ &= side[i + 1 :] != side[i]
-        rest = np.flatnonzero(open_) + i + 1
-        equal = np.zeros(len(rest), np.int64)
-        for a, b, least in _STEPS:
-            equal += (signs[rest, a:b] == signs[i, a:b]).sum(1)
-            keep = equal >= least
-            rest, equal = rest[keep], equal[keep]
-        for j in rest[np.argsort(-equal, kind="stable")].tolist():
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    signs = np.array([signature(s) for s in sets])
+    words, group = sketch(signs), np.arange(len(sets))
+    first_side = None if side is None else side[order] == side.min()
+    left, right = (order, order) if side is None else (order[first_side], order[~first_side])
+    others, sizes = words[:, :, right], np.array([len(sets[j]) for j in right])
+    for at, i in enumerate(left.tolist()):
+        size = len(sets[i])
+        first = at + 1 if side is None else np.searchsorted(sizes, -(-size * THRESHOLD[0] // THRESHOLD[1]))
+        stop = np.searchsorted(sizes, size * THRESHOLD[1] // THRESHOLD[0], "right")
+        rest, unequal = slice(first, stop), 0
+        for k, least in enumerate(_SKETCH_LEAST):
+            differ = (others[k, 0, rest] ^ words[k, 0, i]) | (others[k, 1, rest] ^ words[k, 1, i])
+            unequal = unequal + np.bitwise_count(differ).astype(np.int16)
+            keep = np.flatnonzero(unequal <= min(64 * k + 64, _HASHES) - least)
+            rest, unequal = keep + first if k == 0 else rest[keep], unequal[keep]
+        rest = right[rest]
+        rest = rest[group[rest] != group[i]]
+        equal = (signs[rest] == signs[i]).sum(1)
+        for j in rest[np.argsort(-equal, kind="stable")][: np.count_nonzero(equal >= _LEAST)].tolist():
             if group[j] != group[i] and similar(sets[i], sets[j]):
                 group[group == group[j]] = group[i]
                 yield i, j

@@ -3,7 +3,8 @@
 Texts beyond `CHUNK_CHARS` are encoded in overlapping chunks, so memory follows the chunk and not the text. Two
 neighbouring chunks are spliced where both have a token start and the split pattern always starts a new piece: after
 a letter that no letter follows, or a digit that no digit follows. From such a place on, tokens do not depend on what
-stands before it. Where an overlap holds no such place, it is widened until it does.
+stands before it. Where an overlap holds no such place, it is widened until it does. A run without any such place, such
+as a line of a million equal signs, is encoded as a whole; its chunks double in length, so the work stays in proportion.
 """
 
 from __future__ import annotations
@@ -74,21 +75,22 @@ class Tokenizer:
 
     def runs(self, text: str) -> Iterator[np.ndarray]:
         """The ids of the text, in runs whose size follows the chunk."""
-        start, stop = 0, min(len(text), self._chunk)
+        start, stop, step = 0, min(len(text), self._chunk), self._chunk
         ids = self._encode(text[:stop])
         while stop < len(text):
-            overlap, end = self._overlap, min(len(text), stop + self._chunk)
+            overlap, end = self._overlap, min(len(text), stop + step)
             while True:
                 low = max(start, stop - overlap)
-                right = self._encode(text[low:end])
                 if low == start:
-                    ids = right
-                    break
-                if splice := self._splice(text, (start, ids), (low, right), stop):
-                    place, i, j = splice
-                    yield ids[:i]
-                    start, ids = place, right[j:]
+                    ids, step = self._encode(text[low:end]), step * 2
                     break
+                if _STABLE.search(text, low + 1, stop - MARGIN_CHARS):
+                    right = self._encode(text[low:end])
+                    if splice := self._splice(text, (start, ids), (low, right), stop):
+                        place, i, j = splice
+                        yield ids[:i]
+                        start, ids, step = place, right[j:], self._chunk
+                        break
                 overlap *= 2
             stop = end
         yield ids

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from pacewise.llm import near_duplicates as module
@@ -62,6 +63,28 @@ def test_groups_equal_brute_force(spark, monkeypatch, block):
     assert got == {doc: (n, low, low == doc) for doc, (n, low) in brute_force(rows).items()}
 
 
+def test_links_join_what_comparing_every_pair_joins():
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in (8, 60, 60, 200, 200):
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for _ in range(40):
+            new = rng.integers(0, 1 << 63, rng.integers(0, size // 3), dtype=np.uint64)
+            sets.append(np.unique(np.concatenate([base[len(new) :], new])))
+    side = rng.integers(0, 2, len(sets))
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i) if module.similar(sets[i], sets[j])]
+
+    def parts(links):
+        part = np.arange(len(sets))
+        for i, j in links:
+            part[part == max(part[i], part[j])] = min(part[i], part[j])
+        return part.tolist()
+
+    assert parts(module.linked(sets)) == parts(pairs)
+    assert parts(module.linked(sets, side)) == parts([(i, j) for i, j in pairs if side[i] != side[j]])
+    assert [*module.linked(sets, np.zeros(len(sets)))] == []
+
+
 def test_given_documents(spark):
     docs = spark.read.parquet(f"{data_dir()}/documents.parquet")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in module.near_duplicates(docs).collect()}

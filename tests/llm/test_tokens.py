@@ -18,6 +18,7 @@ TEXTS = [
     "x" * 700 + " " * 300 + "y1" * 200,
     "é́ü ß" * 150,
     "\n" * 900,
+    "see below\n" + "=" * 3000 + "\nthe end " + "-" * 1500 + " of it" * 90,
 ]
 
 
@@ -35,6 +36,15 @@ def test_ids_equal_the_library_for_any_chunk_size(library, chunk):
         assert ours.count(text) == len(want)
 
 
+def test_long_runs_of_one_sign_take_work_in_proportion(monkeypatch):
+    ours, read = Tokenizer(default_tokenizer(), chunk=1000), []
+    encode = ours._encode
+    monkeypatch.setattr(ours, "_encode", lambda text: read.append(len(text)) or encode(text))
+    text = "a word, " * 500 + "=" * 200_000 + " a word," * 500
+    assert ours.count(text) == len(encode(text))
+    assert sum(read) < 5 * len(text)
+
+
 def test_counts_of_odd_rows(spark, library):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(90, None, None), (0, TEXTS[0], "x"), (None, "a b", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")
