@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,7 +36,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def sample(docs: DataFrame, n: int) -> DataFrame:
-    """The rows of the `n` documents whose `doc_id` hashes lowest: an even sample that is the same in every run."""
-    ids = docs.where("doc_id is not null").select("doc_id").distinct()
-    return docs.join(F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)), "doc_id")
+def sample(docs: DataFrame, n: int, order: Column | None = None) -> DataFrame:
+    """The rows of the `n` documents lowest in `order`, by default a hash of `doc_id`: an even, repeatable sample."""
+    order = F.xxhash64("doc_id") if order is None else order
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(order).alias("order"))
+    return docs.join(F.broadcast(ids.orderBy("order", "doc_id").limit(n).select("doc_id")), "doc_id")

@@ -25,6 +25,8 @@ CLASSES = 64
 #: Training reads at most so many labelled documents, and so many windows of each.
 SAMPLE_DOCS = 4_000
 SAMPLE_WINDOWS = 3
+#: The most frequent languages, so many at most, can be learned.
+LANGUAGES = 1_000
 EPOCHS = 5
 FOLDS = 5
 UNKNOWN = "und"
@@ -120,7 +122,10 @@ def train(classes: np.ndarray, labels: list[str], seed: int = 1) -> Network:
 
 
 def fit(labelled: DataFrame) -> Network | None:
-    """A network trained on `text` and non-null `lang` of a bounded sample; None without any labelled text."""
+    """A network trained on `text` and non-null `lang` of a bounded sample; None without any labelled text.
+
+    A language's part of the sample grows with the root of its documents, so that rare languages are learned as well.
+    """
 
     def cut(part: pa.RecordBatch) -> list[pa.Array]:
         data, offsets = text_bytes(part.column("text"))
@@ -133,7 +138,10 @@ def fit(labelled: DataFrame) -> Network | None:
         return [pa.array(out, pa.binary())]
 
     labelled = labelled.where("lang is not null and trim(text) <> ''").select("doc_id", "text", "lang")
-    rows = add_columns(sample(labelled, SAMPLE_DOCS), "windows binary", cut).select("doc_id", "lang", "windows").collect()
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
+    even = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    chosen = sample(labelled.join(F.broadcast(sizes), "lang"), SAMPLE_DOCS, even * F.sqrt("n"))
+    rows = add_columns(chosen, "windows binary", cut).select("doc_id", "lang", "windows").collect()
     if not rows:
         return None
     rows.sort()

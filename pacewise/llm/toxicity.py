@@ -1,7 +1,8 @@
 """Toxic documents, by a chain of linear classifiers over the words of a text and the beginnings of these words.
 
-The chain predicts narrower categories first (name-calling, contempt), then toxicity as such. Each model sees the
-words of a text and what the models before it predicted. For training, those predictions come from models that did not
+The chain predicts two kinds of toxicity first, then toxicity as such. Only documents are labelled, not kinds, so the
+kinds come from the toxic documents themselves, split by the toxic terms that they share. Each model sees the words of a
+text and what the models before it predicted. For training, those predictions come from models that did not
 see the document, so that a later model learns how far earlier ones can be trusted.
 """
 
@@ -17,12 +18,9 @@ from pyspark.sql import functions as F
 from pacewise.llm.columns import add_columns, sample
 from pacewise.llm.words import NO_LETTER, Words, slices
 
-#: Only documents are labelled, not kinds of toxicity: a toxic document with one of these words counts for the category.
-CATEGORIES = {
-    "insult": ("idiot", "moron", "clown", "loser", "scum"),
-    "contempt": ("stupid", "worthless", "pathetic", "disgusting", "trash"),
-}
-CHAIN = (*CATEGORIES, "toxic")
+CHAIN = ("kind_1", "kind_2", "toxic")
+#: A term that is so many times as frequent in toxic documents as in others helps to tell their kinds.
+TOXIC_TERM = 4
 #: Training reads at most so many labelled documents, and models see so many telling terms.
 SAMPLE_DOCS = 10_000
 VOCABULARY = 1024
@@ -90,6 +88,19 @@ class Chain:
         return x[:, len(self.vocabulary) :]
 
 
+def kinds(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Two label columns that split the toxic rows of `x` (term counts) along the main axis of their toxic terms."""
+    held = (x > 0).astype(float)
+    bad, good = held[toxic].mean(0), held[~toxic].mean(0)
+    terms_ = held[:, bad > TOXIC_TERM * good]
+    first = np.zeros(len(x), bool)
+    if terms_.shape[1]:
+        apart = terms_ - terms_[toxic].mean(0)
+        axis = np.linalg.eigh(apart[toxic].T @ apart[toxic])[1][:, -1]
+        first = apart @ axis * np.sign(axis[np.abs(axis).argmax()]) > 0
+    return np.stack([toxic & first, toxic & ~first], 1).astype(float)
+
+
 def best_threshold(chance: np.ndarray, y: np.ndarray) -> float:
     """The threshold that balances misses and false alarms best (highest F1)."""
     order = np.argsort(-chance, kind="stable")
@@ -110,8 +121,12 @@ def train(x: np.ndarray, labels: np.ndarray) -> tuple[list[np.ndarray], float]:
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Chain | None:
-    """The chain for `docs` (`doc_id`, `text`) with `labels` (`doc_id`, `toxic` 0 or 1); None without labels."""
-    chosen = sample(labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"]), SAMPLE_DOCS)
+    """The chain for `docs` (`doc_id`, `text`) with `labels` (`doc_id`, `toxic` 0 or 1); None without labels.
+
+    A document that is labelled several times counts as toxic if one of its labels says so.
+    """
+    labelled = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = sample(labelled, SAMPLE_DOCS)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def counted(batches):
@@ -135,18 +150,14 @@ def fit(docs: DataFrame, labels: DataFrame) -> Chain | None:
     share = F.col("bad") / bad - (F.col("n") - F.col("bad")) / (n - bad)
     telling = found.where(F.col("n") >= LEAST_DOCS).orderBy(F.desc(share * share / F.col("n")), "term").limit(VOCABULARY)
     vocabulary = np.sort(np.array([r.term for r in telling.collect()], np.int64).view(np.uint64))
-    kinds = [np.sort(Words(pa.array([" ".join(words)])).hash) for words in CATEGORIES.values()]
 
     def examples(part: pa.RecordBatch) -> list[pa.Array]:
-        found = [counts(part.column("text"), kind).any(1, keepdims=True) for kind in kinds]
-        rows = np.hstack([counts(part.column("text"), vocabulary), *found]).astype(np.uint8)
-        return [pa.array([r.tobytes() for r in rows], pa.binary())]
+        return [pa.array([r.tobytes() for r in counts(part.column("text"), vocabulary)], pa.binary())]
 
     rows = sorted(add_columns(texts, "x binary", examples).select("doc_id", "toxic", "x").collect())
-    x = np.frombuffer(b"".join(r.x for r in rows), np.uint8).reshape(len(rows), -1).astype(float)
-    toxic = np.array([r.toxic for r in rows], float)[:, None]
-    own = len(vocabulary)
-    return Chain(vocabulary, *train(np.log2(1 + x[:, :own]), np.hstack([x[:, own:] * toxic, toxic])))
+    x = np.frombuffer(b"".join(r.x for r in rows), np.uint8).reshape(len(rows), -1)
+    toxic = np.array([r.toxic for r in rows]) == 1
+    return Chain(vocabulary, *train(np.log2(1 + x.astype(float)), np.hstack([kinds(x, toxic), toxic[:, None]])))
 
 
 def classify(docs: DataFrame, chain: Chain | None) -> DataFrame:

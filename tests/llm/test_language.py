@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from pacewise.llm import language as module
 from pacewise.llm.language import detect, document_languages, fit
 from tests.conftest import data_root
 
@@ -28,3 +30,28 @@ def test_odd_texts(spark):
     none = docs.where("doc_id = 901")
     assert fit(none) is None and detect(none, None).first().lang_pred == "und"
     assert detect(docs.limit(0), None).collect() == []
+
+
+def test_probabilities_equal_a_direct_convolution():
+    rng = np.random.default_rng(2)
+    classes = rng.integers(0, module.CLASSES, (3, module.WINDOW))
+    filters = [rng.normal(size=(w, module.CLASSES, module.FILTERS)) for w in module.WIDTHS]
+    out, bias = rng.normal(size=(len(filters) * module.FILTERS, 4)), rng.normal(size=4)
+    for window, got in zip(classes, module.Network(list("abcd"), filters, out, bias).probabilities(classes)):
+        one_hot = np.eye(module.CLASSES)[window]
+        highest = [
+            max((one_hot[at : at + len(f)] * f[:, :, k]).sum() for at in range(module.WINDOW - len(f) + 1))
+            for f in filters for k in range(module.FILTERS)
+        ]
+        power = np.exp(np.maximum(highest, 0) @ out + bias)
+        assert np.allclose(got, power / power.sum())
+
+
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(module, "SAMPLE_DOCS", 200)
+    rows = [(i, "the cat sat on the mat " * 5, "en") for i in range(6000)]
+    rows += [(i, "größe über straße müßig " * 5, "de") for i in range(6000, 6012)]
+    network = fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert network.languages == ["de", "en"]
+    odd = spark.createDataFrame([(1, "über größe straße"), (2, "the mat sat")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in detect(odd, network).collect()} == {1: "de", 2: "en"}

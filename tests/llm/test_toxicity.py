@@ -42,3 +42,15 @@ def test_later_models_use_earlier_ones():
     first = x[:, 0]
     weights, _ = module.train(x, np.stack([first, first * x[:, 1]], 1))
     assert len(weights[1]) == len(weights[0]) + 1 and weights[1][-1] > 0.5
+
+
+def test_kinds_split_toxic_rows_by_their_toxic_terms():
+    rng = np.random.default_rng(1)
+    toxic, kind = rng.random(900) < 0.3, rng.random(900) < 0.4
+    x = rng.integers(0, 2, (900, 8))
+    x[:, :2] = (toxic & kind)[:, None]
+    x[:, 2:4] = (toxic & ~kind)[:, None]
+    first, second = module.kinds(x, toxic).T.astype(bool)
+    assert not (first & second).any() and ((first | second) == toxic).all()
+    assert (first == (toxic & kind)).all() or (first == (toxic & ~kind)).all()
+    assert module.kinds(np.ones((4, 0)), np.array([True, False, True, False])).tolist() == [[0, 1], [0, 0]] * 2
