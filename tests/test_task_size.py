@@ -29,6 +29,7 @@ def folder(spark, tmp_path_factory):
 
 JOBS = [
     tracks.instant_speed,
+    tracks.activity_summary,
 ]
 
 
