@@ -30,6 +30,7 @@ def folder(spark, tmp_path_factory):
 JOBS = [
     tracks.instant_speed,
     tracks.activity_summary,
+    tracks.athlete_global_totals,
 ]
 
 
