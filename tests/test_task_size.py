@@ -31,6 +31,7 @@ JOBS = [
     tracks.instant_speed,
     tracks.activity_summary,
     tracks.athlete_global_totals,
+    tracks.activity_iso_week,
 ]
 
 
