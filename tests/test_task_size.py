@@ -32,6 +32,7 @@ JOBS = [
     tracks.activity_summary,
     tracks.athlete_global_totals,
     tracks.activity_iso_week,
+    tracks.activity_pace_speed,
 ]
 
 
