@@ -33,6 +33,7 @@ JOBS = [
     tracks.athlete_global_totals,
     tracks.activity_iso_week,
     tracks.activity_pace_speed,
+    tracks.filter_period,
 ]
 
 
