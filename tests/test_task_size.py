@@ -34,6 +34,7 @@ JOBS = [
     tracks.activity_iso_week,
     tracks.activity_pace_speed,
     tracks.filter_period,
+    tracks.global_totals,
 ]
 
 
