@@ -35,6 +35,7 @@ JOBS = [
     tracks.activity_pace_speed,
     tracks.filter_period,
     tracks.global_totals,
+    tracks.totals_labels,
 ]
 
 
