@@ -36,6 +36,7 @@ JOBS = [
     tracks.filter_period,
     tracks.global_totals,
     tracks.totals_labels,
+    tracks.weather_keys,
 ]
 
 
