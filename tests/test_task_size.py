@@ -37,6 +37,7 @@ JOBS = [
     tracks.global_totals,
     tracks.totals_labels,
     tracks.weather_keys,
+    tracks.activity_track,
 ]
 
 
