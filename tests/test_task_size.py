@@ -38,6 +38,7 @@ JOBS = [
     tracks.totals_labels,
     tracks.weather_keys,
     tracks.activity_track,
+    tracks.kilometre_splits,
 ]
 
 
