@@ -8,7 +8,7 @@ import re
 import pytest
 
 from pacewise.operators import points
-from pacewise.plans import tracks
+from pacewise.plans import reports, tracks
 from pacewise.schemas import INPUT_TABLES, TRACK_SAMPLES
 
 
@@ -39,6 +39,7 @@ JOBS = [
     tracks.weather_keys,
     tracks.activity_track,
     tracks.kilometre_splits,
+    reports.activity_labels,
 ]
 
 
