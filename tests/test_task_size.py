@@ -40,6 +40,7 @@ JOBS = [
     tracks.activity_track,
     tracks.kilometre_splits,
     reports.activity_labels,
+    reports.personal_records,
 ]
 
 
