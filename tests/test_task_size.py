@@ -41,6 +41,7 @@ JOBS = [
     tracks.kilometre_splits,
     reports.activity_labels,
     reports.personal_records,
+    reports.period_sport_stats,
 ]
 
 
