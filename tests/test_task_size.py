@@ -42,6 +42,7 @@ JOBS = [
     reports.activity_labels,
     reports.personal_records,
     reports.period_sport_stats,
+    reports.sport_duration_share,
 ]
 
 
