@@ -43,6 +43,7 @@ JOBS = [
     reports.personal_records,
     reports.period_sport_stats,
     reports.sport_duration_share,
+    reports.sport_stats,
 ]
 
 
