@@ -44,6 +44,7 @@ JOBS = [
     reports.period_sport_stats,
     reports.sport_duration_share,
     reports.sport_stats,
+    reports.weekly_distance,
 ]
 
 
