@@ -45,6 +45,7 @@ JOBS = [
     reports.sport_duration_share,
     reports.sport_stats,
     reports.weekly_distance,
+    reports.athlete_personal_records,
 ]
 
 
