@@ -8,7 +8,7 @@ import re
 import pytest
 
 from pacewise.operators import points
-from pacewise.plans import reports, tracks
+from pacewise.plans import reports, tracks, weather
 from pacewise.schemas import INPUT_TABLES, TRACK_SAMPLES
 
 
@@ -46,6 +46,7 @@ JOBS = [
     reports.sport_stats,
     reports.weekly_distance,
     reports.athlete_personal_records,
+    weather.missing_weather_days,
 ]
 
 
