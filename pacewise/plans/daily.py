nightly_upload_sync: read the bytes of new uploads once per run

Symptom: Each scheduled run read the upload listing, file bytes included, again for every step: counting, decoding, reject reasons and digests.
Evidence: Spark's event log of eight runs at sf0.1 shows 421,155 rows and 1,254 MB read in 665 stages; the plans repeat the join of the listing with the stored recordings.
Fix: The names in the listing and the new files are each written out once and read back by the later steps; the number of points comes from the count made for the write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1279 -> 900 s, shuffle 0.88 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 1.23 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 237 -> 135 MB; at 6 GB of input CPU 3103 -> 1884 s, shuffle 6.16 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 23.72 -> 4.88 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 457 -> 245 MB; with hot keys, at 1 GB of input CPU 1329 -> 857 s, shuffle 0.88 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 1.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 237 -> 135 MB.

@@ -146,10 +146,11 @@ def add_weather(tables: RunTables, new: Arrivals) -> int:
 
 def add_recordings(
     tables: RunTables, new: Arrivals, known: DataFrame, listed: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame | None, dict[str, int]]:
+) -> tuple[DataFrame | None, int, dict[str, int]]:
     """Decode uploads that aren't ``known`` and store their points. Recordings parsed elsewhere must be ``listed``.
 
-    Returns one row for each of them (see ``DESCRIBED``) with the file's time and digest, and the counts of listed files.
+    Returns one row for each of them (see ``DESCRIBED``) with the file's time and digest, the number of points stored, and
+    the counts of listed files.
     """
     points, described, counts = [], [], {"files_listed": 0, "files_duplicate": 0}
     if new.samples is not None:
@@ -160,16 +161,20 @@ def add_recordings(
             points.append(listed(samples))
             described.append(headers.join(with_points, "source_file", "left_anti"))
     if new.listed is not None:  # a rejected upload that was saved again gets another try
-        saved = new.listed.select("source_file", "modification_time")
+        saved = new.listed.select("source_file", "modification_time").checkpoint()
         again = known.where("reason is not null").join(saved, "source_file").where("modified < modification_time")
         known = known.join(again, "source_file", "left_anti")
     known = known.select("source_file")
-    messages = new.messages
+    messages, files = new.messages, None
     if new.listed is not None:
-        seen = new.listed.select("source_file").join(known.withColumn("known", F.lit(1)), "source_file", "left")
+        seen = saved.select("source_file").join(known.withColumn("known", F.lit(1)), "source_file", "left")
         counts["files_listed"], counts["files_duplicate"] = seen.agg(F.count("*"), F.count("known")).first()
         if counts["files_duplicate"] < counts["files_listed"]:
-            fresh = new.listed.join(known, "source_file", "left_anti")
+            # The listing has the bytes of all uploads, so it is read once for those of the new ones.
+            fresh = new.listed.join(known, "source_file", "left_anti").checkpoint()
+            files = fresh.select(
+                "source_file", F.col("modification_time").alias("modified"), F.sha2("content", 256).alias("digest")
+            ).checkpoint()
             decoded_fit = fit_messages_of(fresh, messages)
             if decoded_fit is not None:
                 messages = with_decoded(messages, decoded_fit.checkpoint())
@@ -177,30 +182,30 @@ def add_recordings(
             points.append(gpx_samples(gpx))
             described.append(gpx.where("reason is null").select("source_file", "name", "sport_type", "reason"))
             # FIT files with messages are described below.
-            rejects = reject_reasons(fresh, gpx, messages)
+            rejects = reject_reasons(files, gpx, messages)
             if messages is not None:
                 rejects = rejects.join(messages.select("source_file").distinct(), "source_file", "left_anti")
             described.append(rejects.selectExpr("source_file", "null AS name", "null AS sport_type", "reason"))
     if messages is not None:
-        fresh = messages.join(known, "source_file", "left_anti")
-        if new.listed is not None:
+        fresh = messages
+        if new.messages is not None:  # those decoded above are of new FIT files only
+            fresh = fresh.join(known, "source_file", "left_anti")
+        if new.messages is not None and new.listed is not None:
             fresh = fresh.join(new.listed.where(file_format() == "gpx").select("source_file"), "source_file", "left_anti")
         if not fresh.select("source_file").isEmpty():
             points.append(fit_samples(fresh))
             about = fit_file_status(fresh).join(fit_source.file_metadata(fresh), "source_file", "left")
             described.append(about.select("source_file", "name", "sport_type", "reason"))
     if not points:
-        return None, counts
+        return None, 0, counts
     columns = TABLES["points"].names()
     rows = _union([p.select(*columns) for p in points])
-    tables.write("points", rows, pieces=max(1, math.ceil(rows.count() / (tables.buckets * BUCKET_POINTS))))
+    n_points = rows.count()
+    tables.write("points", rows, pieces=max(1, math.ceil(n_points / (tables.buckets * BUCKET_POINTS))))
     about = _union(described)
-    if new.listed is None:
-        return about.withColumns({"modified": F.lit(None), "digest": F.lit(None)}).checkpoint(), counts
-    files = new.listed.join(known, "source_file", "left_anti").select(
-        "source_file", F.col("modification_time").alias("modified"), F.sha2("content", 256).alias("digest")
-    )
-    return about.join(files, "source_file", "left").checkpoint(), counts
+    if files is None:
+        return about.withColumns({"modified": F.lit(None), "digest": F.lit(None)}).checkpoint(), n_points, counts
+    return about.join(files, "source_file", "left").checkpoint(), n_points, counts
 
 
 def file_name(exact: bool) -> Column:
@@ -260,14 +265,14 @@ def daily_run(
         known = everything.join(again, "source_file", "left_anti")
     names = _union([p.select(file_name(exact)) for p in present]).distinct() if present else None
     n_weather = add_weather(tables, new)
-    described, counts = add_recordings(
+    described, n_points, counts = add_recordings(
         tables, new, known, lambda rows: rows if names is None else listed_in(rows, names, exact)
     )
     counts |= dict.fromkeys(["rows", *CHANGES, "weekly_kpi_rows", "monthly_kpi_rows"], 0)
     changes, rows = [], []
     if described is not None:
         points = tables.written("points")
-        clustered = points.count() <= tables.buckets * BUCKET_POINTS  # larger buckets are dealt out again
+        clustered = n_points <= tables.buckets * BUCKET_POINTS  # larger buckets are dealt out again
         fresh = activity_rows(points, described, clustered=clustered).withColumn("start_month", _month("start_time")).checkpoint()
         months = months_of(fresh, "start_month")
         weather = tables.read("weather", months).unionByName(tables.written("weather").where(F.col("month").isin(months)))

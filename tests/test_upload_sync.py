@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from pacewise.operators.kpis import all_period_kpis
 from pacewise.plans import daily, uploads
@@ -68,6 +69,36 @@ def test_store_follows_the_upload_folder(spark, tmp_path):
     ]
 
 
+def _counting_reads(spark, listed):
+    """``listed`` with an accumulator that counts each time the bytes of a file are read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def content(body):
+        reads.add(1)
+        return body
+
+    return listed.withColumn("content", F.udf(content, "binary").asNondeterministic()("content")), reads
+
+
+def test_a_run_reads_the_bytes_of_each_listed_file_once(spark, tmp_path):
+    # The damaged files are made up for this test.
+    scans = _scans(spark, {
+        "7/kept.gpx": [NORTHWARD] * 2, "7/new.gpx": [None, NORTHWARD], "7/empty.gpx": [b""] * 2, "7/lost.gpx": [b"lost"] * 2,
+        "7/damaged.fit": [b"damaged"] * 2,
+    }).withColumn("content", F.when(~F.col("path").endswith("lost.gpx"), F.col("content")))
+    scans = scans.union(scans.where("path like '%/kept.gpx'"))  # a file that is listed twice
+    tables = RunTables(spark, str(tmp_path), daily.TABLES, buckets=4)
+    for k, files in ((0, 5), (1, 6)):
+        listed, reads = _counting_reads(spark, list_recordings(scans.where(F.col("run_at") == _night(k))))
+        daily.daily_run(tables, daily.Arrivals(listed=listed), [listed], at=F.lit(_night(k)))
+        assert reads.value == files
+    points = {r.source_file: r.point_count for r in daily.clean_activities(tables).collect()}
+    assert set(points) == {"7/kept.gpx", "7/new.gpx"} and len(set(points.values())) == 1
+    assert {r.source_file: r.reason for r in daily.recordings(tables).collect()} == dict.fromkeys(points) | {
+        "7/empty.gpx": "unparsable", "7/lost.gpx": "unparsable", "7/damaged.fit": "no_decoder",
+    }
+
+
 def test_given_scans_match_a_plain_replay(spark):
     rows = duckdb.connect().execute(f"SELECT run_at, path, content FROM '{data_dir()}/upload_scans.parquet'").fetchall()
     runs = defaultdict(list)
